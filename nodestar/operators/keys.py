@@ -37,22 +37,31 @@ class Loadable:
     conflicts: DataFrame
 
 
-def loadable_rows(df: DataFrame, keys: list[str]) -> Loadable:
-    """Split rows into loadable ones (one copy per key) and conflicting keys.
+def mark_variants(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct rows, each with ``_variants``: how many distinct rows share its key.
 
     One shuffle on the key: the repartition makes both the row de-duplication
-    and the per-key variant count local to a task. Keys hold a handful of rows
-    at most, so there is no hot partition even when one node is large.
+    and the per-key count local to a task. A key holds a handful of rows at
+    most, so there is no hot partition even when one node is large.
     """
     w = Window.partitionBy(*keys)
-    marked = (df.repartition(*keys)
-                .dropDuplicates()
-                .withColumn("_variants", F.count(F.lit(1)).over(w)))
+    return (df.repartition(*keys)
+              .dropDuplicates()
+              .withColumn("_variants", F.count(F.lit(1)).over(w)))
+
+
+def split_marked(marked: DataFrame, keys: list[str]) -> Loadable:
+    """Loadable rows (``_variants`` = 1) and conflicting keys of a marked frame."""
     rows = marked.where(F.col("_variants") == 1).drop("_variants")
     conflicts = marked.where(F.col("_variants") > 1).select(*keys).dropDuplicates()
     return Loadable(rows, conflicts)
 
 
+def loadable_rows(df: DataFrame, keys: list[str]) -> Loadable:
+    """Split rows into loadable ones (one copy per key) and conflicting keys."""
+    return split_marked(mark_variants(df, keys), keys)
+
+
 def dense_key(df: DataFrame, key_name: str, order_cols: tuple[str, str] = ("node_ord", "id"),
               width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Add ``key_name`` numbering rows 1..N by ``(node_ord, id)`` without gaps.
