@@ -63,11 +63,11 @@ class SnapshotStore:
     # -- writing ---------------------------------------------------------
     def write_table(self, df: DataFrame, run_id: str, table: str) -> None:
         """Write one table of a run; a run folder is written once, never updated."""
-        df.write.mode("overwrite").parquet(self.run_path(run_id, table))
+        df.write.mode("errorifexists").parquet(self.run_path(run_id, table))
 
     def write_audit(self, df: DataFrame, run_id: str) -> None:
         """Audit rows of a run; ``run_id`` lives in the partition folder name."""
-        df.drop("run_id").write.mode("overwrite").parquet(self.audit_path(run_id))
+        df.drop("run_id").write.mode("errorifexists").parquet(self.audit_path(run_id))
 
     def publish(self, run_id: str, when: dt.datetime | None = None) -> None:
         """Make a complete run the one readers see."""
