@@ -28,11 +28,12 @@ def format_count(col: str | Column) -> Column:
 
 def format_millions(amount: str | Column) -> Column:
     """Amount in millions to one decimal, halves to even, without grouping ('16.9')."""
-    v = F.bround(_c(amount).cast("decimal(38,2)") / F.lit(1000000), 1)
+    # decimal(25,2) / 10^6 keeps 13 fractional digits, so the one rounding step is exact.
+    v = F.bround(_c(amount).cast("decimal(25,2)") / F.lit(1000000).cast("decimal(7,0)"), 1)
     return v.cast("decimal(38,1)").cast("string")
 
 
 def format_whole(amount: str | Column, rate: Decimal = KES_PER_USD) -> Column:
     """Converted amount rounded to a whole number, halves to even, comma grouped."""
-    v = F.bround(_c(amount).cast("decimal(38,2)") / F.lit(rate).cast("decimal(10,0)"), 0)
+    v = F.bround(_c(amount).cast("decimal(25,2)") / F.lit(rate).cast("decimal(10,0)"), 0)
     return F.format_number(v.cast("decimal(38,0)"), 0)
