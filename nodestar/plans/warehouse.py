@@ -262,10 +262,10 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
     """Run a full load into a new run folder and publish it; returns the run id.
 
     Dimensions are written first and read back for the fact lookups, so no
-    lookup table is rebuilt. Each source is de-duplicated once and staged in
-    the run folder (dimension sources as marked rows, fact sources after key
-    resolution), so the loaded rows and the rejects of a table come from one
-    read of the node files. ``stop_after`` names a table after
+    lookup table is rebuilt. Fact sources are de-duplicated, resolved and
+    staged once in the run folder, so a fact table, its rejects and the key
+    lookups come from one read of the (largest) node files. Dimension sources
+    are read again only for their conflicting keys. ``stop_after`` names a table after
     which the run stops unpublished (used to exercise interrupted loads).
     """
     store = as_store(spark, root)
@@ -279,8 +279,7 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
         return spark.read.parquet(snaps.run_path(run_id, f"_staging/{name}"))
 
     # Any unreadable node raises in a read or write below, before anything is published.
-    marked = {t: stage(marked_source(store, t), f"{t}_marked")
-              for t in ["chapters", "beneficiaries", "projects"]}
+    marked = {t: marked_source(store, t) for t in ["chapters", "beneficiaries", "projects"]}
 
     def write(table: str, df: DataFrame) -> DataFrame:
         snaps.write_table(df.select(*_cols(table)), run_id, table)
