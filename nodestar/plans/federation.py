@@ -66,12 +66,18 @@ def fed_funds(spark: SparkSession, root, chapter: str | None = None,
     return _listing(df, "funds")
 
 
-def fed_funds_totals(funds_listing: DataFrame) -> DataFrame:
+def funds_totals(funds_listing: DataFrame) -> DataFrame:
     """Report totals of a fund listing: record count and summed amount (0 for none)."""
-    return funds_listing.agg(F.count(F.lit(1)).alias("total_records"),
+    return funds_listing.agg(F.count(F.lit(1)).cast("bigint").alias("total_records"),
                              _money_sum("amount_ksh").alias("total_amount_ksh"))
 
 
+def fed_funds_totals(spark: SparkSession, root, chapter: str | None = None,
+                     fund_type: str | None = None, donor: str | None = None) -> DataFrame:
+    """Totals of the fund list report for the same filters."""
+    return funds_totals(fed_funds(spark, root, chapter, fund_type, donor))
+
+
 def fed_services(spark: SparkSession, root, chapter: str | None = None,
                  service_type: str | None = None, limit: int = DEFAULT_LIST_LIMIT) -> DataFrame:
     """Service records by type text, at most ``limit`` per node."""
@@ -263,6 +269,11 @@ SELECT project_id, project_name, description, start_date, end_date, budget_ksh,
 FROM projects
 """
 
+FUNDS_TOTALS_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS total_records,
+       CAST(COALESCE(SUM(amount_ksh), 0) AS DECIMAL(25,2)) AS total_amount_ksh FROM funds
+"""
+
 FUND_LIST_SQL = """
 SELECT fund_id, project_id, donor_name, amount_ksh, currency, received_on, fund_type,
        source_node AS chapter

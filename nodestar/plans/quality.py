@@ -59,6 +59,11 @@ def violation_counts(violations_df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("violations"))
 
 
+def node_violation_counts(spark: SparkSession, root) -> DataFrame:
+    """Violation counts per check and table over all node tables."""
+    return violation_counts(violations(spark, root))
+
+
 def node_validate(spark: SparkSession, root, out: str | None = None) -> DataFrame:
     """Validate every node table, write the violations table and return it read back."""
     out = out or work_dir(spark, "validation", new_run_id())
@@ -106,3 +111,7 @@ SELECT 'not_null', table_name, source_node, local_id, column_name FROM ({NOT_NUL
 UNION ALL
 SELECT 'foreign_key', child_table, source_node, child_id, CAST(missing_id AS VARCHAR)
 FROM ({FOREIGN_KEY_SQL})"""
+
+VIOLATION_COUNTS_SQL = f"""
+SELECT "check", table_name, CAST(COUNT(*) AS BIGINT) AS violations
+FROM ({NODE_VALIDATE_SQL}) GROUP BY 1, 2"""

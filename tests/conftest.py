@@ -5,14 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from nodestar.session import build_session
 
-NODE_TABLES = ["node_registry", "chapters", "beneficiaries", "projects", "services", "funds",
-               "staff"]
-
 
 def data_dir(sf: str = "sf0.01") -> str:
     """Folder of one scale of the shared test tables."""
@@ -22,7 +18,8 @@ def data_dir(sf: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", "nodestar-tests", shuffle_partitions=8)
-    s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="nodestar-test-ckpt-"))
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="nodestar-test-ckpt-"))
     yield s
     s.stop()
 
@@ -37,37 +34,3 @@ def odd_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with one view per node table of ``root``."""
-    con = duckdb.connect()
-    for t in NODE_TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _key(v):
-    return (0, "") if v is None else (1, v)
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
-def sorted_rows(rows) -> list[tuple]:
-    return sorted((tuple(r) for r in rows), key=lambda r: tuple(_key(v) for v in r))
-
-
-def assert_matches_sql(df, root: str, sql: str, ordered: bool = False) -> None:
-    """The DataFrame holds the same rows (and names) as ``sql`` over ``root`` in DuckDB."""
-    con = duck(root)
-    rel = con.sql(sql)
-    assert df.columns == list(rel.columns), (df.columns, rel.columns)
-    expected = rel.fetchall()
-    got = rows_of(df)
-    if not ordered:
-        expected, got = sorted_rows(expected), sorted_rows(got)
-    assert len(got) == len(expected)
-    for g, e in zip(got, expected):
-        assert tuple(g) == tuple(e), (g, e)

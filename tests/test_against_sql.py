@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from nodestar.plans import calendar, dashboard, federation, lookups, quality, reads, summaries
 from nodestar.plans import warehouse as wh
 from nodestar.streaming import jobs as streaming
@@ -25,6 +25,8 @@ CASES = [
     (federation.fed_services, federation.SERVICE_LIST_SQL, False),
     (federation.fed_projects, federation.PROJECT_LIST_SQL, False),
     (federation.fed_funds, federation.FUND_LIST_SQL, False),
+    (federation.fed_funds_totals, federation.FUNDS_TOTALS_SQL, False),
+    (quality.node_violation_counts, quality.VIOLATION_COUNTS_SQL, False),
     (wh.dim_chapter, wh.DIM_CHAPTER_SQL, False),
     (wh.dim_beneficiary, wh.DIM_BENEFICIARY_SQL, False),
     (wh.dim_project, wh.DIM_PROJECT_SQL, False),
