@@ -72,7 +72,8 @@ def dense_key(df: DataFrame, key_name: str, order_cols: tuple[str, str] = ("node
     below the broadcast threshold, otherwise it is joined by a shuffle.
     """
     ord_col, id_col = order_cols
-    bucketed = df.withColumn("_bucket", F.floor(F.col(id_col) / F.lit(width)))
+    # Exact integer floor division (a double division would lose precision above 2^53).
+    bucketed = df.withColumn("_bucket", F.expr(f"({id_col} - pmod({id_col}, {int(width)})) div {int(width)}"))
     counts = bucketed.groupBy(ord_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy(ord_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
