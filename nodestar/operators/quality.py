@@ -42,15 +42,20 @@ def foreign_key_violations(child: DataFrame, child_table: str, child_column: str
                            parent: DataFrame, parent_table: str) -> DataFrame:
     """Distinct non-null references with no parent row in the same node.
 
-    An anti join on ``(source_node, id)``; the parent side is reduced to its
-    distinct keys first, and adaptive execution picks broadcast or shuffle.
+    The references are first reduced to distinct ``(source_node, id)`` pairs
+    (combined map-side, so a heavily referenced id costs one row per task),
+    anti-joined with the parent keys, and only the few missing pairs are
+    joined back to the child rows to name them.
     """
     child_key, parent_key = schemas.NODE_KEYS[child_table], schemas.NODE_KEYS[parent_table]
-    parents = parent.select("source_node", F.col(parent_key).alias(child_column)).dropDuplicates()
-    refs = child.where(F.col(child_column).isNotNull()).select(
-        "source_node", F.col(child_key).alias("child_id"), child_column)
-    return (refs.join(parents, ["source_node", child_column], "left_anti")
+    keys = ["source_node", child_column]
+    parents = parent.select("source_node", F.col(parent_key).alias(child_column))
+    refs = child.where(F.col(child_column).isNotNull())
+    missing = (refs.select(*keys).dropDuplicates()
+                   .join(parents.dropDuplicates(), keys, "left_anti"))
+    return (refs.join(missing, keys, "left_semi")
                 .select(F.lit(child_table).alias("child_table"),
-                        F.lit(child_column).alias("child_column"), "source_node", "child_id",
+                        F.lit(child_column).alias("child_column"), "source_node",
+                        F.col(child_key).alias("child_id"),
                         F.col(child_column).alias("missing_id"))
                 .dropDuplicates())

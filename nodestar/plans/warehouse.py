@@ -140,13 +140,17 @@ def resolve_services(services: DataFrame, dim_beneficiary: DataFrame, dim_projec
                      chapters: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
     """Marked services with their resolved keys and the first failing reason (or null).
 
-    ``services`` holds de-duplicated rows with ``node_ord`` and ``_variants``.
-    Lookups are equi-joins on ``(source_node, local id)``; dimension keys are
+    ``services`` holds de-duplicated rows with ``node_ord`` and ``_variants``;
+    columns the fact table does not keep (free-text notes, staff names) are
+    dropped before the lookups, so they never cross a shuffle. Lookups are equi-joins on ``(source_node, local id)``; dimension keys are
     unique, so a service gets at most one key. Services are skewed towards a
     few beneficiaries; adaptive skew-join handling splits those partitions on
     the services side, where the dimension side holds one row per key.
     """
     in_range, dkey = _date_checks("service_date", params)
+    services = services.select("source_node", "node_ord", "service_id", "beneficiary_id",
+                               "project_id", "service_type", "service_date", "location",
+                               "_variants")
     j = (services.join(beneficiary_lookup(dim_beneficiary), ["source_node", "beneficiary_id"], "left")
                  .join(project_lookup(dim_project), ["source_node", "project_id"], "left")
                  .join(chapters, "source_node", "left"))
@@ -163,6 +167,8 @@ def resolve_funds(funds: DataFrame, dim_project: DataFrame, chapters: DataFrame,
                   params: LoadParams = LoadParams()) -> DataFrame:
     """Marked fund rows with resolved keys and the first failing reason (or null)."""
     in_range, dkey = _date_checks("received_on", params)
+    funds = funds.select("source_node", "node_ord", "fund_id", "project_id", "donor_name",
+                         "amount_ksh", "received_on", "fund_type", "_variants")
     j = (funds.join(project_lookup(dim_project), ["source_node", "project_id"], "left")
               .join(chapters, "source_node", "left"))
     reason = (F.when(F.col("_variants") > 1, F.lit(CONFLICTING_KEY))
