@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nodestar import schemas
 from nodestar.functions.money import currency_convert
+from nodestar.operators.aggregates import levelled_totals
 from nodestar.operators.filters import filter_active, optional_conditions
 from nodestar.operators.ordering import limit_per_node
 from nodestar.sources import as_store
@@ -101,25 +102,14 @@ def list_total(listing: DataFrame) -> DataFrame:
 def fed_beneficiary_counts(spark: SparkSession, root) -> DataFrame:
     """All beneficiaries counted per (node, gender, county), per node, and overall.
 
-    Detail and node levels come from one grouping-sets aggregate. The overall
-    row is a global aggregate over the node level, so it exists (as 0) even
-    when there are no rows at all.
+    The overall row exists (as 0) even when there are no rows at all.
     """
     store = as_store(spark, root)
     b = store.table("beneficiaries").select(
         F.col("source_node").alias("chapter"), "gender", "county")
-    grouped = (b.groupingSets([["chapter", "gender", "county"], ["chapter"]],
-                              "chapter", "gender", "county")
-                .agg(F.count(F.lit(1)).alias("total"), F.grouping_id().alias("_gid")))
-    levels = grouped.select(
-        F.when(F.col("_gid") == 0, F.lit("detail")).otherwise(F.lit("chapter")).alias("level"),
-        "chapter", "gender", "county", F.col("total").cast("bigint").alias("total"))
-    overall = (levels.where(F.col("level") == "chapter")
-                     .agg(F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"))
-                     .select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("chapter"),
-                             F.lit(None).cast("string").alias("gender"),
-                             F.lit(None).cast("string").alias("county"), "total"))
-    return levels.unionByName(overall)
+    out = levelled_totals(b, "chapter", ["gender", "county"], {"total": F.count(F.lit(1))})
+    return out.select("level", "chapter", "gender", "county",
+                      F.col("total").cast("bigint").alias("total"))
 
 
 def fed_project_summary(spark: SparkSession, root) -> DataFrame:

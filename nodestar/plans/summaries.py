@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodestar import schemas
+from nodestar.operators.aggregates import levelled_totals
 from nodestar.operators.ordering import limit_per_node as _limit_per_node
 from nodestar.operators.ordering import top_k as _top_k
 from nodestar.operators.ordering import with_position
@@ -69,20 +70,11 @@ def agg_subtotals(spark: SparkSession, root) -> DataFrame:
     """Funding by node and fund type, with node subtotals and a grand total row."""
     f = as_store(spark, root).table("funds").select(
         F.col("source_node").alias("chapter"), "fund_type", "amount_ksh")
-    grouped = (f.groupingSets([["chapter", "fund_type"], ["chapter"]], "chapter", "fund_type")
-                .agg(F.sum("amount_ksh").alias("total_ksh"), F.count(F.lit(1)).alias("rows"),
-                     F.grouping_id().alias("_gid")))
-    levels = grouped.select(
-        F.when(F.col("_gid") == 0, F.lit("detail")).otherwise(F.lit("chapter")).alias("level"),
-        "chapter", "fund_type",
-        F.coalesce("total_ksh", F.lit(0)).cast(schemas.MONEY_SUM).alias("total_ksh"),
-        F.col("rows").cast("bigint").alias("rows"))
-    overall = (levels.where(F.col("level") == "chapter")
-               .agg(_money_sum("total_ksh").alias("total_ksh"),
-                    F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"))
-               .select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("chapter"),
-                       F.lit(None).cast("string").alias("fund_type"), "total_ksh", "rows"))
-    return levels.unionByName(overall)
+    out = levelled_totals(f, "chapter", ["fund_type"],
+                          {"total_ksh": F.sum("amount_ksh"), "rows": F.count(F.lit(1))})
+    return out.select("level", "chapter", "fund_type",
+                      F.coalesce("total_ksh", F.lit(0)).cast(schemas.MONEY_SUM).alias("total_ksh"),
+                      F.col("rows").cast("bigint").alias("rows"))
 
 
 def agg_group_count(spark: SparkSession, root) -> DataFrame:

@@ -134,3 +134,19 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: T.Struc
     snaps.write_table(df.select(*schema.fieldNames()), run_id, name)
     snaps.publish(run_id)
     return spark.read.schema(schema).parquet(snaps.run_path(snaps.latest_run(), name))
+
+
+def bootstrap_tables(spark: SparkSession, root: str,
+                     tables: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
+    """Create every missing table under ``root`` as an empty typed table; keep existing ones.
+
+    Returns each table read with its declared schema. Existing data is never
+    touched (``ignore`` mode writes only where nothing exists).
+    """
+    tables = tables or dict(schemas.NODE_TABLES)
+    out = {}
+    for name, schema in tables.items():
+        path = f"{root.rstrip('/')}/{name}"
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        out[name] = spark.read.schema(schema).parquet(path)
+    return out

@@ -116,3 +116,13 @@ def test_funds_totals(spark):
     assert (t.total_records, t.total_amount_ksh) == (2, M(2))
     empty = federation.fed_funds_totals(spark, root, donor="nobody").first()
     assert (empty.total_records, empty.total_amount_ksh) == (0, M(0))
+
+
+def test_bootstrap_creates_missing_tables_and_keeps_existing(spark):
+    root = tempfile.mkdtemp(prefix="nodestar-boot-")
+    spark.createDataFrame([svc("hq", 1)], schemas.NODE_TABLES["services"]).write.parquet(
+        f"{root}/services")
+    tables = writers.bootstrap_tables(spark, root)
+    assert set(tables) == set(schemas.NODE_TABLES)
+    assert tables["services"].count() == 1 and tables["funds"].count() == 0
+    assert tables["funds"].schema == schemas.NODE_TABLES["funds"]
