@@ -66,8 +66,10 @@ def dense_key(df: DataFrame, key_name: str, order_cols: tuple[str, str] = ("node
               width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Add ``key_name`` numbering rows 1..N by ``(node_ord, id)`` without gaps.
 
-    ``(node_ord, id)`` must be unique (run ``loadable_rows`` first). The
-    bucket-offset table carries no broadcast hint: adaptive execution
+    ``(node_ord, id)`` must be unique (run ``loadable_rows`` first). The input
+    is read twice (bucket counts, then numbering), so pass a materialised
+    frame (a written table or a ``checkpoint()``), not one whose plan holds a
+    shuffle. The bucket-offset table carries no broadcast hint: adaptive execution
     measures it after the counting stage and broadcasts it only when it is
     below the broadcast threshold, otherwise it is joined by a shuffle.
     """

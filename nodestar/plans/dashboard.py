@@ -174,8 +174,9 @@ def dashboard_refresh(spark: SparkSession, root, warehouse: str | None = None) -
     out = None
     for name, fn in DATASETS.items():
         path = f"{snaps.root.rstrip('/')}/dashboards/{run_id}/{refresh_id}/{name}"
-        fn(star).write.mode("errorifexists").parquet(path)
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")) \
+        dataset = fn(star)
+        dataset.write.mode("errorifexists").parquet(path)
+        part = spark.read.schema(dataset.schema).parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")) \
             .select(F.lit(name).alias("dataset"), "row_count")
         out = part if out is None else out.unionByName(part)
     return out

@@ -58,8 +58,9 @@ def dense_surrogate_key(spark: SparkSession, root) -> DataFrame:
     store = as_store(spark, root)
     rows = loadable_rows(store.scan_strict("beneficiaries"),
                          ["source_node", "beneficiary_id"]).rows
-    return _dense_key(rows.select("source_node", "beneficiary_id", "node_ord"), "surrogate_key",
-                      ("node_ord", "beneficiary_id")).select(
+    # Reliable checkpoint: the numbering reads its input twice.
+    keys = rows.select("source_node", "beneficiary_id", "node_ord").checkpoint()
+    return _dense_key(keys, "surrogate_key", ("node_ord", "beneficiary_id")).select(
         "source_node", "beneficiary_id", "surrogate_key")
 
 

@@ -67,8 +67,9 @@ def node_violation_counts(spark: SparkSession, root) -> DataFrame:
 def node_validate(spark: SparkSession, root, out: str | None = None) -> DataFrame:
     """Validate every node table, write the violations table and return it read back."""
     out = out or work_dir(spark, "validation", new_run_id())
-    violations(spark, root).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    found = violations(spark, root)
+    found.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(found.schema).parquet(out)
 
 
 PRIMARY_KEY_SQL = " UNION ALL ".join(f"""

@@ -207,10 +207,15 @@ class Star:
 
 
 def define_star(spark: SparkSession, root, params: LoadParams = LoadParams()) -> Star:
-    """The whole load as lazy DataFrames, for reports that need no written snapshot."""
+    """The whole load as DataFrames, for jobs that need no published snapshot.
+
+    The de-duplicated sources are checkpointed (an action); the rest is lazy.
+    """
     store = as_store(spark, root)
-    marked = {t: marked_source(store, t) for t in ["chapters", "beneficiaries", "projects",
-                                                   "services", "funds"]}
+    # Reliable checkpoints (in the shared checkpoint folder): each marked source is read
+    # several times below, and recomputing it would repeat its shuffle.
+    marked = {t: marked_source(store, t).checkpoint()
+              for t in ["chapters", "beneficiaries", "projects", "services", "funds"]}
     dims = {
         "dim_date": build_dim_date(spark, params.calendar_start, params.calendar_end),
         "dim_chapter": build_dim_chapter(marked["chapters"], params),
@@ -268,10 +273,11 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
     """Run a full load into a new run folder and publish it; returns the run id.
 
     Dimensions are written first and read back for the fact lookups, so no
-    lookup table is rebuilt. Fact sources are de-duplicated, resolved and
-    staged once in the run folder, so a fact table, its rejects and the key
-    lookups come from one read of the (largest) node files. Dimension sources
-    are read again only for their conflicting keys. ``stop_after`` names a table after
+    lookup table is rebuilt. Every source is de-duplicated once and staged in
+    the run folder (dimension sources as marked rows, fact sources after key
+    resolution): key numbering reads its input twice (bucket counts, then
+    numbering) and the rejects read it again, so staging keeps the
+    de-duplication shuffle to one per source table. ``stop_after`` names a table after
     which the run stops unpublished (used to exercise interrupted loads).
     """
     store = as_store(spark, root)
@@ -282,10 +288,12 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
 
     def stage(df: DataFrame, name: str) -> DataFrame:
         snaps.write_table(df, run_id, f"_staging/{name}")
-        return spark.read.parquet(snaps.run_path(run_id, f"_staging/{name}"))
+        return spark.read.schema(df.schema).parquet(snaps.run_path(run_id, f"_staging/{name}"))
 
     # Any unreadable node raises in a read or write below, before anything is published.
-    marked = {t: marked_source(store, t) for t in ["chapters", "beneficiaries", "projects"]}
+    # Marked sources are staged: key numbering and the rejects each read them again.
+    marked = {t: stage(marked_source(store, t), f"{t}_marked")
+              for t in ["chapters", "beneficiaries", "projects"]}
 
     def write(table: str, df: DataFrame) -> DataFrame:
         snaps.write_table(df.select(*_cols(table)), run_id, table)

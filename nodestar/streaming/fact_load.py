@@ -105,14 +105,15 @@ class IncrementalFacts:
         version = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         stage = f"{self.root}/{version}/resolved"
         resolved.write.mode("errorifexists").parquet(stage)
-        resolved = self.spark.read.parquet(stage)
+        resolved = self.spark.read.schema(resolved.schema).parquet(stage)
         offset = self.max_key()
         facts = (wh.build_fact(resolved, "services", params)
                  .withColumn("service_key", F.col("service_key") + F.lit(offset)))
         facts.write.mode("errorifexists").parquet(f"{self.root}/{version}/fact_services")
         wh.rejects_of(resolved, "services").write.mode("errorifexists").parquet(
             f"{self.root}/{version}/rejects")
-        written = self.spark.read.parquet(f"{self.root}/{version}/fact_services")
+        written = self.spark.read.schema(schemas.WAREHOUSE_TABLES["fact_services"]).parquet(
+            f"{self.root}/{version}/fact_services")
         top = written.agg(F.max("service_key")).first()[0]
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         log_row = self.spark.createDataFrame([(batch_id, version, int(top or offset), now)], LOG)
