@@ -38,22 +38,28 @@ class Loadable:
 
 
 def mark_variants(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct rows, each with ``_variants``: how many distinct rows share its key.
-
-    One shuffle on the key: the repartition makes both the row de-duplication
-    and the per-key count local to a task. A key holds a handful of rows at
-    most, so there is no hot partition even when one node is large.
+    """One row per key, flagged ``_conflict`` when the key's stored rows differ.
+
+    Per key, the smallest and the largest row (as structs of every non-key
+    column) are aggregated; they are equal exactly when all stored rows of
+    the key are identical, and then that row is the key's one copy. Both
+    aggregates combine map-side, so only one partial row per key and task
+    crosses the single shuffle (keyed by the key), however many copies or
+    variants a hot key holds. For a conflicting key the other columns are
+    those of its smallest row; callers use only its key.
     """
-    w = Window.partitionBy(*keys)
-    return (df.repartition(*keys)
-              .dropDuplicates()
-              .withColumn("_variants", F.count(F.lit(1)).over(w)))
+    rest = [c for c in df.columns if c not in keys]
+    row = F.struct(*[F.col(c) for c in rest])
+    per_key = df.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return per_key.select(*keys, *[F.col(f"_lo.{c}").alias(c) for c in rest],
+                          (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict")
+                          ).select(*df.columns, "_conflict")
 
 
 def split_marked(marked: DataFrame, keys: list[str]) -> Loadable:
-    """Loadable rows (``_variants`` = 1) and conflicting keys of a marked frame."""
-    rows = marked.where(F.col("_variants") == 1).drop("_variants")
-    conflicts = marked.where(F.col("_variants") > 1).select(*keys).dropDuplicates()
+    """Loadable rows (no conflict) and conflicting keys of a marked frame."""
+    rows = marked.where(~F.col("_conflict")).drop("_conflict")
+    conflicts = marked.where(F.col("_conflict")).select(*keys)
     return Loadable(rows, conflicts)
 
 

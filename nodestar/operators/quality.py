@@ -15,12 +15,13 @@ from nodestar import schemas
 def primary_key_violations(df: DataFrame, table: str) -> DataFrame:
     """Keys that are null or held by several stored rows, with row and variant counts.
 
-    The repartition on the key makes both aggregation steps local to a task.
+    Both steps are aggregations combined map-side: copies of a row collapse
+    before the first shuffle and the per-key counts before the second, so a
+    hot row or key never gathers its raw rows in one task.
     """
     key = schemas.NODE_KEYS[table]
     cols = df.columns
-    per_row = (df.repartition("source_node", key).groupBy(*cols)
-                 .agg(F.count(F.lit(1)).alias("_copies")))
+    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_row.groupBy("source_node", key).agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))

@@ -77,7 +77,7 @@ def build_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START,
 # --- dimensions ------------------------------------------------------------
 
 def marked_source(store: NodeStore, table: str) -> DataFrame:
-    """Registered node rows, de-duplicated, with ``node_ord`` and ``_variants``."""
+    """Registered node rows, de-duplicated, with ``node_ord`` and ``_conflict``."""
     key = schemas.NODE_KEYS[table]
     return mark_variants(store.scan_strict(table), ["source_node", key])
 
@@ -140,7 +140,7 @@ def resolve_services(services: DataFrame, dim_beneficiary: DataFrame, dim_projec
                      chapters: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
     """Marked services with their resolved keys and the first failing reason (or null).
 
-    ``services`` holds de-duplicated rows with ``node_ord`` and ``_variants``;
+    ``services`` holds de-duplicated rows with ``node_ord`` and ``_conflict``;
     columns the fact table does not keep (free-text notes, staff names) are
     dropped before the lookups, so they never cross a shuffle. Lookups are equi-joins on ``(source_node, local id)``; dimension keys are
     unique, so a service gets at most one key. Services are skewed towards a
@@ -150,17 +150,17 @@ def resolve_services(services: DataFrame, dim_beneficiary: DataFrame, dim_projec
     in_range, dkey = _date_checks("service_date", params)
     services = services.select("source_node", "node_ord", "service_id", "beneficiary_id",
                                "project_id", "service_type", "service_date", "location",
-                               "_variants")
+                               "_conflict")
     j = (services.join(beneficiary_lookup(dim_beneficiary), ["source_node", "beneficiary_id"], "left")
                  .join(project_lookup(dim_project), ["source_node", "project_id"], "left")
                  .join(chapters, "source_node", "left"))
-    reason = (F.when(F.col("_variants") > 1, F.lit(CONFLICTING_KEY))
+    reason = (F.when(F.col("_conflict"), F.lit(CONFLICTING_KEY))
                .when(F.col("beneficiary_key").isNull(), F.lit(UNMATCHED_BENEFICIARY))
                .when(F.col("project_key").isNull(), F.lit(UNMATCHED_PROJECT))
                .when(F.col("chapter_key").isNull(), F.lit(NO_CHAPTER))
                .when(F.col("service_date").isNull(), F.lit(NULL_DATE))
                .when(~in_range, F.lit(DATE_OUT_OF_RANGE)))
-    return j.withColumn("date_key", dkey).withColumn("reason", reason).drop("_variants")
+    return j.withColumn("date_key", dkey).withColumn("reason", reason).drop("_conflict")
 
 
 def resolve_funds(funds: DataFrame, dim_project: DataFrame, chapters: DataFrame,
@@ -168,15 +168,15 @@ def resolve_funds(funds: DataFrame, dim_project: DataFrame, chapters: DataFrame,
     """Marked fund rows with resolved keys and the first failing reason (or null)."""
     in_range, dkey = _date_checks("received_on", params)
     funds = funds.select("source_node", "node_ord", "fund_id", "project_id", "donor_name",
-                         "amount_ksh", "received_on", "fund_type", "_variants")
+                         "amount_ksh", "received_on", "fund_type", "_conflict")
     j = (funds.join(project_lookup(dim_project), ["source_node", "project_id"], "left")
               .join(chapters, "source_node", "left"))
-    reason = (F.when(F.col("_variants") > 1, F.lit(CONFLICTING_KEY))
+    reason = (F.when(F.col("_conflict"), F.lit(CONFLICTING_KEY))
                .when(F.col("project_key").isNull(), F.lit(UNMATCHED_PROJECT))
                .when(F.col("chapter_key").isNull(), F.lit(NO_CHAPTER))
                .when(F.col("received_on").isNull(), F.lit(NULL_DATE))
                .when(~in_range, F.lit(DATE_OUT_OF_RANGE)))
-    return j.withColumn("date_key", dkey).withColumn("reason", reason).drop("_variants")
+    return j.withColumn("date_key", dkey).withColumn("reason", reason).drop("_conflict")
 
 
 def build_fact(resolved: DataFrame, table: str, params: LoadParams = LoadParams()) -> DataFrame:
