@@ -49,12 +49,9 @@ def test_limit_per_node_matches_brute_force(spark):
     rows = [(rng.choice(["a", "b"]), rng.randint(1, 20), rng.choice([None, "x", "y"]))
             for _ in range(300)]
     df = spark.createDataFrame(rows, "node string, id bigint, v string")
-    got = sorted(tuple(r) for r in limit_per_node(df, 7, "node", "id").collect())
-
-    def order(r):
-        return (r[1], (0, "") if r[2] is None else (1, r[2]))
-
+    got = sorted((tuple(r) for r in limit_per_node(df, 7, "node", "id").collect()),
+                 key=_nulls_first)
     want = []
     for node in ("a", "b"):
-        want += sorted((r for r in rows if r[0] == node), key=order)[:7]
-    assert got == sorted(want, key=lambda r: (r[0], r[1], (0, "") if r[2] is None else (1, r[2])))
+        want += sorted((r for r in rows if r[0] == node), key=_nulls_first)[:7]
+    assert got == sorted(want, key=_nulls_first)
