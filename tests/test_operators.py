@@ -55,3 +55,22 @@ def test_limit_per_node_matches_brute_force(spark):
     for node in ("a", "b"):
         want += sorted((r for r in rows if r[0] == node), key=_nulls_first)[:7]
     assert got == sorted(want, key=_nulls_first)
+
+
+def test_people_reached_estimates_within_five_percent(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from nodestar.plans import summaries
+    from nodestar.sources import NodeStore
+
+    for scale in ("odd", "sf0.1"):
+        root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+        est = summaries.approx_people_reached(spark, root)
+        exact = (NodeStore(spark, root).table("services")
+                 .where(F.col("service_date").isNotNull() & F.col("beneficiary_id").isNotNull())
+                 .groupBy("source_node", F.year("service_date").cast("int").alias("year"))
+                 .agg(F.count_distinct("beneficiary_id").alias("exact")))
+        rows = est.join(exact, ["source_node", "year"], "full").collect()
+        assert rows and all(abs(r.people_reached_est - r.exact) <= 0.05 * r.exact for r in rows)
