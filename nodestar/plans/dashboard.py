@@ -182,7 +182,7 @@ def dashboard_refresh(spark: SparkSession, root, warehouse: str | None = None) -
     return out
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- expected results as DuckDB SQL --------------------------------------------
 
 KPI_SQL = f"""WITH {wh._FACTS_CTE}
 SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM dim_beneficiary) AS beneficiaries,

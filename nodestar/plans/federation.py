@@ -181,7 +181,7 @@ def fed_kpi(spark: SparkSession, root) -> DataFrame:
         "chapters_online")
 
 
-# --- reference SQL (DuckDB), over views named after the node tables ------
+# --- expected results as DuckDB SQL over views named after the node tables -----
 
 FUNDS_BY_DONOR_SQL = """
 SELECT donor_name, fund_type,

@@ -457,7 +457,7 @@ def load_reconciliation(spark: SparkSession, root, warehouse: str | None = None)
     return out
 
 
-# --- reference SQL (DuckDB) over views named after the node tables ------------
+# --- expected results as DuckDB SQL over views named after the node tables -----
 
 def _marked_cte(table: str, key: str, name: str) -> str:
     """DuckDB CTEs: distinct rows of a node table with node_ord and variant count."""

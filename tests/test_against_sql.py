@@ -1,4 +1,4 @@
-"""Each job returns the rows its reference SQL states, on the shared tables.
+"""Each job returns the rows its expected-result SQL states, on the shared tables.
 
 The odd tables carry nulls, repeated rows and repeated keys; sf0.001 is a
 clean small scale.
