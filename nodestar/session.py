@@ -23,10 +23,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "nodestar",
+def build_session(master: str | None = "local[*]", app: str = "nodestar",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or return) a session with the settings the jobs assume."""
-    builder = SparkSession.builder.master(master).appName(app)
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     if shuffle_partitions is not None:

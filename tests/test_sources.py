@@ -126,3 +126,25 @@ def test_bootstrap_creates_missing_tables_and_keeps_existing(spark):
     assert set(tables) == set(schemas.NODE_TABLES)
     assert tables["services"].count() == 1 and tables["funds"].count() == 0
     assert tables["funds"].schema == schemas.NODE_TABLES["funds"]
+
+
+def test_node_folders_load_the_same_warehouse_as_one_table_per_kind(spark):
+    from nodestar.plans import warehouse as wh
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    table_store = NodeStore(spark, src)
+    root = tempfile.mkdtemp(prefix="nodestar-per-node-")
+    table_store.registry().write.parquet(f"{root}/node_registry.parquet")
+    for node in table_store.registered_names():
+        for table in schemas.NODE_TABLES:
+            (table_store.table(table).where(F.col("source_node") == node).drop("source_node")
+             .coalesce(1).write.parquet(f"{root}/{node}/{table}.parquet"))
+    node_store = NodeStore(spark, root, layout="node",
+                           registry_path=f"{root}/node_registry.parquet")
+    wa, wb = wh.fresh_warehouse(spark, src, "a"), wh.fresh_warehouse(spark, root, "b")
+    wh.run_load(spark, table_store, wa)
+    wh.run_load(spark, node_store, wb)
+    for table in ("dim_beneficiary", "fact_services", "fact_funds"):
+        a = wh.published_table(spark, table_store, table, wa)
+        b = wh.published_table(spark, node_store, table, wb)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
