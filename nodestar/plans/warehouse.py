@@ -621,3 +621,6 @@ FROM grid g
 LEFT JOIN stored s ON s.source_node = g.source_node AND s.table_name = g.table_name
 LEFT JOIN loaded l ON l.source_node = g.source_node AND l.table_name = g.table_name
 LEFT JOIN rej j ON j.source_node = g.source_node AND j.table_name = g.table_name"""
+
+WAREHOUSE_REFRESH_RERUN_SQL = f"""{WAREHOUSE_ROW_COUNTS_SQL}
+UNION ALL SELECT 'etl_audit_log', CAST(2 * 5 * COUNT(*) AS BIGINT) FROM node_registry"""

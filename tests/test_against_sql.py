@@ -35,6 +35,7 @@ CASES = [
     (wh.fact_funds, wh.FACT_FUNDS_SQL, False),
     (wh.load_rejects, wh.LOAD_REJECTS_SQL, False),
     (wh.warehouse_row_counts, wh.WAREHOUSE_ROW_COUNTS_SQL, False),
+    (wh.warehouse_refresh_rerun, wh.WAREHOUSE_REFRESH_RERUN_SQL, False),
     (wh.load_reconciliation, wh.LOAD_RECONCILIATION_SQL, False),
     (dashboard.wh_kpi, dashboard.KPI_SQL, False),
     (dashboard.wh_services_by_type, dashboard.SERVICES_BY_TYPE_SQL, True),
