@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nodestar import schemas
@@ -58,7 +58,6 @@ def node_health(spark: SparkSession, root) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"))
     grid = store.registry().select(
         "source_node", F.explode(F.array(*[F.lit(t) for t in tables])).alias("table_name"))
-    from pyspark.sql import Window
     per_node = Window.partitionBy("source_node")
     rows = (grid.join(counts, ["source_node", "table_name"], "left")
                 .withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("bigint")))

@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodestar import schemas
@@ -200,15 +200,10 @@ def union_by_name(frames: list[DataFrame], schema=None) -> DataFrame:
     if not frames:
         if schema is None:
             raise ValueError("union of no inputs needs a schema")
-        from pyspark.sql import SparkSession as _S
-        return _S.getActiveSession().createDataFrame([], schema)
+        return SparkSession.getActiveSession().createDataFrame([], schema)
     out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     if schema is not None:
         out = out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in out.columns
                            else F.lit(None).cast(f.dataType).alias(f.name)
                            for f in schema.fields])
     return out
-
-
-def node_filter(col: str, nodes: list[str]) -> Column:
-    return F.col(col).isin(nodes)

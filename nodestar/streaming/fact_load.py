@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from nodestar import schemas
-from nodestar.operators.keys import dense_key, mark_variants
+from nodestar.operators.keys import mark_variants
 from nodestar.plans import warehouse as wh
 from nodestar.sources import as_store
 from nodestar.sources.snapshots import SnapshotStore
