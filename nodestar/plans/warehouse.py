@@ -292,8 +292,10 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
 
     # Any unreadable node raises in a read or write below, before anything is published.
     # Marked sources are staged: key numbering and the rejects each read them again.
+    # Chapters hold a row or two per node, so recomputing them costs nothing.
     marked = {t: stage(marked_source(store, t), f"{t}_marked")
-              for t in ["chapters", "beneficiaries", "projects"]}
+              for t in ["beneficiaries", "projects"]}
+    marked["chapters"] = marked_source(store, "chapters")
 
     def write(table: str, df: DataFrame) -> DataFrame:
         snaps.write_table(df.select(*_cols(table)), run_id, table)
