@@ -1,4 +1,7 @@
-"""Build small node folders from rows written in the tests."""
+"""Build small node folders from rows written in the tests.
+
+All names, phone numbers and e-mail addresses here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -225,3 +225,28 @@ def test_dim_date_calendar(spark):
     first = cal.where(F.col("date_key") == 20200101).first()
     assert (first.month_name, first.day_of_week, first.week, first.quarter) == (
         "January", "Wednesday", 0, 1)
+
+
+def test_federated_and_warehouse_paths_agree_on_clean_data(spark):
+    nodes = ["hq", "west", "coast"]
+    types = ["Food", "Health", "Food", "Shelter"]
+    root = make_root(spark, {
+        "chapters": [chap(n) for n in nodes],
+        "beneficiaries": [ben(n, i, active=(i % 3 != 0)) for n in nodes for i in range(1, 7)],
+        "projects": [proj(n, i, status=("active", "planned")[i % 2], theme=("Health", "Water")[i % 2])
+                     for n in nodes for i in range(1, 4)],
+        "services": [svc(n, i, bid=1 + i % 6, pid=1 + i % 3, stype=types[i % 4])
+                     for n in nodes for i in range(1, 30)],
+        "funds": [fund(n, i, pid=1 + i % 3, amount=M(10 * i)) for n in nodes for i in range(1, 5)]})
+    fed = {r.service_type: r["count"] for r in federation.fed_service_summary(spark, root).collect()}
+    dash = {r.service_type: r["count"] for r in dashboard.wh_services_by_type(spark, root).collect()}
+    assert fed == dash
+    fed_p = {(r.thematic_area, r.status): r["count"]
+             for r in federation.fed_project_summary(spark, root).collect()}
+    dash_p = {(r.thematic_area, r.status): r["count"]
+              for r in dashboard.wh_projects_by_theme(spark, root).collect()}
+    assert fed_p == dash_p
+    k_fed, k_wh = federation.fed_kpi(spark, root).first(), dashboard.wh_kpi(spark, root).first()
+    assert (k_fed.total_projects, k_fed.total_services, k_fed.total_funding_ksh) == (
+        k_wh.projects, k_wh.services, k_wh.funding_ksh)
+    assert k_wh.beneficiaries == 18 and k_fed.total_beneficiaries == 12
