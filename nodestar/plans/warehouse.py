@@ -26,7 +26,7 @@ from nodestar.functions.dates import (DEFAULT_AS_OF, age_group, date_key, day_of
 from nodestar.operators.keys import DEFAULT_BUCKET_WIDTH, dense_key, mark_variants, split_marked
 from nodestar.session import work_dir
 from nodestar.sources import NodeStore, as_store
-from nodestar.sources.snapshots import SnapshotStore, new_run_id
+from nodestar.sources.snapshots import NoSnapshot, SnapshotStore, new_run_id
 
 CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END = dt.date(2025, 12, 31)
@@ -338,9 +338,10 @@ class LoadStopped(RuntimeError):
 def snapshot(spark: SparkSession, root, warehouse: str | None = None) -> tuple[SnapshotStore, str]:
     """The warehouse of ``root`` and its newest published run, loading one if none exists."""
     snaps = SnapshotStore(spark, warehouse or default_warehouse(spark, as_store(spark, root)))
-    if not snaps.has_snapshot():
-        run_load(spark, root, snaps.root)
-    return snaps, snaps.latest_run()
+    try:
+        return snaps, snaps.latest_run()
+    except NoSnapshot:
+        return snaps, run_load(spark, root, snaps.root)
 
 
 def published_table(spark: SparkSession, root, table: str, warehouse: str | None = None) -> DataFrame:
