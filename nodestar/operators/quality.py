@@ -15,19 +15,24 @@ from nodestar import schemas
 def primary_key_violations(df: DataFrame, table: str) -> DataFrame:
     """Keys that are null or held by several stored rows, with row and variant counts.
 
-    Both steps are aggregations combined map-side: copies of a row collapse
-    before the first shuffle and the per-key counts before the second, so a
-    hot row or key never gathers its raw rows in one task.
+    Only per-key partial counts cross the first shuffle. The rows of the
+    (rare) repeated keys are then picked with a semi join, which adaptive
+    execution broadcasts when those keys are few, and only they are
+    de-duplicated to count their distinct rows.
     """
     key = schemas.NODE_KEYS[table]
-    cols = df.columns
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = per_row.groupBy("source_node", key).agg(
-        F.sum("_copies").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
-    bad = (F.col("rows") > 1) | F.col("source_node").isNull() | F.col(key).isNull()
-    return per_key.where(bad).select(F.lit(table).alias("table_name"), "source_node",
-                                     F.col(key).alias("local_id"), "rows", "distinct_rows")
+    keys = ["source_node", key]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    bad = counts.where((F.col("rows") > 1) | F.col("source_node").isNull() | F.col(key).isNull())
+    picked = bad.select(F.col("source_node").alias("_n"), F.col(key).alias("_k"))
+    same_key = F.col("source_node").eqNullSafe(F.col("_n")) & F.col(key).eqNullSafe(F.col("_k"))
+    variants = (df.join(picked, same_key, "left_semi").dropDuplicates().groupBy(*keys)
+                  .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+                  .select(F.col("source_node").alias("_n"), F.col(key).alias("_k"),
+                          "distinct_rows"))
+    return (bad.join(variants, same_key, "left")
+               .select(F.lit(table).alias("table_name"), "source_node",
+                       F.col(key).alias("local_id"), "rows", "distinct_rows"))
 
 
 def not_null_violations(df: DataFrame, table: str) -> DataFrame:

@@ -437,12 +437,23 @@ def load_reconciliation(spark: SparkSession, root, warehouse: str | None = None)
     snaps, run_id = snapshot(spark, root, warehouse)
     rejects = snaps.read("rejects", run_id)
     registry = store.registry().select("source_node")
+    # The load staged each large source with one row per key, so its distinct keys are
+    # counted there instead of by a distinct aggregate over the stored rows.
+    staged = {"beneficiaries": "beneficiaries_marked", "projects": "projects_marked",
+              "services": "services_resolved", "funds": "funds_resolved"}
     parts = []
     for wh_table, src in SOURCE_OF.items():
         key = schemas.NODE_KEYS[src]
-        stored = (store.table(src).groupBy("source_node")
-                       .agg(F.count(F.lit(1)).alias("stored_rows"),
-                            F.count_distinct(key).alias("distinct_keys")))
+        stored = store.table(src).groupBy("source_node").agg(
+            F.count(F.lit(1)).alias("stored_rows"))
+        if src in staged:
+            one_per_key = spark.read.parquet(snaps.run_path(run_id, f"_staging/{staged[src]}"))
+            distinct = one_per_key.groupBy("source_node").agg(
+                F.count(F.lit(1)).alias("distinct_keys"))
+        else:
+            distinct = store.table(src).groupBy("source_node").agg(
+                F.count_distinct(key).alias("distinct_keys"))
+        stored = stored.join(distinct, "source_node", "full")
         loaded = snaps.read(wh_table, run_id).groupBy("source_node").agg(
             F.count(F.lit(1)).alias("loaded"))
         rejected = (rejects.where(F.col("table_name") == F.lit(src)).groupBy("source_node")
