@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -269,7 +270,8 @@ def audit_rows(spark: SparkSession, snaps: SnapshotStore, run_id: str, registry:
 
 
 def run_load(spark: SparkSession, root, warehouse: str | None = None,
-             params: LoadParams = LoadParams(), stop_after: str | None = None) -> str:
+             params: LoadParams = LoadParams(), stop_after: str | None = None,
+             parallel_jobs: int = 3) -> str:
     """Run a full load into a new run folder and publish it; returns the run id.
 
     Dimensions are written first and read back for the fact lookups, so no
@@ -277,51 +279,73 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
     the run folder (dimension sources as marked rows, fact sources after key
     resolution): key numbering reads its input twice (bucket counts, then
     numbering) and the rejects read it again, so staging keeps the
-    de-duplication shuffle to one per source table. ``stop_after`` names a table after
-    which the run stops unpublished (used to exercise interrupted loads).
+    de-duplication shuffle to one per source table.
+
+    Independent writes of a step run as concurrent Spark jobs (at most
+    ``parallel_jobs``), so small tables do not leave the cluster idle while
+    large ones run. ``stop_after`` names a table after whose step the run
+    stops unpublished (used to exercise interrupted loads).
     """
     store = as_store(spark, root)
     snaps = SnapshotStore(spark, warehouse or default_warehouse(spark, store))
     run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     run_id = new_run_id()
     registry = store.registry()
+    pool = ThreadPoolExecutor(max_workers=max(1, parallel_jobs))
+
+    def together(**steps):
+        """Run named steps concurrently; results by name, first failure re-raised."""
+        futures = {name: pool.submit(fn) for name, fn in steps.items()}
+        results = {name: f.result() for name, f in futures.items()}
+        if stop_after in steps:
+            raise LoadStopped(run_id, stop_after)
+        return results
+
+    def stage(df: DataFrame, name: str):
+        def run() -> DataFrame:
+            snaps.write_table(df, run_id, f"_staging/{name}")
+            return spark.read.schema(df.schema).parquet(snaps.run_path(run_id, f"_staging/{name}"))
+        return run
+
+    def write(table: str, df: DataFrame):
+        def run() -> DataFrame:
+            snaps.write_table(df.select(*_cols(table)), run_id, table)
+            return snaps.read(table, run_id)
+        return run
 
-    def stage(df: DataFrame, name: str) -> DataFrame:
-        snaps.write_table(df, run_id, f"_staging/{name}")
-        return spark.read.schema(df.schema).parquet(snaps.run_path(run_id, f"_staging/{name}"))
-
-    # Any unreadable node raises in a read or write below, before anything is published.
-    # Marked sources are staged: key numbering and the rejects each read them again.
-    # Chapters hold a row or two per node, so recomputing them costs nothing.
-    marked = {t: stage(marked_source(store, t), f"{t}_marked")
-              for t in ["beneficiaries", "projects"]}
-    marked["chapters"] = marked_source(store, "chapters")
-
-    def write(table: str, df: DataFrame) -> DataFrame:
-        snaps.write_table(df.select(*_cols(table)), run_id, table)
-        if stop_after == table:
-            raise LoadStopped(run_id, table)
-        return snaps.read(table, run_id)
-
-    write("dim_date", build_dim_date(spark, params.calendar_start, params.calendar_end))
-    dim_chapter = write("dim_chapter", build_dim_chapter(marked["chapters"], params))
-    dim_ben = write("dim_beneficiary", build_dim_beneficiary(marked["beneficiaries"], params))
-    dim_proj = write("dim_project", build_dim_project(marked["projects"], params))
-    chapters = chapter_lookup(dim_chapter, registry)
-
-    svc_res = stage(resolve_services(marked_source(store, "services"), dim_ben, dim_proj,
-                                     chapters, params), "services_resolved")
-    fnd_res = stage(resolve_funds(marked_source(store, "funds"), dim_proj, chapters, params),
-                    "funds_resolved")
-    write("fact_services", build_fact(svc_res, "services", params))
-    write("fact_funds", build_fact(fnd_res, "funds", params))
-
-    rejects = (conflicts_of(marked["chapters"], "chapters")
-               .unionByName(conflicts_of(marked["beneficiaries"], "beneficiaries"))
-               .unionByName(conflicts_of(marked["projects"], "projects"))
-               .unionByName(rejects_of(svc_res, "services"))
-               .unionByName(rejects_of(fnd_res, "funds")))
-    snaps.write_table(rejects, run_id, "rejects")
+    try:
+        # Any unreadable node raises in a read or write below, before anything is published.
+        # Chapters hold a row or two per node, so recomputing them costs nothing.
+        marked = together(
+            beneficiaries=stage(marked_source(store, "beneficiaries"), "beneficiaries_marked"),
+            projects=stage(marked_source(store, "projects"), "projects_marked"))
+        marked["chapters"] = marked_source(store, "chapters")
+        dims = together(
+            dim_date=write("dim_date", build_dim_date(spark, params.calendar_start,
+                                                      params.calendar_end)),
+            dim_chapter=write("dim_chapter", build_dim_chapter(marked["chapters"], params)),
+            dim_beneficiary=write("dim_beneficiary",
+                                  build_dim_beneficiary(marked["beneficiaries"], params)),
+            dim_project=write("dim_project", build_dim_project(marked["projects"], params)))
+        chapters = chapter_lookup(dims["dim_chapter"], registry)
+        resolved = together(
+            services=stage(resolve_services(marked_source(store, "services"),
+                                            dims["dim_beneficiary"], dims["dim_project"],
+                                            chapters, params), "services_resolved"),
+            funds=stage(resolve_funds(marked_source(store, "funds"), dims["dim_project"],
+                                      chapters, params), "funds_resolved"))
+        rejects = (conflicts_of(marked["chapters"], "chapters")
+                   .unionByName(conflicts_of(marked["beneficiaries"], "beneficiaries"))
+                   .unionByName(conflicts_of(marked["projects"], "projects"))
+                   .unionByName(rejects_of(resolved["services"], "services"))
+                   .unionByName(rejects_of(resolved["funds"], "funds")))
+        together(
+            fact_services=write("fact_services", build_fact(resolved["services"], "services",
+                                                            params)),
+            fact_funds=write("fact_funds", build_fact(resolved["funds"], "funds", params)),
+            rejects=lambda: snaps.write_table(rejects, run_id, "rejects"))
+    finally:
+        pool.shutdown(wait=True)
     snaps.write_audit(audit_rows(spark, snaps, run_id, registry, run_ts), run_id)
     snaps.publish(run_id)
     return run_id
