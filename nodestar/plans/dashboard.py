@@ -8,6 +8,7 @@ defined star) can be reported on; the jobs read the newest published run.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,18 +168,28 @@ format_measures = _job(formatted_kpi_of)
 join_fact_date = _job(fact_dates_of)
 
 
-def dashboard_refresh(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
-    """Compute and store the seven datasets from one snapshot; returns their row counts."""
+def dashboard_refresh(spark: SparkSession, root, warehouse: str | None = None,
+                      parallel_jobs: int = 4) -> DataFrame:
+    """Compute and store the seven datasets from one snapshot; returns their row counts.
+
+    The datasets are independent, so they are written as concurrent Spark jobs.
+    """
     snaps, run_id, star = published_star(spark, root, warehouse)
     refresh_id = new_run_id()
-    out = None
-    for name, fn in DATASETS.items():
+
+    def store(name: str) -> DataFrame:
         path = f"{snaps.root.rstrip('/')}/dashboards/{run_id}/{refresh_id}/{name}"
-        dataset = fn(star)
+        dataset = DATASETS[name](star)
         dataset.write.mode("errorifexists").parquet(path)
-        part = spark.read.schema(dataset.schema).parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")) \
-            .select(F.lit(name).alias("dataset"), "row_count")
-        out = part if out is None else out.unionByName(part)
+        return (spark.read.schema(dataset.schema).parquet(path)
+                .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+                .select(F.lit(name).alias("dataset"), "row_count"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        parts = list(pool.map(store, DATASETS))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
