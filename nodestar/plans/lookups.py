@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from nodestar.operators.keys import dense_key as _dense_key
 from nodestar.operators.keys import loadable_rows
 from nodestar.plans import warehouse as wh
+from nodestar.session import checkpoint_dir
 from nodestar.sources import as_store
 
 
@@ -59,6 +60,7 @@ def dense_surrogate_key(spark: SparkSession, root) -> DataFrame:
     rows = loadable_rows(store.scan_strict("beneficiaries"),
                          ["source_node", "beneficiary_id"]).rows
     # Reliable checkpoint: the numbering reads its input twice.
+    checkpoint_dir(spark)
     keys = rows.select("source_node", "beneficiary_id", "node_ord").checkpoint()
     return _dense_key(keys, "surrogate_key", ("node_ord", "beneficiary_id")).select(
         "source_node", "beneficiary_id", "surrogate_key")

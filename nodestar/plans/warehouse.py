@@ -25,7 +25,7 @@ from nodestar import schemas
 from nodestar.functions.dates import (DEFAULT_AS_OF, age_group, date_key, day_of_week_name,
                                       month_name, quarter_of, week_monday_first)
 from nodestar.operators.keys import DEFAULT_BUCKET_WIDTH, dense_key, mark_variants, split_marked
-from nodestar.session import work_dir
+from nodestar.session import checkpoint_dir, work_dir
 from nodestar.sources import NodeStore, as_store
 from nodestar.sources.snapshots import NoSnapshot, SnapshotStore, new_run_id
 
@@ -213,6 +213,7 @@ def define_star(spark: SparkSession, root, params: LoadParams = LoadParams()) ->
     The de-duplicated sources are checkpointed (an action); the rest is lazy.
     """
     store = as_store(spark, root)
+    checkpoint_dir(spark)
     # Reliable checkpoints (in the shared checkpoint folder): each marked source is read
     # several times below, and recomputing it would repeat its shuffle.
     marked = {t: marked_source(store, t).checkpoint()
