@@ -45,14 +45,17 @@ def federated_scan_strict(spark: SparkSession, root, table: str = "beneficiaries
 def node_health(spark: SparkSession, root) -> DataFrame:
     """Per registered node and node table: row count, and whether the node has any data.
 
-    The six tables are projected to ``source_node`` alone and counted in one
-    aggregate; the registry grid supplies zero rows for absent nodes.
+    The six tables are projected to the node name alone and counted in one
+    aggregate; the registry grid supplies zero rows for absent or unreadable
+    nodes, which are then ``unreachable``.
     """
     store = as_store(spark, root)
     tables = list(schemas.NODE_TABLES)
     counted = None
     for t in tables:
-        part = store.table(t).select("source_node", F.lit(t).alias("table_name"))
+        # The tolerant scan skips a node whose files cannot be opened: it counts as 0 rows.
+        part = store.scan_tolerant(t).frame.select(F.col("chapter").alias("source_node"),
+                                                  F.lit(t).alias("table_name"))
         counted = part if counted is None else counted.unionByName(part)
     counts = counted.groupBy("source_node", "table_name").agg(
         F.count(F.lit(1)).alias("row_count"))

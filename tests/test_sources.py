@@ -42,6 +42,17 @@ def test_tolerant_scan_skips_and_names_missing_node(spark):
         store.routed("nowhere", "beneficiaries")
 
 
+def test_health_marks_a_node_without_files_unreachable(spark):
+    registry = [(0, "hq"), (1, "west")]
+    root = _node_layout(spark, {"hq": [ben("x", 1)]}, registry)
+    store = NodeStore(spark, root, layout="node", registry_path=f"{root}/node_registry.parquet")
+    rows = {(r.chapter, r.table_name): (r.status, r.row_count)
+            for r in reads.node_health(spark, store).collect()}
+    assert rows[("hq", "beneficiaries")] == ("healthy", 1)
+    assert rows[("hq", "funds")] == ("healthy", 0)
+    assert rows[("west", "beneficiaries")] == ("unreachable", 0)
+
+
 def test_every_node_missing_gives_typed_empty_result(spark):
     root = tempfile.mkdtemp(prefix="nodestar-empty-")
     spark.createDataFrame([(0, "hq")], schemas.NODE_REGISTRY).write.parquet(
