@@ -5,10 +5,10 @@ declared schema (``maxFilesPerTrigger`` bounds a micro-batch). Progress lives
 in the checkpoint folder, so a restarted query neither loses nor repeats
 input files:
 
-* aggregations keep their groups in the state store and publish the complete
-  result of every micro-batch as a new snapshot (the group count is bounded
-  by nodes x months, or by the donor vocabulary, not by the row count);
-  replaying a micro-batch after a failure republishes the same result;
+* aggregations keep their groups in the state store; every micro-batch's
+  changed groups (update mode) are merged into the previous result and
+  published as a new snapshot; replaying a micro-batch after a failure
+  merges the same values again;
 * de-duplication appends each new distinct row through the file sink, whose
   commit log makes the output exactly-once.
 
@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nodestar import schemas
 from nodestar.session import work_dir
-from nodestar.sources.snapshots import SnapshotStore, new_run_id
+from nodestar.sources.snapshots import NoSnapshot, SnapshotStore, new_run_id
 
 RESULT = "result"
 
@@ -67,18 +67,28 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
 # --- sinks --------------------------------------------------------------------------
 
-def publish_complete(result: DataFrame, out: str, checkpoint: str,
-                     available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Run a complete-mode aggregate; each micro-batch's result becomes a new snapshot."""
+def publish_updates(result: DataFrame, keys: list[str], out: str, checkpoint: str,
+                    available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Run an update-mode aggregate; each micro-batch's changed groups are merged
+    into the previous result, which is published as a new snapshot.
+
+    Update rows carry the groups' full current values, so replaying a batch
+    after a failure merges the same values again and changes nothing.
+    """
     spark = result.sparkSession
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         snaps = SnapshotStore(spark, out)
+        try:
+            previous = snaps.read(RESULT).join(batch.select(*keys), keys, "left_anti")
+            merged = previous.unionByName(batch)
+        except NoSnapshot:
+            merged = batch
         run_id = f"{epoch_id:012d}-{new_run_id()}"
-        snaps.write_table(batch, run_id, RESULT)
+        snaps.write_table(merged, run_id, RESULT)
         snaps.publish(run_id)
 
-    writer = (result.writeStream.outputMode("complete").foreachBatch(write)
+    writer = (result.writeStream.outputMode("update").foreachBatch(write)
                     .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
@@ -95,9 +105,14 @@ def append_files(rows: DataFrame, out: str, checkpoint: str,
     return writer.start()
 
 
-def latest_result(spark: SparkSession, out: str) -> DataFrame:
-    """The newest published result of a complete-mode job."""
-    return SnapshotStore(spark, out).read(RESULT)
+def latest_result(spark: SparkSession, out: str, schema=None) -> DataFrame:
+    """The newest published result of an aggregating job (empty before any input)."""
+    try:
+        return SnapshotStore(spark, out).read(RESULT)
+    except NoSnapshot:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
 
 
 # --- jobs over a folder of node tables ----------------------------------------------
@@ -115,8 +130,9 @@ def services_stream_monthly_counts(spark: SparkSession, root: str, out: str | No
     """Stream the services files of ``root`` into monthly counts; return the final result."""
     out, checkpoint = _locations(spark, "monthly_counts", out, checkpoint)
     src = node_table_stream(spark, root, "services", file_glob, max_files_per_trigger)
-    publish_complete(monthly_service_counts(src), out, checkpoint).awaitTermination()
-    return latest_result(spark, out)
+    counts = monthly_service_counts(src)
+    publish_updates(counts, ["source_node", "year", "month"], out, checkpoint).awaitTermination()
+    return latest_result(spark, out, counts.schema)
 
 
 def funds_stream_donor_totals(spark: SparkSession, root: str, out: str | None = None,
@@ -126,8 +142,9 @@ def funds_stream_donor_totals(spark: SparkSession, root: str, out: str | None =
     """Stream the funds files of ``root`` into donor totals; return the final result."""
     out, checkpoint = _locations(spark, "donor_totals", out, checkpoint)
     src = node_table_stream(spark, root, "funds", file_glob, max_files_per_trigger)
-    publish_complete(donor_totals(src), out, checkpoint).awaitTermination()
-    return latest_result(spark, out)
+    totals = donor_totals(src)
+    publish_updates(totals, ["donor_name"], out, checkpoint).awaitTermination()
+    return latest_result(spark, out, totals.schema)
 
 
 def services_stream_dedup(spark: SparkSession, root: str, out: str | None = None,

@@ -79,3 +79,10 @@ def test_incremental_fact_load_appends_dense_keys_once(spark):
     assert facts == [(1, 1), (2, 3), (3, 5)]
     rejects = {r.local_id: r.reason for r in target.rejects().collect()}
     assert rejects == {4: "unmatched_beneficiary", 2: "null_date"}
+
+
+def test_aggregates_of_an_empty_stream_are_empty(spark):
+    folder = _tmp() + "/in"
+    _drop(spark, folder, "funds", [], "a")
+    got = jobs.funds_stream_donor_totals(spark, folder, _tmp(), _tmp(), file_glob=None)
+    assert got.count() == 0 and got.columns == ["donor_name", "total_ksh", "transactions"]
