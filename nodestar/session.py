@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -27,7 +28,8 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = "local[*]", app: str = "nodestar",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or return) a session with the settings the jobs assume."""
     builder = SparkSession.builder.appName(app)
     if master:
@@ -36,8 +38,8 @@ def build_session(master: str | None = "local[*]", app: str = "nodestar",
         builder = builder.config(k, v)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for k, v in conf.items():
-        builder = builder.config(k.replace("_", "."), v)
+    for k, v in (conf or {}).items():
+        builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -63,6 +65,14 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "nodestar", *parts])
 
 
+def is_missing_path(err: Exception) -> bool:
+    """Whether a read failed only because its path does not exist."""
+    condition = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
+    if condition is not None and condition() == "PATH_NOT_FOUND":
+        return True
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
 def local_path(path: str) -> str | None:
     """Plain file-system path behind a ``file:`` URI, or None for remote stores."""
     if path.startswith("file:"):
@@ -82,8 +92,6 @@ def ship_package(spark: SparkSession) -> None:
     ``mapInPandas`` steps) need the package there; it is zipped and added
     with ``addPyFile``, as ``--py-files`` would do at submit time.
     """
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodestar import schemas
+from nodestar.session import is_missing_path
 
 log = logging.getLogger(__name__)
 
@@ -53,11 +54,6 @@ class TolerantScan:
     skipped: list[str] = field(default_factory=list)
 
 
-def _path_exists_error(err: AnalysisException) -> bool:
-    text = str(err)
-    return "PATH_NOT_FOUND" in text or "Path does not exist" in text
-
-
 @dataclass
 class NodeStore:
     """Node tables of a set of branch databases, read with declared schemas."""
@@ -114,6 +110,8 @@ class NodeStore:
         try:
             df = self._read(self._node_path(node, table), bare)
         except AnalysisException as err:
+            if not is_missing_path(err):
+                raise
             raise NodeUnreadable(node, table, err) from err
         return tag_source_node(df, node, "source_node").select(*schema.fieldNames())
 
@@ -147,7 +145,7 @@ class NodeStore:
             try:
                 df = self.table(table)
             except AnalysisException as err:
-                if not _path_exists_error(err):
+                if not is_missing_path(err):
                     raise
                 log.warning("table %s unreadable for every node: %s", table, err)
                 return TolerantScan(empty_tagged(self.spark, table, tag), list(names))
@@ -174,6 +172,8 @@ class NodeStore:
             try:
                 df = self.table(table)
             except AnalysisException as err:
+                if not is_missing_path(err):
+                    raise
                 raise NodeUnreadable("*", table, err) from err
         else:
             df = self.table(table)

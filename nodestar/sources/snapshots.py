@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nodestar import schemas
+from nodestar.session import is_missing_path
 
 PUBLISHED = T.StructType([T.StructField("run_id", T.StringType()),
                           T.StructField("published_at", T.TimestampType())])
@@ -79,7 +80,9 @@ class SnapshotStore:
     def published(self) -> DataFrame:
         try:
             return self.spark.read.schema(PUBLISHED).parquet(self.published_path)
-        except AnalysisException:
+        except AnalysisException as err:
+            if not is_missing_path(err):
+                raise
             return self.spark.createDataFrame([], PUBLISHED)
 
     def latest_run(self) -> str:
@@ -112,7 +115,9 @@ class SnapshotStore:
         cols = [f.name for f in schemas.AUDIT_LOG.fields]
         try:
             rows = self.spark.read.schema(schemas.AUDIT_LOG).parquet(self.audit_path())
-        except AnalysisException:
+        except AnalysisException as err:
+            if not is_missing_path(err):
+                raise
             return self.spark.createDataFrame([], schemas.AUDIT_LOG)
         done = self.published().select("run_id")
         return rows.join(done, "run_id", "left_semi").select(*cols)

@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nodestar import schemas
 from nodestar.operators.keys import mark_variants
 from nodestar.plans import warehouse as wh
+from nodestar.session import is_missing_path
 from nodestar.sources import as_store
 from nodestar.sources.snapshots import SnapshotStore
 from nodestar.streaming.jobs import node_table_stream
@@ -55,7 +56,9 @@ class IncrementalFacts:
     def _log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG).parquet(f"{self.root}/log")
-        except AnalysisException:
+        except AnalysisException as err:
+            if not is_missing_path(err):
+                raise
             return self.spark.createDataFrame([], LOG)
 
     def _published(self) -> list:
