@@ -47,3 +47,38 @@ def test_dense_key_has_no_unpartitioned_window_over_rows(spark):
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     # the only single-partition step runs over the aggregated bucket counts
     assert singles and all("HashAggregate" in lines[i + 1] for i in singles)
+
+
+def test_hot_beneficiary_is_split_by_skew_join_and_facts_stay_exact(spark):
+    from helpers import ben, chap, make_root, proj, svc
+    from nodestar.plans import warehouse as wh
+
+    # one beneficiary receives a third of all services
+    services = [svc("hq", i, bid=1 if i % 3 == 0 else 2 + i % 40) for i in range(1, 6001)]
+    root = make_root(spark, {
+        "chapters": [chap("hq")], "beneficiaries": [ben("hq", i) for i in range(1, 45)],
+        "projects": [proj("hq", 1)], "services": services})
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        star = wh.define_star(spark, root)
+        picked = star.resolved["services"].select("service_id", "beneficiary_key")
+        rows = picked.collect()
+        plan = picked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "skew=true" in plan
+    assert len(rows) == 6000
+    assert all(r.beneficiary_key == (1 if r.service_id % 3 == 0 else 2 + r.service_id % 40)
+               for r in rows)
