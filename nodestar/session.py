@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -83,6 +84,7 @@ def local_path(path: str) -> str | None:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -93,15 +95,16 @@ def ship_package(spark: SparkSession) -> None:
     with ``addPyFile``, as ``--py-files`` would do at submit time.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="nodestar-pyfiles-"), "nodestar.zip")
-    with zipfile.ZipFile(target, "w") as zf:
-        for folder, _, files in os.walk(pkg):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)
+    with _SHIP_LOCK:
+        if sc.applicationId in _SHIPPED:
+            return
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        target = os.path.join(tempfile.mkdtemp(prefix="nodestar-pyfiles-"), "nodestar.zip")
+        with zipfile.ZipFile(target, "w") as zf:
+            for folder, _, files in os.walk(pkg):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+        sc.addPyFile(target)
+        _SHIPPED.add(sc.applicationId)
