@@ -472,7 +472,8 @@ def load_reconciliation(spark: SparkSession, root, warehouse: str | None = None)
         stored = store.table(src).groupBy("source_node").agg(
             F.count(F.lit(1)).alias("stored_rows"))
         if src in staged:
-            one_per_key = spark.read.parquet(snaps.run_path(run_id, f"_staging/{staged[src]}"))
+            one_per_key = spark.read.schema("source_node string").parquet(
+                snaps.run_path(run_id, f"_staging/{staged[src]}"))
             distinct = one_per_key.groupBy("source_node").agg(
                 F.count(F.lit(1)).alias("distinct_keys"))
         else:
