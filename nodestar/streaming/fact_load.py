@@ -1,4 +1,4 @@
-"""Incremental load of arriving service records into the service fact table.
+"""Incremental load of arriving service (or fund) records into their fact table.
 
 A full refresh rebuilds every table; this job instead appends, micro-batch by
 micro-batch, the newly arrived services to the fact table of a published
@@ -44,14 +44,24 @@ LOG = T.StructType([T.StructField("batch_id", T.LongType()),
                     T.StructField("published_at", T.TimestampType())])
 
 
-class IncrementalFacts:
-    """Service facts of one published snapshot plus published increments."""
+# Per source table: fact table, surrogate key column.
+FACTS = {"services": ("fact_services", "service_key"), "funds": ("fact_funds", "fund_key")}
+
 
-    def __init__(self, spark: SparkSession, warehouse: str, run_id: str | None = None):
-        self.spark = spark
+class IncrementalFacts:
+    """Facts of one source (services or funds): a published snapshot plus increments."""
+
+    def __init__(self, spark: SparkSession, warehouse: str, run_id: str | None = None,
+                 source: str = "services"):
+        if source not in FACTS:
+            raise ValueError(f"no incremental fact load for {source!r}")
+        self.spark, self.source = spark, source
+        self.fact, self.key_col = FACTS[source]
+        self.local_id = schemas.NODE_KEYS[source]
         self.snaps = SnapshotStore(spark, warehouse)
         self.run_id = run_id or self.snaps.latest_run()
-        self.root = f"{warehouse.rstrip('/')}/increments/{self.run_id}"
+        suffix = "" if source == "services" else f"/{source}"
+        self.root = f"{warehouse.rstrip('/')}/increments/{self.run_id}{suffix}"
 
     def _log(self) -> DataFrame:
         try:
@@ -72,52 +82,56 @@ class IncrementalFacts:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def facts(self) -> DataFrame:
-        """Current fact_services: the snapshot's rows and every published increment."""
-        base = self.snaps.read("fact_services", self.run_id)
-        return base.unionByName(self._versions("fact_services",
-                                               schemas.WAREHOUSE_TABLES["fact_services"]))
+        """Current fact table: the snapshot's rows and every published increment."""
+        base = self.snaps.read(self.fact, self.run_id)
+        return base.unionByName(self._versions(self.fact, schemas.WAREHOUSE_TABLES[self.fact]))
 
     def rejects(self) -> DataFrame:
-        base = self.snaps.read("rejects", self.run_id).where(F.col("table_name") == "services")
+        base = self.snaps.read("rejects", self.run_id).where(
+            F.col("table_name") == F.lit(self.source))
         return base.unionByName(self._versions("rejects", schemas.REJECTS))
 
     def max_key(self) -> int:
         rows = self._published()
         if rows:
             return max(r.max_key for r in rows)
-        top = self.snaps.read("fact_services", self.run_id).agg(F.max("service_key")).first()[0]
+        top = self.snaps.read(self.fact, self.run_id).agg(F.max(self.key_col)).first()[0]
         return int(top or 0)
 
+    def _resolve(self, marked: DataFrame, registry: DataFrame, params: wh.LoadParams) -> DataFrame:
+        dims = {t: self.snaps.read(t, self.run_id)
+                for t in ("dim_beneficiary", "dim_project", "dim_chapter")}
+        chapters = wh.chapter_lookup(dims["dim_chapter"], registry)
+        if self.source == "services":
+            return wh.resolve_services(marked, dims["dim_beneficiary"], dims["dim_project"],
+                                       chapters, params)
+        return wh.resolve_funds(marked, dims["dim_project"], chapters, params)
+
     def load_batch(self, batch: DataFrame, batch_id: int, registry: DataFrame,
                    params: wh.LoadParams = wh.LoadParams()) -> None:
-        """Append one micro-batch of arrived services (skipped when already published)."""
+        """Append one micro-batch of arrived rows (skipped when already published)."""
         published = self._published()
         if any(r.batch_id == batch_id for r in published):
             return
-        keys = ["source_node", "service_id"]
+        keys = ["source_node", self.local_id]
         seen = (self.facts().select(*keys)
                 .unionByName(self.rejects().select("source_node",
-                                                   F.col("local_id").alias("service_id"))))
+                                                   F.col("local_id").alias(self.local_id))))
         arrived = batch.join(registry, "source_node", "inner").join(seen, keys, "left_anti")
-        marked = mark_variants(arrived, keys)
-        dims = {t: self.snaps.read(t, self.run_id)
-                for t in ("dim_beneficiary", "dim_project", "dim_chapter")}
-        chapters = wh.chapter_lookup(dims["dim_chapter"], registry)
-        resolved = wh.resolve_services(marked, dims["dim_beneficiary"], dims["dim_project"],
-                                       chapters, params)
+        resolved = self._resolve(mark_variants(arrived, keys), registry, params)
         version = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         stage = f"{self.root}/{version}/resolved"
         resolved.write.mode("errorifexists").parquet(stage)
         resolved = self.spark.read.schema(resolved.schema).parquet(stage)
         offset = self.max_key()
-        facts = (wh.build_fact(resolved, "services", params)
-                 .withColumn("service_key", F.col("service_key") + F.lit(offset)))
-        facts.write.mode("errorifexists").parquet(f"{self.root}/{version}/fact_services")
-        wh.rejects_of(resolved, "services").write.mode("errorifexists").parquet(
+        facts = (wh.build_fact(resolved, self.source, params)
+                 .withColumn(self.key_col, F.col(self.key_col) + F.lit(offset)))
+        facts.write.mode("errorifexists").parquet(f"{self.root}/{version}/{self.fact}")
+        wh.rejects_of(resolved, self.source).write.mode("errorifexists").parquet(
             f"{self.root}/{version}/rejects")
-        written = self.spark.read.schema(schemas.WAREHOUSE_TABLES["fact_services"]).parquet(
-            f"{self.root}/{version}/fact_services")
-        top = written.agg(F.max("service_key")).first()[0]
+        written = self.spark.read.schema(schemas.WAREHOUSE_TABLES[self.fact]).parquet(
+            f"{self.root}/{version}/{self.fact}")
+        top = written.agg(F.max(self.key_col)).first()[0]
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         log_row = self.spark.createDataFrame([(batch_id, version, int(top or offset), now)], LOG)
         log_row.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
@@ -126,12 +140,13 @@ class IncrementalFacts:
 def start_incremental_load(spark: SparkSession, root, source_folder: str, warehouse: str,
                            checkpoint: str, file_glob: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
-    """Start streaming services from ``source_folder`` into the warehouse's fact table."""
+                           available_now: bool = True, source: str = "services"
+                           ) -> StreamingQuery:
+    """Start streaming ``source`` rows from ``source_folder`` into the warehouse's fact table."""
     store = as_store(spark, root)
-    target = IncrementalFacts(spark, warehouse)
+    target = IncrementalFacts(spark, warehouse, source=source)
     registry = store.registry()
-    stream = node_table_stream(spark, source_folder, "services", file_glob, max_files_per_trigger)
+    stream = node_table_stream(spark, source_folder, source, file_glob, max_files_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, epoch: target.load_batch(df, epoch, registry))
               .option("checkpointLocation", checkpoint))

@@ -86,3 +86,18 @@ def test_aggregates_of_an_empty_stream_are_empty(spark):
     _drop(spark, folder, "funds", [], "a")
     got = jobs.funds_stream_donor_totals(spark, folder, _tmp(), _tmp(), file_glob=None)
     assert got.count() == 0 and got.columns == ["donor_name", "total_ksh", "transactions"]
+
+
+def test_incremental_fund_load_skips_resent_rows(spark):
+    root = make_root(spark, {"chapters": [chap("hq")], "projects": [proj("hq", 1)],
+                             "funds": [fund("hq", 1)]})
+    warehouse = wh.fresh_warehouse(spark, root, "t")
+    wh.run_load(spark, root, warehouse)
+    folder, ck = _tmp() + "/in", _tmp()
+    _drop(spark, folder, "funds", [fund("hq", 1), fund("hq", 2, amount=None),
+                                   fund("hq", 3, pid=9)], "a")
+    start_incremental_load(spark, root, folder, warehouse, ck, source="funds").awaitTermination()
+    target = IncrementalFacts(spark, warehouse, source="funds")
+    assert sorted((r.fund_key, r.fund_id, r.amount_ksh) for r in target.facts().collect()) == [
+        (1, 1, M(10)), (2, 2, None)]
+    assert {r.local_id: r.reason for r in target.rejects().collect()} == {3: "unmatched_project"}
