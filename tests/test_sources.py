@@ -159,3 +159,20 @@ def test_node_folders_load_the_same_warehouse_as_one_table_per_kind(spark):
         a = wh.published_table(spark, table_store, table, wa)
         b = wh.published_table(spark, node_store, table, wb)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_reports_agree_across_layouts(spark):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    table_store = NodeStore(spark, src)
+    root = tempfile.mkdtemp(prefix="nodestar-per-node-")
+    table_store.registry().write.parquet(f"{root}/node_registry.parquet")
+    for node in table_store.registered_names():
+        for table in ("funds", "beneficiaries"):
+            (table_store.table(table).where(F.col("source_node") == node).drop("source_node")
+             .coalesce(1).write.parquet(f"{root}/{node}/{table}.parquet"))
+    node_store = NodeStore(spark, root, layout="node")
+    for job in (federation.fed_funds_by_donor, federation.fed_beneficiary_counts):
+        a, b = job(spark, table_store), job(spark, node_store)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    rows = federation.fed_beneficiaries(spark, node_store, limit=5)
+    assert rows.count() == federation.fed_beneficiaries(spark, table_store, limit=5).count()
