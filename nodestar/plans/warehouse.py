@@ -456,6 +456,13 @@ def load_rejects(spark: SparkSession, root, warehouse: str | None = None) -> Dat
     return published_table(spark, root, "rejects", warehouse)
 
 
+def load_rejects_by_reason(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
+    """Rejected keys of the newest load per node, source table and reason."""
+    return (load_rejects(spark, root, warehouse)
+            .groupBy("source_node", "table_name", "reason")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rejected")))
+
+
 def load_reconciliation(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
     """Per node and source table: stored rows, distinct keys, loaded and rejected keys."""
     store = as_store(spark, root)
@@ -664,3 +671,7 @@ LEFT JOIN rej j ON j.source_node = g.source_node AND j.table_name = g.table_name
 
 WAREHOUSE_REFRESH_RERUN_SQL = f"""{WAREHOUSE_ROW_COUNTS_SQL}
 UNION ALL SELECT 'etl_audit_log', CAST(2 * 5 * COUNT(*) AS BIGINT) FROM node_registry"""
+
+LOAD_REJECTS_BY_REASON_SQL = f"""WITH {_FACTS_CTE}
+SELECT source_node, table_name, reason, CAST(COUNT(*) AS BIGINT) AS rejected
+FROM load_rejects GROUP BY 1, 2, 3"""

@@ -37,6 +37,7 @@ CASES = [
     (wh.warehouse_row_counts, wh.WAREHOUSE_ROW_COUNTS_SQL, False),
     (wh.warehouse_refresh_rerun, wh.WAREHOUSE_REFRESH_RERUN_SQL, False),
     (wh.load_reconciliation, wh.LOAD_RECONCILIATION_SQL, False),
+    (wh.load_rejects_by_reason, wh.LOAD_REJECTS_BY_REASON_SQL, False),
     (dashboard.wh_kpi, dashboard.KPI_SQL, False),
     (dashboard.wh_services_by_type, dashboard.SERVICES_BY_TYPE_SQL, True),
     (dashboard.wh_top_donors, dashboard.TOP_DONORS_SQL, True),
