@@ -28,8 +28,12 @@ def available_jobs() -> dict:
         for name, fn in vars(module).items():
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            runnable = (len(params) >= 2 and [p.name for p in params[:2]] == ["spark", "root"]
+                        and all(p.default is not inspect.Parameter.empty for p in params[2:])
+                        and str(sig.return_annotation).endswith("DataFrame"))
+            if runnable:
                 jobs[name] = fn
     return jobs
 
