@@ -52,7 +52,7 @@ def signatures(shingles: list[np.ndarray], places: int = PLACES) -> np.ndarray:
     while todo.any():
         for text, shingle, count, low, rate in parts:
             chosen = todo[text]
-            draw(out, text[chosen], mix(shingle[chosen] + PART * np.uint64(low)), count[chosen], low, rate, horizon)
+            draw(out, text[chosen], mix(shingle[chosen] + mix(np.full(1, low, np.uint64))), count[chosen], low, rate, horizon)
         todo = np.isinf(out).any(axis=1)
         horizon = horizon * 2
     return out
