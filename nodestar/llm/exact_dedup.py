@@ -24,12 +24,16 @@ ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 @contextmanager
 def disk_backed_state(spark: SparkSession):
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ON_DISK)
+    """Settings of the stream: state in RocksDB, each part of it closed when its task is done."""
+    wanted = {PROVIDER: ON_DISK, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+    before = {key: spark.conf.get(key, None) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def with_digest(docs: DataFrame) -> DataFrame:
