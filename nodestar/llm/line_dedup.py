@@ -51,7 +51,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     # Two hashes with different seeds make 128 bits: no chance equality at any corpus size.
     lines = staged(keys.select("doc_id", "position", F.xxhash64("key").alias("h1"),
                                F.xxhash64(F.lit(1), "key").alias("h2")), "lines")
-    shared = shared_lines(lines.select("h1", "h2", "doc_id"), min_documents)
+    # Written first: the join then has shuffles of its own, which Spark splits where a line is very common.
+    shared = staged(shared_lines(lines.select("h1", "h2", "doc_id"), min_documents), "shared")
     dropped = lines.join(shared, ["h1", "h2"]).where(F.col("doc_id") > F.col("first_id")).groupBy(
         "doc_id").agg(F.collect_set("position").alias("dropped"))
     joined = texts.join(dropped, "doc_id", "left").select(
