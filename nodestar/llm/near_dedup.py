@@ -26,9 +26,10 @@ SIMILARITY = 0.8
 # A link of similarity 0.8 shares no band in 3 of a million cases; one of 0.4 shares one in 1 of 6.
 BANDS, BAND_PLACES = 42, 6
 PLACES = BANDS * BAND_PLACES
-# One bit of each place is kept too. Of these 252, texts of similarity 0.8 differ in 25 on
-# average, and in more than this many in less than 1 of a million cases.
-MOST_BITS_APART = 50
+# Texts still apart are told from similar ones by one bit of each of many more places. Of
+# these, texts of similarity 0.8 differ in 307 on average, and in more than MOST_APART in
+# less than 1 of 100,000 cases; texts below 0.74 hardly ever differ in fewer.
+FINE_PLACES, MOST_APART = 3072, 379
 STEP, PLACE, PART = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -76,7 +77,7 @@ def draw(out: np.ndarray, text: np.ndarray, seed: np.ndarray, count: np.ndarray,
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``digest`` of the words, ``bands`` and ``bits`` of every text.
+    """``doc_id``, ``digest`` of the words and ``bands`` of every text.
 
     Texts without words have no bands; their digest is that of the whole text.
     """
@@ -88,19 +89,17 @@ def sketch(docs: DataFrame) -> DataFrame:
         found = [shingles_of(t) for t in texts]
         full = [i for i, s in enumerate(found) if len(s)]
         bands: list = [None] * len(texts)
-        bits: list = [None] * len(texts)
         if full:
             points = mix(signatures([found[i] for i in full]).view(np.uint64))
             keys = mix((points * weights).reshape(len(full), BANDS, BAND_PLACES).sum(axis=2, dtype=np.uint64)
                        + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-            packed = np.packbits(np.pad((points & np.uint64(1)).astype(np.uint8), ((0, 0), (0, -PLACES % 64))), axis=1)
-            for i, k, b in zip(full, keys, packed.view(np.int64)):
-                bands[i], bits[i] = k, b
+            for i, k in zip(full, keys):
+                bands[i] = k
         digests = [xxhash.xxh3_128_digest(b" ".join(words_of(t)) if len(s) else b"\0" + (t or b""))
                    for t, s in zip(texts, found)]
-        return {"digest": digests, "bands": bands, "bits": bits}
+        return {"digest": digests, "bands": bands}
 
-    return map_columns(chosen, run, "doc_id long, digest binary, bands array<long>, bits array<long>")
+    return map_columns(chosen, run, "doc_id long, digest binary, bands array<long>")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -120,6 +119,34 @@ def similar(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> Da
     return map_columns(both, run, "a long, b long")
 
 
+def fine_bits(texts: DataFrame) -> DataFrame:
+    """``id`` and one bit of each of ``FINE_PLACES`` signature places."""
+
+    def run(columns: dict[str, list]) -> dict[str, list]:
+        points = mix(signatures([shingles_of(t) for t in columns["text"]], FINE_PLACES).view(np.uint64))
+        return {"bits": list(np.packbits((points & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64))}
+
+    return map_columns(texts, run, "id long, bits array<long>")
+
+
+def still_apart(placed: DataFrame) -> DataFrame:
+    """Pairs of members of a bucket in different groups that may be similar, each pair once.
+
+    At least one of them is outside its leader's group (``apart``). Signatures too
+    different for ``SIMILARITY`` rule a pair out before it becomes a row, and of the
+    bands that two texts share only the one with the lowest key brings them together.
+    """
+    a, b = placed.where("apart").alias("a"), placed.alias("b")
+    differing = F.aggregate(F.zip_with("a.bits", "b.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, n: total + n)
+    shared_before = F.exists(F.zip_with("a.bands", "b.bands", lambda x, y: (x == y) & (x < F.col("a.band"))),
+                             lambda x: x)
+    return a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.root") != F.col("b.root"))
+                  & (~F.col("b.apart") | (F.col("a.id") < F.col("b.id"))) & ~shared_before
+                  & (differing <= MOST_APART)).select(
+        F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
 def group_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id of its group, for every row.
 
@@ -131,7 +158,7 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     classes = staged(sketches.groupBy("digest").agg(F.min("doc_id").alias("id")), "classes")
     leaders = classes.where("id is not null").select("id")
     one_each = sketches.join(leaders, sketches["doc_id"] == leaders["id"], "left_semi").select(
-        F.col("doc_id").alias("id"), "bands", "bits").dropDuplicates(["id"])
+        F.col("doc_id").alias("id"), "bands").dropDuplicates(["id"])
     entries = one_each.select("id", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where(
         "leader < last").drop("last")
@@ -144,20 +171,17 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), texts, least), "links")
     groups = connect(first)
 
-    # Texts outside their leader's group meet the other members of the bucket that aren't in their own.
-    of = groups.select("id", "root")
-    placed = members.join(of, "id", "left").withColumn("root", F.coalesce("root", "id")).join(
-        of.select(F.col("id").alias("leader"), F.col("root").alias("leader_root")), "leader", "left").withColumn(
-        "apart", F.col("root") != F.coalesce("leader_root", "leader"))
-    placed = staged(placed.where("id != leader").join(
-        one_each.select("id", "bits"), "id").select("band", "id", "root", "apart", "bits"), "placed")
-    a, b = placed.where("apart").alias("a"), placed.alias("b")
-    bits_apart = sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(-(-PLACES // 64))),
-                     F.lit(0))
-    rest = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.root") != F.col("b.root"))
-                  & (~F.col("b.apart") | (F.col("a.id") < F.col("b.id"))) & (bits_apart <= MOST_BITS_APART))
-    second = staged(similar(rest.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
-                            .distinct(), texts, least), "links")
+    placed = members.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id")).join(
+        groups.select(F.col("id").alias("leader"), F.col("root").alias("leader_root")), "leader", "left").withColumn(
+        "apart", F.col("root") != F.coalesce("leader_root", "leader")).where("id != leader")
+    placed = staged(placed.select("band", "id", "root", "apart"), "placed")
+    open_bands = placed.groupBy("band").agg(F.bool_or("apart").alias("open"), F.count("*").alias("n")).where(
+        "open and n > 1").select("band")
+    placed = staged(placed.join(open_bands, "band", "left_semi"), "placed")
+    fine = staged(fine_bits(texts.join(placed.select("id").distinct(), "id", "left_semi")), "bits").join(
+        one_each, "id", "right").where("bits is not null")
+    rest = still_apart(staged(placed.join(fine, "id"), "signed"))
+    second = staged(similar(rest, texts, least), "links")
     groups = connect(first.unionByName(second))
     return sketches.select("doc_id", "digest").join(classes, "digest").join(groups, "id", "left").select(
         "doc_id", F.coalesce("root", "id").alias("class_id"))
