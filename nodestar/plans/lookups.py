@@ -15,27 +15,29 @@ from nodestar.operators.keys import loadable_rows
 from nodestar.plans import warehouse as wh
 from nodestar.session import checkpoint_dir
 from nodestar.sources import as_store
+from nodestar.sources.snapshots import SnapshotStore
 
 
-def _resolved(spark: SparkSession, root, table: str, warehouse: str | None = None) -> DataFrame:
+def _resolved(spark: SparkSession, load: tuple[SnapshotStore, str], table: str) -> DataFrame:
     """Loadable rows of a fact source (conflicting keys left out) with resolution results."""
-    snaps, run_id = wh.snapshot(spark, root, warehouse)
+    snaps, run_id = load
     df = spark.read.parquet(snaps.run_path(run_id, f"_staging/{table}_resolved"))
     return df.where(F.col("reason").isNull() | (F.col("reason") != F.lit(wh.CONFLICTING_KEY)))
 
 
 def lookup_beneficiary_key(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
     """Each loadable service's beneficiary key within its node (null when unresolved)."""
-    return _resolved(spark, root, "services", warehouse).select(
+    return _resolved(spark, wh.current_load(spark, root, warehouse), "services").select(
         "source_node", "service_id", "beneficiary_id", "beneficiary_key")
 
 
 def lookup_project_key(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
     """Project keys of loadable services and fund rows within their node."""
-    svc = _resolved(spark, root, "services", warehouse).select(
+    load = wh.current_load(spark, root, warehouse)
+    svc = _resolved(spark, load, "services").select(
         F.lit("services").alias("table_name"), "source_node",
         F.col("service_id").alias("local_id"), "project_id", "project_key")
-    fnd = _resolved(spark, root, "funds", warehouse).select(
+    fnd = _resolved(spark, load, "funds").select(
         F.lit("funds").alias("table_name"), "source_node",
         F.col("fund_id").alias("local_id"), "project_id", "project_key")
     return svc.unionByName(fnd)
@@ -44,13 +46,14 @@ def lookup_project_key(spark: SparkSession, root, warehouse: str | None = None)
 def lookup_chapter_key(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
     """The chapter key of every registered node (the largest; null without a chapter)."""
     store = as_store(spark, root)
-    dim = wh.published_table(spark, store, "dim_chapter", warehouse)
+    snaps, run_id = wh.current_load(spark, store, warehouse)
+    dim = snaps.read("dim_chapter", run_id)
     return wh.chapter_lookup(dim, store.registry())
 
 
 def filter_resolved_keys(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
     """Whether each loadable service resolved every key (and so was loaded)."""
-    return _resolved(spark, root, "services", warehouse).select(
+    return _resolved(spark, wh.current_load(spark, root, warehouse), "services").select(
         "source_node", "service_id", F.col("reason").isNull().alias("kept"))
 
 

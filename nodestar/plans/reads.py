@@ -95,7 +95,8 @@ def filter_optional_and(spark: SparkSession, root, gender: str | None = "Female"
 
 def tag_source_node(spark: SparkSession, root) -> DataFrame:
     """Fund rows with the node name appended as ``chapter``."""
-    return as_store(spark, root).scan_tolerant("funds").frame
+    rows = as_store(spark, root).table("funds")
+    return rows.select(*schemas.node_columns("funds"), F.col("source_node").alias("chapter"))
 
 
 def project_conform(spark: SparkSession, root) -> DataFrame:

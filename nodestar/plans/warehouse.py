@@ -369,6 +369,14 @@ def snapshot(spark: SparkSession, root, warehouse: str | None = None) -> tuple[S
         return snaps, run_load(spark, root, snaps.root)
 
 
+def current_load(spark: SparkSession, root, warehouse: str | None = None) -> tuple[SnapshotStore, str]:
+    """A load of ``root`` as it is now, or the newest published one of a named ``warehouse``."""
+    if warehouse:
+        return snapshot(spark, root, warehouse)
+    snaps = SnapshotStore(spark, default_warehouse(spark, as_store(spark, root)))
+    return snaps, run_load(spark, root, snaps.root)
+
+
 def published_table(spark: SparkSession, root, table: str, warehouse: str | None = None) -> DataFrame:
     snaps, run_id = snapshot(spark, root, warehouse)
     return snaps.read(table, run_id)
@@ -436,9 +444,10 @@ def warehouse_refresh_rerun(spark: SparkSession, root, stop_first_after: str | N
 
 def _table_job(table: str):
     def job(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
-        return published_table(spark, root, table, warehouse)
+        snaps, run_id = current_load(spark, root, warehouse)
+        return snaps.read(table, run_id)
     job.__name__ = table
-    job.__doc__ = f"``{table}`` of the newest published snapshot (loaded first if none exists)."
+    job.__doc__ = f"``{table}`` loaded from the node tables now, or read from a named warehouse."
     return job
 
 
@@ -448,7 +457,11 @@ dim_beneficiary = _table_job("dim_beneficiary")
 dim_project = _table_job("dim_project")
 fact_services = _table_job("fact_services")
 fact_funds = _table_job("fact_funds")
-warehouse_scan = _table_job("dim_project")
+
+
+def warehouse_scan(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
+    """``dim_project`` of the newest published snapshot (loaded first if none exists)."""
+    return published_table(spark, root, "dim_project", warehouse)
 
 
 def load_rejects(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:

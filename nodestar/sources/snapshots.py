@@ -72,7 +72,7 @@ class SnapshotStore:
 
     def publish(self, run_id: str, when: dt.datetime | None = None) -> None:
         """Make a complete run the one readers see."""
-        when = when or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        when = when or dt.datetime.now(dt.timezone.utc)
         row = self.spark.createDataFrame([(run_id, when)], PUBLISHED)
         row.coalesce(1).write.mode("append").parquet(self.published_path)
 

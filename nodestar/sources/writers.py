@@ -81,7 +81,7 @@ class NodeTableVersions:
         version = new_run_id()
         rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
             self._version_path(version))
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         log = self.spark.createDataFrame([(n, version, now) for n in nodes], self.LOG)
         log.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
         return version

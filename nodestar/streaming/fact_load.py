@@ -41,7 +41,8 @@ from nodestar.streaming.jobs import node_table_stream
 LOG = T.StructType([T.StructField("batch_id", T.LongType()),
                     T.StructField("version", T.StringType()),
                     T.StructField("max_key", T.LongType()),
-                    T.StructField("published_at", T.TimestampType())])
+                    T.StructField("published_at", T.TimestampType()),
+                    T.StructField("stream", T.StringType())])
 
 
 # Per source table: fact table, surrogate key column.
@@ -108,10 +109,13 @@ class IncrementalFacts:
         return wh.resolve_funds(marked, dims["dim_project"], chapters, params)
 
     def load_batch(self, batch: DataFrame, batch_id: int, registry: DataFrame,
-                   params: wh.LoadParams = wh.LoadParams()) -> None:
-        """Append one micro-batch of arrived rows (skipped when already published)."""
+                   params: wh.LoadParams = wh.LoadParams(), stream: str = "") -> None:
+        """Append one micro-batch of arrived rows (skipped when already published).
+
+        ``stream`` names the stream: batch numbers start anew with each checkpoint.
+        """
         published = self._published()
-        if any(r.batch_id == batch_id for r in published):
+        if any((r.stream or "", r.batch_id) == (stream, batch_id) for r in published):
             return
         keys = ["source_node", self.local_id]
         seen = (self.facts().select(*keys)
@@ -132,8 +136,8 @@ class IncrementalFacts:
         written = self.spark.read.schema(schemas.WAREHOUSE_TABLES[self.fact]).parquet(
             f"{self.root}/{version}/{self.fact}")
         top = written.agg(F.max(self.key_col)).first()[0]
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        log_row = self.spark.createDataFrame([(batch_id, version, int(top or offset), now)], LOG)
+        now = dt.datetime.now(dt.timezone.utc)
+        log_row = self.spark.createDataFrame([(batch_id, version, int(top or offset), now, stream)], LOG)
         log_row.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
 
@@ -148,7 +152,7 @@ def start_incremental_load(spark: SparkSession, root, source_folder: str, wareho
     registry = store.registry()
     stream = node_table_stream(spark, source_folder, source, file_glob, max_files_per_trigger)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, epoch: target.load_batch(df, epoch, registry))
+              .foreachBatch(lambda df, epoch: target.load_batch(df, epoch, registry, stream=checkpoint))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

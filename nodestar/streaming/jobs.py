@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nodestar import schemas
 from nodestar.session import work_dir
+from nodestar.sources import as_store
 from nodestar.sources.snapshots import NoSnapshot, SnapshotStore, new_run_id
 
 RESULT = "result"
@@ -33,12 +34,19 @@ RESULT = "result"
 def node_table_stream(spark: SparkSession, folder: str, table: str,
                       file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of ``table`` as files land in ``folder`` (optionally only names matching a glob)."""
+    """Rows of ``table`` as files land in ``folder`` (optionally only names matching a glob).
+
+    ``folder`` may also be a table: one ``.parquet`` file, or a folder of that name.
+    """
     reader = spark.readStream.schema(schemas.NODE_TABLES[table])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    base, _, name = folder.rstrip("/").rpartition("/")
+    if name.endswith(".parquet"):
+        # A stream takes one file only by a pattern, which finds a folder of that name as well.
+        return reader.option("basePath", base).parquet(f"{base}/{name[:-1]}[{name[-1]}]")
     return reader.parquet(folder)
 
 
@@ -116,6 +124,13 @@ def latest_result(spark: SparkSession, out: str, schema=None) -> DataFrame:
 
 
 # --- jobs over a folder of node tables ----------------------------------------------
+# They stream the table of ``root``, be it one file or a folder of files, or the files
+# that land in ``folder``.
+
+def table_path(spark: SparkSession, root, table: str) -> str:
+    store = as_store(spark, root)
+    return f"{store.root.rstrip('/')}/{table}.{store.fmt}"
+
 
 def _locations(spark: SparkSession, name: str, out: str | None, checkpoint: str | None):
     run = uuid.uuid4().hex[:12]
@@ -126,10 +141,11 @@ def _locations(spark: SparkSession, name: str, out: str | None, checkpoint: str
 def services_stream_monthly_counts(spark: SparkSession, root: str, out: str | None = None,
                                    checkpoint: str | None = None,
                                    max_files_per_trigger: int | None = None,
-                                   file_glob: str | None = "services.parquet") -> DataFrame:
+                                   folder: str | None = None) -> DataFrame:
     """Stream the services files of ``root`` into monthly counts; return the final result."""
     out, checkpoint = _locations(spark, "monthly_counts", out, checkpoint)
-    src = node_table_stream(spark, root, "services", file_glob, max_files_per_trigger)
+    src = node_table_stream(spark, folder or table_path(spark, root, "services"), "services",
+                            max_files_per_trigger=max_files_per_trigger)
     counts = monthly_service_counts(src)
     publish_updates(counts, ["source_node", "year", "month"], out, checkpoint).awaitTermination()
     return latest_result(spark, out, counts.schema)
@@ -138,10 +154,11 @@ def services_stream_monthly_counts(spark: SparkSession, root: str, out: str | No
 def funds_stream_donor_totals(spark: SparkSession, root: str, out: str | None = None,
                               checkpoint: str | None = None,
                               max_files_per_trigger: int | None = None,
-                              file_glob: str | None = "funds.parquet") -> DataFrame:
+                              folder: str | None = None) -> DataFrame:
     """Stream the funds files of ``root`` into donor totals; return the final result."""
     out, checkpoint = _locations(spark, "donor_totals", out, checkpoint)
-    src = node_table_stream(spark, root, "funds", file_glob, max_files_per_trigger)
+    src = node_table_stream(spark, folder or table_path(spark, root, "funds"), "funds",
+                            max_files_per_trigger=max_files_per_trigger)
     totals = donor_totals(src)
     publish_updates(totals, ["donor_name"], out, checkpoint).awaitTermination()
     return latest_result(spark, out, totals.schema)
@@ -150,10 +167,11 @@ def funds_stream_donor_totals(spark: SparkSession, root: str, out: str | None =
 def services_stream_dedup(spark: SparkSession, root: str, out: str | None = None,
                           checkpoint: str | None = None,
                           max_files_per_trigger: int | None = None,
-                          file_glob: str | None = "services.parquet") -> DataFrame:
+                          folder: str | None = None) -> DataFrame:
     """Stream services, pass each distinct row on once; return everything emitted."""
     out, checkpoint = _locations(spark, "dedup", out, checkpoint)
-    src = node_table_stream(spark, root, "services", file_glob, max_files_per_trigger)
+    src = node_table_stream(spark, folder or table_path(spark, root, "services"), "services",
+                            max_files_per_trigger=max_files_per_trigger)
     append_files(distinct_rows(src), out, checkpoint).awaitTermination()
     return spark.read.schema(schemas.NODE_TABLES["services"]).parquet(out)
 

@@ -32,11 +32,11 @@ def test_monthly_counts_survive_restart_and_count_late_rows(spark):
     _drop(spark, folder, "services", [svc("hq", 3, sdate=D(2021, 6, 2)),
                                       svc("hq", 3, sdate=D(2021, 6, 2))], "b")
     jobs.services_stream_monthly_counts(spark, folder, out, ck, max_files_per_trigger=1,
-                                        file_glob=None)
+                                        folder=folder)
     # a late row for May and a row without a date arrive after a restart
     _drop(spark, folder, "services", [svc("hq", 4, sdate=D(2021, 5, 20)),
                                       svc("west", 1, sdate=None)], "c")
-    got = jobs.services_stream_monthly_counts(spark, folder, out, ck, file_glob=None)
+    got = jobs.services_stream_monthly_counts(spark, folder, out, ck, folder=folder)
     assert sorted(tuple(r) for r in got.collect()) == [("hq", 2021, 5, 2), ("hq", 2021, 6, 3)]
 
 
@@ -44,10 +44,10 @@ def test_donor_totals_survive_restart(spark):
     folder, out, ck = _tmp() + "/in", _tmp(), _tmp()
     _drop(spark, folder, "funds", [fund("hq", 1, donor="A", amount=M(5)),
                                    fund("hq", 2, donor=None)], "a")
-    jobs.funds_stream_donor_totals(spark, folder, out, ck, file_glob=None)
+    jobs.funds_stream_donor_totals(spark, folder, out, ck, folder=folder)
     _drop(spark, folder, "funds", [fund("hq", 3, donor="A", amount=M(-2)),
                                    fund("hq", 4, donor="B", amount=None)], "b")
-    got = jobs.funds_stream_donor_totals(spark, folder, out, ck, file_glob=None)
+    got = jobs.funds_stream_donor_totals(spark, folder, out, ck, folder=folder)
     assert sorted(tuple(r) for r in got.collect()) == [("A", M(3), 2), ("B", M(0), 1)]
 
 
@@ -55,9 +55,9 @@ def test_dedup_emits_each_distinct_row_once_across_batches_and_restarts(spark):
     folder, out, ck = _tmp() + "/in", _tmp(), _tmp()
     first = [svc("hq", 1), svc("hq", 1), svc("hq", 2, notes=None)]
     _drop(spark, folder, "services", first, "a")
-    jobs.services_stream_dedup(spark, folder, out, ck, file_glob=None)
+    jobs.services_stream_dedup(spark, folder, out, ck, folder=folder)
     _drop(spark, folder, "services", [svc("hq", 1), svc("hq", 2, stype="other")], "b")
-    got = jobs.services_stream_dedup(spark, folder, out, ck, file_glob=None)
+    got = jobs.services_stream_dedup(spark, folder, out, ck, folder=folder)
     assert sorted((r.service_id, r.service_type) for r in got.collect()) == [
         (1, "Food"), (2, "Food"), (2, "other")]
 
@@ -84,7 +84,7 @@ def test_incremental_fact_load_appends_dense_keys_once(spark):
 def test_aggregates_of_an_empty_stream_are_empty(spark):
     folder = _tmp() + "/in"
     _drop(spark, folder, "funds", [], "a")
-    got = jobs.funds_stream_donor_totals(spark, folder, _tmp(), _tmp(), file_glob=None)
+    got = jobs.funds_stream_donor_totals(spark, folder, _tmp(), _tmp(), folder=folder)
     assert got.count() == 0 and got.columns == ["donor_name", "total_ksh", "transactions"]
 
 
@@ -101,3 +101,36 @@ def test_incremental_fund_load_skips_resent_rows(spark):
     assert sorted((r.fund_key, r.fund_id, r.amount_ksh) for r in target.facts().collect()) == [
         (1, 1, M(10)), (2, 2, None)]
     assert {r.local_id: r.reason for r in target.rejects().collect()} == {3: "unmatched_project"}
+
+
+def test_streams_read_tables_of_one_file_and_of_many(spark):
+    rows = [svc("hq", 1, sdate=D(2021, 5, 1)), svc("west", 1, sdate=D(2021, 5, 2)), svc("west", 1, sdate=D(2021, 5, 2))]
+    one, many, by_node = _tmp(), _tmp(), _tmp()
+    _drop(spark, one, "services", rows, "services")
+    table = spark.createDataFrame(rows, schemas.NODE_TABLES["services"])
+    table.repartition(3).write.parquet(f"{many}/services.parquet")
+    table.write.partitionBy("source_node").parquet(f"{by_node}/services.parquet")
+    for root in (one, many, by_node):
+        assert sorted(map(tuple, jobs.services_stream_monthly_counts(spark, root).collect())) == [
+            ("hq", 2021, 5, 1), ("west", 2021, 5, 2)]
+        assert jobs.services_stream_dedup(spark, root).count() == 2
+
+
+def test_two_streams_with_own_checkpoints_both_load_fully(spark):
+    root = make_root(spark, {"chapters": [chap("hq")], "beneficiaries": [ben("hq", 1)], "projects": [proj("hq", 1)]})
+    warehouse = _tmp()
+    wh.run_load(spark, root, warehouse)
+    for i in (1, 2):
+        folder = _tmp() + "/in"
+        _drop(spark, folder, "services", [svc("hq", i)], "a")
+        start_incremental_load(spark, root, folder, warehouse, _tmp()).awaitTermination()
+    assert IncrementalFacts(spark, warehouse).facts().count() == 2
+
+
+def test_dimension_follows_its_node_table(spark):
+    tables = {"chapters": [chap("hq")], "beneficiaries": [ben("hq", 1)], "projects": [proj("hq", 1)]}
+    root = make_root(spark, tables)
+    assert wh.dim_beneficiary(spark, root).count() == 1
+    spark.createDataFrame([ben("hq", 2), ben("hq", 3)], schemas.NODE_TABLES["beneficiaries"]).write.mode(
+        "append").parquet(f"{root}/beneficiaries.parquet")
+    assert wh.dim_beneficiary(spark, root).count() == 3
