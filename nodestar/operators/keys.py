@@ -40,20 +40,25 @@ class Loadable:
 def mark_variants(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key, flagged ``_conflict`` when the key's stored rows differ.
 
-    Per key, the smallest and the largest row (as structs of every non-key
-    column) are aggregated; they are equal exactly when all stored rows of
-    the key are identical, and then that row is the key's one copy. Both
-    aggregates combine map-side, so only one partial row per key and task
-    crosses the single shuffle (keyed by the key), however many copies or
-    variants a hot key holds. For a conflicting key the other columns are
-    those of its smallest row; callers use only its key.
+    Every row is reduced to a hash of all its columns before the shuffle; a
+    key's smallest and largest hash are equal when its stored rows are
+    identical, and then any of them is the key's one copy. All aggregates
+    combine map-side, so one partial row per key and task crosses the single
+    shuffle, however many copies a hot key holds, and columns that the caller
+    does not select stay out of it. For a conflicting key the other columns
+    are arbitrary; callers use only its key.
     """
     rest = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in rest])
-    per_key = df.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return per_key.select(*keys, *[F.col(f"_lo.{c}").alias(c) for c in rest],
-                          (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict")
-                          ).select(*df.columns, "_conflict")
+    per_key = df.withColumn("_hash", row_hash(rest)).groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in rest],
+        (F.min("_hash") != F.max("_hash")).alias("_conflict"))
+    return per_key.select(*df.columns, "_conflict")
+
+
+def row_hash(columns: list[str]) -> F.Column:
+    """64-bit hash of the columns that also tells which of them are null."""
+    nulls = F.concat(F.lit("n"), *[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    return F.xxhash64(nulls, *columns)
 
 
 def split_marked(marked: DataFrame, keys: list[str]) -> Loadable:

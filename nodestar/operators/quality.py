@@ -6,33 +6,30 @@ schema's constraints are verified by queries and reported for review.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nodestar import schemas
+from nodestar.operators.keys import row_hash
 
 
 def primary_key_violations(df: DataFrame, table: str) -> DataFrame:
     """Keys that are null or held by several stored rows, with row and variant counts.
 
-    Only per-key partial counts cross the first shuffle. The rows of the
-    (rare) repeated keys are then picked with a semi join, which adaptive
-    execution broadcasts when those keys are few, and only they are
-    de-duplicated to count their distinct rows.
+    The table is read once: rows become their key and a hash, which are
+    counted map-side, so no other column crosses a shuffle.
     """
     key = schemas.NODE_KEYS[table]
-    keys = ["source_node", key]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    bad = counts.where((F.col("rows") > 1) | F.col("source_node").isNull() | F.col(key).isNull())
-    picked = bad.select(F.col("source_node").alias("_n"), F.col(key).alias("_k"))
-    same_key = F.col("source_node").eqNullSafe(F.col("_n")) & F.col(key).eqNullSafe(F.col("_k"))
-    variants = (df.join(picked, same_key, "left_semi").dropDuplicates().groupBy(*keys)
-                  .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
-                  .select(F.col("source_node").alias("_n"), F.col(key).alias("_k"),
-                          "distinct_rows"))
-    return (bad.join(variants, same_key, "left")
-               .select(F.lit(table).alias("table_name"), "source_node",
-                       F.col(key).alias("local_id"), "rows", "distinct_rows"))
+    rest = [c for c in df.columns if c not in ("source_node", key)]
+    counts = df.select("source_node", key, row_hash(rest).alias("_hash")).groupBy("source_node", key).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_distinct("_hash").cast("bigint").alias("distinct_rows"))
+    return (counts.where((F.col("rows") > 1) | F.col("source_node").isNull() | F.col(key).isNull())
+                  .select(F.lit(table).alias("table_name"), "source_node",
+                          F.col(key).alias("local_id"), "rows", "distinct_rows"))
 
 
 def not_null_violations(df: DataFrame, table: str) -> DataFrame:
@@ -65,3 +62,27 @@ def foreign_key_violations(child: DataFrame, child_table: str, child_column: str
                         F.col(child_key).alias("child_id"),
                         F.col(child_column).alias("missing_id"))
                 .dropDuplicates())
+
+
+def star_violations(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Surrogate keys of star tables that are null or repeated, and references without a dimension row.
+
+    One row per violating value with the number of stored rows that hold it.
+    References are counted per value before they meet the dimension, so a hot
+    value costs one row per task.
+    """
+    def counted(table: str, column: str) -> DataFrame:
+        return star[table].groupBy(F.col(column).cast("bigint").alias("key_value")).agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+    def found(rows: DataFrame, check: str, table: str, column: str) -> DataFrame:
+        return rows.select(F.lit(check).alias("check"), F.lit(table).alias("table_name"),
+                           F.lit(column).alias("column_name"), "key_value", "rows")
+
+    parts = [found(counted(t, k).where("rows > 1 or key_value is null"), "primary_key", t, k)
+             for t, k in schemas.STAR_KEYS.items()]
+    for fact, column, dimension in schemas.STAR_REFERENCES:
+        known = star[dimension].select(F.col(column).cast("bigint").alias("key_value"))
+        orphans = counted(fact, column).where("key_value is not null").join(known, "key_value", "left_anti")
+        parts.append(found(orphans, "foreign_key", fact, column))
+    return reduce(DataFrame.unionByName, parts)

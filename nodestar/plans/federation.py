@@ -7,7 +7,7 @@ those partial counts and sums cross the shuffle to the final aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nodestar import schemas
@@ -145,6 +145,47 @@ def summary_total(summary: DataFrame, col: str = "count", name: str = "total") -
     return summary.agg(F.coalesce(F.sum(col), F.lit(0)).alias(name))
 
 
+def fed_summary_totals(spark: SparkSession, root) -> DataFrame:
+    """One row with the totals of the project, donor and service summary reports (0 for none)."""
+    none = F.lit(0).cast("bigint")
+    no_money = F.lit(0).cast(schemas.MONEY_SUM)
+    rows = (fed_project_summary(spark, root)
+            .select(F.col("count").alias("p"), F.col("total_budget_ksh").alias("budget"), none.alias("d"),
+                    none.alias("s"))
+            .unionByName(fed_funds_by_donor(spark, root).select(
+                none.alias("p"), no_money.alias("budget"), F.lit(1).cast("bigint").alias("d"), none.alias("s")))
+            .unionByName(fed_service_summary(spark, root).select(
+                none.alias("p"), no_money.alias("budget"), none.alias("d"), F.col("count").alias("s"))))
+    return rows.agg(F.coalesce(F.sum("p"), none).alias("total_projects"),
+                    _money_sum("budget").alias("total_budget_ksh"),
+                    F.coalesce(F.sum("d"), none).alias("total_donors"),
+                    F.coalesce(F.sum("s"), none).alias("total_services"))
+
+
+def fed_health_history(spark: SparkSession, root) -> DataFrame:
+    """Per load, registered node and node table: rows sent, node status and last healthy load.
+
+    A load is a day on which any node delivered files. A node is healthy in a
+    load when it sent rows of any table.
+    """
+    store = as_store(spark, root)
+    sent = store.deliveries()
+    counts = sent.groupBy("loaded_on", F.col("source_node").alias("chapter"), "table_name").agg(
+        F.sum("row_count").alias("row_count"))
+    # The registry is configuration: a few names, given to each load as an array.
+    names = F.array(*[F.lit(n) for n in store.registered_names()]).cast("array<string>")
+    grid = (sent.select("loaded_on").distinct().select("loaded_on", F.explode(names).alias("chapter"))
+            .select("*", F.explode(F.array(*[F.lit(t) for t in schemas.NODE_TABLES])).alias("table_name")))
+    rows = grid.join(counts, ["loaded_on", "chapter", "table_name"], "left").withColumn(
+        "row_count", F.coalesce("row_count", F.lit(0)).cast("bigint"))
+    healthy = F.sum("row_count").over(Window.partitionBy("loaded_on", "chapter")) > 0
+    so_far = Window.partitionBy("chapter", "table_name").orderBy("loaded_on")
+    return rows.withColumn("_healthy", healthy).select(
+        "loaded_on", "chapter", "table_name",
+        F.when(F.col("_healthy"), "healthy").otherwise("unreachable").alias("status"), "row_count",
+        F.max(F.when(F.col("_healthy"), F.col("loaded_on"))).over(so_far).alias("last_healthy"))
+
+
 def fed_kpi(spark: SparkSession, root) -> DataFrame:
     """One row of cross-node KPIs.
 
@@ -205,6 +246,31 @@ FROM services WHERE service_type IS NOT NULL
 GROUP BY service_type ORDER BY count DESC, service_type
 """
 
+SUMMARY_TOTALS_SQL = """
+SELECT (SELECT COUNT(*) FROM projects WHERE thematic_area IS NOT NULL AND status IS NOT NULL) AS total_projects,
+       (SELECT CAST(COALESCE(SUM(budget_ksh), 0) AS DECIMAL(25,2)) FROM projects
+        WHERE thematic_area IS NOT NULL AND status IS NOT NULL) AS total_budget_ksh,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT donor_name, fund_type FROM funds
+                              WHERE donor_name IS NOT NULL AND fund_type IS NOT NULL)) AS total_donors,
+       (SELECT COUNT(*) FROM services WHERE service_type IS NOT NULL) AS total_services
+"""
+
+HEALTH_HISTORY_SQL = """
+WITH grid AS (
+  SELECT l.loaded_on, r.source_node AS chapter, t.table_name
+  FROM (SELECT DISTINCT loaded_on FROM deliveries) l, node_registry r,
+       (VALUES ('chapters'), ('beneficiaries'), ('projects'), ('services'), ('funds'), ('staff')) t(table_name)),
+counted AS (
+  SELECT g.loaded_on, g.chapter, g.table_name, CAST(COALESCE(SUM(d.row_count), 0) AS BIGINT) AS row_count
+  FROM grid g LEFT JOIN deliveries d ON d.loaded_on = g.loaded_on AND d.source_node = g.chapter
+    AND d.table_name = g.table_name GROUP BY 1, 2, 3),
+nodes AS (SELECT loaded_on, chapter, SUM(row_count) > 0 AS healthy FROM counted GROUP BY 1, 2)
+SELECT c.loaded_on, c.chapter, c.table_name, CASE WHEN n.healthy THEN 'healthy' ELSE 'unreachable' END AS status,
+       c.row_count, (SELECT MAX(m.loaded_on) FROM nodes m
+                     WHERE m.chapter = c.chapter AND m.healthy AND m.loaded_on <= c.loaded_on) AS last_healthy
+FROM counted c JOIN nodes n ON n.loaded_on = c.loaded_on AND n.chapter = c.chapter
+"""
+
 BENEFICIARY_COUNTS_SQL = """
 SELECT 'detail' AS level, source_node AS chapter, gender, county, CAST(COUNT(*) AS BIGINT) AS total
 FROM beneficiaries GROUP BY source_node, gender, county

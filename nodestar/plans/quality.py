@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nodestar import schemas
 from nodestar.operators.quality import (foreign_key_violations, not_null_violations,
-                                        primary_key_violations)
+                                        primary_key_violations, star_violations)
 from nodestar.session import work_dir
 from nodestar.sources import as_store
 from nodestar.sources.snapshots import new_run_id
@@ -72,6 +73,14 @@ def node_validate(spark: SparkSession, root, out: str | None = None) -> DataFram
     return spark.read.schema(found.schema).parquet(out)
 
 
+def validate_star(spark: SparkSession, star: Mapping[str, DataFrame], out: str | None = None) -> DataFrame:
+    """Write the key and reference violations of star tables, and return them read back."""
+    out = out or work_dir(spark, "validation", new_run_id())
+    found = star_violations(star)
+    found.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(found.schema).parquet(out)
+
+
 PRIMARY_KEY_SQL = " UNION ALL ".join(f"""
 SELECT '{t}' AS table_name, source_node, {k} AS local_id, CAST(SUM(c) AS BIGINT) AS rows,
        CAST(COUNT(*) AS BIGINT) AS distinct_rows

@@ -190,10 +190,10 @@ def build_fact(resolved: DataFrame, table: str, params: LoadParams = LoadParams(
 
 
 def rejects_of(resolved: DataFrame, table: str) -> DataFrame:
-    """One reject row per left-out key (a conflicting key has several variant rows)."""
+    """One reject row per left-out key."""
     return resolved.where(F.col("reason").isNotNull()).select(
         F.lit(table).alias("table_name"), "source_node",
-        F.col(schemas.NODE_KEYS[table]).alias("local_id"), "reason").dropDuplicates()
+        F.col(schemas.NODE_KEYS[table]).alias("local_id"), "reason")
 
 
 # --- lazily defined star (no writes) ----------------------------------------
@@ -289,9 +289,11 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
     """
     store = as_store(spark, root)
     snaps = SnapshotStore(spark, warehouse or default_warehouse(spark, store))
-    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    run_ts = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     run_id = new_run_id()
     registry = store.registry()
+    # Opening a table lists its files: files that arrive during the load are left to the next one.
+    sources = {t: marked_source(store, t) for t in SOURCE_OF.values()}
     pool = ThreadPoolExecutor(max_workers=max(1, parallel_jobs))
 
     def together(**steps):
@@ -318,9 +320,9 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
         # Any unreadable node raises in a read or write below, before anything is published.
         # Chapters hold a row or two per node, so recomputing them costs nothing.
         marked = together(
-            beneficiaries=stage(marked_source(store, "beneficiaries"), "beneficiaries_marked"),
-            projects=stage(marked_source(store, "projects"), "projects_marked"))
-        marked["chapters"] = marked_source(store, "chapters")
+            beneficiaries=stage(sources["beneficiaries"], "beneficiaries_marked"),
+            projects=stage(sources["projects"], "projects_marked"))
+        marked["chapters"] = sources["chapters"]
         dims = together(
             dim_date=write("dim_date", build_dim_date(spark, params.calendar_start,
                                                       params.calendar_end)),
@@ -330,10 +332,10 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
             dim_project=write("dim_project", build_dim_project(marked["projects"], params)))
         chapters = chapter_lookup(dims["dim_chapter"], registry)
         resolved = together(
-            services=stage(resolve_services(marked_source(store, "services"),
+            services=stage(resolve_services(sources["services"],
                                             dims["dim_beneficiary"], dims["dim_project"],
                                             chapters, params), "services_resolved"),
-            funds=stage(resolve_funds(marked_source(store, "funds"), dims["dim_project"],
+            funds=stage(resolve_funds(sources["funds"], dims["dim_project"],
                                       chapters, params), "funds_resolved"))
         rejects = (conflicts_of(marked["chapters"], "chapters")
                    .unionByName(conflicts_of(marked["beneficiaries"], "beneficiaries"))
@@ -477,29 +479,20 @@ def load_rejects_by_reason(spark: SparkSession, root, warehouse: str | None = No
 
 
 def load_reconciliation(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
-    """Per node and source table: stored rows, distinct keys, loaded and rejected keys."""
+    """Per node and source table: stored rows, distinct keys, loaded and rejected keys.
+
+    Keys are counted in the node tables, so a key that a load lost shows as a
+    difference between ``distinct_keys`` and ``loaded`` plus ``rejected``.
+    """
     store = as_store(spark, root)
     snaps, run_id = snapshot(spark, root, warehouse)
     rejects = snaps.read("rejects", run_id)
     registry = store.registry().select("source_node")
-    # The load staged each large source with one row per key, so its distinct keys are
-    # counted there instead of by a distinct aggregate over the stored rows.
-    staged = {"beneficiaries": "beneficiaries_marked", "projects": "projects_marked",
-              "services": "services_resolved", "funds": "funds_resolved"}
     parts = []
     for wh_table, src in SOURCE_OF.items():
         key = schemas.NODE_KEYS[src]
         stored = store.table(src).groupBy("source_node").agg(
-            F.count(F.lit(1)).alias("stored_rows"))
-        if src in staged:
-            one_per_key = spark.read.schema("source_node string").parquet(
-                snaps.run_path(run_id, f"_staging/{staged[src]}"))
-            distinct = one_per_key.groupBy("source_node").agg(
-                F.count(F.lit(1)).alias("distinct_keys"))
-        else:
-            distinct = store.table(src).groupBy("source_node").agg(
-                F.count_distinct(key).alias("distinct_keys"))
-        stored = stored.join(distinct, "source_node", "full")
+            F.count(F.lit(1)).alias("stored_rows"), F.count_distinct(key).alias("distinct_keys"))
         loaded = snaps.read(wh_table, run_id).groupBy("source_node").agg(
             F.count(F.lit(1)).alias("loaded"))
         rejected = (rejects.where(F.col("table_name") == F.lit(src)).groupBy("source_node")

@@ -101,8 +101,29 @@ WAREHOUSE_TABLES: dict[str, T.StructType] = {
 STAR_TABLES = ["dim_date", "dim_chapter", "dim_beneficiary", "dim_project",
                "fact_services", "fact_funds"]
 
+# Surrogate key of each star table.
+STAR_KEYS = {"dim_date": "date_key", "dim_chapter": "chapter_key",
+             "dim_beneficiary": "beneficiary_key", "dim_project": "project_key",
+             "fact_services": "service_key", "fact_funds": "fund_key"}
+
+# References of the fact tables: (fact table, column in both tables, dimension).
+STAR_REFERENCES = [
+    ("fact_services", "beneficiary_key", "dim_beneficiary"),
+    ("fact_services", "project_key", "dim_project"),
+    ("fact_services", "chapter_key", "dim_chapter"),
+    ("fact_services", "date_key", "dim_date"),
+    ("fact_funds", "project_key", "dim_project"),
+    ("fact_funds", "chapter_key", "dim_chapter"),
+    ("fact_funds", "date_key", "dim_date"),
+]
+
 AUDITED_TABLES = ["dim_chapter", "dim_beneficiary", "dim_project", "fact_services", "fact_funds"]
 
+# Files that nodes sent, one row per delivery.
+DELIVERIES = _struct(
+    ("delivery_id", _L), ("source_node", _S), ("table_name", _S), ("loaded_on", _D),
+    ("arrived_at", T.TimestampType()), ("row_count", _L))
+
 AUDIT_LOG = _struct(
     ("run_id", _S), ("run_timestamp", T.TimestampType()), ("chapter", _S), ("table_name", _S),
     ("rows_loaded", _L), ("status", _S))

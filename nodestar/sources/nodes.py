@@ -20,7 +20,8 @@ import logging
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,10 @@ class NodeStore:
         path = self.registry_path or self._table_path("node_registry")
         return self._read(path, schemas.NODE_REGISTRY)
 
+    def deliveries(self) -> DataFrame:
+        """Files that nodes sent, one row per delivery."""
+        return self._read(self._table_path("deliveries"), schemas.DELIVERIES)
+
     def registered_names(self) -> list[str]:
         """Node names in registry order (the registry is configuration, a few rows)."""
         rows = self.registry().orderBy("node_ord").select("source_node").collect()
@@ -137,7 +142,9 @@ class NodeStore:
         """Union of the table over the registered nodes that can be read.
 
         A node whose data cannot be opened is skipped and named in ``skipped``
-        (and logged) instead of failing the report.
+        (and logged) instead of failing the report. With one folder per node,
+        every node's files are first counted, which opens each file but reads
+        no column, so a damaged file is found before the report runs.
         """
         cols = schemas.node_columns(table)
         if self.layout == "table":
@@ -155,8 +162,10 @@ class NodeStore:
         frames, skipped = [], []
         for node in self.registered_names():
             try:
-                frames.append(self.node_frame(node, table))
-            except NodeUnreadable as err:
+                frame = self.node_frame(node, table)
+                frame.count()
+                frames.append(frame)
+            except (NodeUnreadable, PySparkException, Py4JJavaError) as err:
                 log.warning("skipping node %s: %s", node, err)
                 skipped.append(node)
         df = union_by_name(frames, schemas.NODE_TABLES[table])

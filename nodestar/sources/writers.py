@@ -37,23 +37,26 @@ def append_batches(spark: SparkSession, batches: list[DataFrame], table: str, pa
     return spark.read.schema(schema).parquet(path)
 
 
-def insert_ignore(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Target rows unchanged plus one copy of each batch row whose key is new.
+def new_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """One row of ``batch`` for each of its keys that ``target`` does not hold.
 
-    Batch repeats collapse to one row; keys already in the target are skipped
-    with an anti join (no row of the target is rewritten).
+    Of several batch rows with one key, the smallest is taken.
     """
-    new = batch.select(*target.columns).dropDuplicates().join(
-        target.select(*keys).dropDuplicates(), keys, "left_anti")
-    return target.unionByName(new)
+    rest = [c for c in target.columns if c not in keys]
+    one_each = batch.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row"))
+    return one_each.join(target.select(*keys), keys, "left_anti").select(*keys, "_row.*").select(
+        *target.columns)
 
 
-def write_insert_ignore(spark: SparkSession, target: DataFrame, batch: DataFrame, keys: list[str],
-                        out: str) -> DataFrame:
-    """Write the merged node table to the new location ``out`` and read it back."""
-    merged = insert_ignore(target, batch, keys)
-    merged.write.mode("errorifexists").parquet(out)
-    return spark.read.schema(merged.schema).parquet(out)
+def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, table: str) -> DataFrame:
+    """Append the rows of ``batch`` with new keys to the node table at ``path``; read it back.
+
+    Stored rows are not rewritten, and a repeated call adds nothing.
+    """
+    reader = spark.read.schema(schemas.NODE_TABLES[table])
+    new_rows(reader.parquet(path), batch, ["source_node", schemas.NODE_KEYS[table]]).write.mode(
+        "append").parquet(path)
+    return reader.parquet(path)
 
 
 class NodeTableVersions:
@@ -79,8 +82,8 @@ class NodeTableVersions:
     def write(self, rows: DataFrame, nodes: list[str]) -> str:
         """Make ``rows`` the current content of ``nodes``; returns the new version."""
         version = new_run_id()
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
-            self._version_path(version))
+        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").partitionBy(
+            "source_node").parquet(self._version_path(version))
         now = dt.datetime.now(dt.timezone.utc)
         log = self.spark.createDataFrame([(n, version, now) for n in nodes], self.LOG)
         log.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
@@ -105,6 +108,7 @@ class NodeTableVersions:
         for node, version in latest.items():
             by_version.setdefault(version, []).append(node)
         frames = [self.spark.read.schema(self.schema).parquet(self._version_path(v))
+                  .select(*self.schema.fieldNames())
                   .where(F.col("source_node").isin(nodes)) for v, nodes in sorted(by_version.items())]
         if not frames:
             return self.spark.createDataFrame([], self.schema)

@@ -11,7 +11,8 @@ import os
 import pytest
 
 from sqlcheck import assert_matches_sql
-from nodestar.plans import calendar, dashboard, federation, lookups, quality, reads, summaries
+from nodestar.plans import (calendar, dashboard, federation, impact, labels, lookups, quality, reads,
+                            summaries)
 from nodestar.plans import warehouse as wh
 from nodestar.streaming import jobs as streaming
 
@@ -26,6 +27,12 @@ CASES = [
     (federation.fed_projects, federation.PROJECT_LIST_SQL, False),
     (federation.fed_funds, federation.FUND_LIST_SQL, False),
     (federation.fed_funds_totals, federation.FUNDS_TOTALS_SQL, False),
+    (federation.fed_summary_totals, federation.SUMMARY_TOTALS_SQL, False),
+    (federation.fed_health_history, federation.HEALTH_HISTORY_SQL, False),
+    (impact.project_progress, impact.PROJECT_PROGRESS_SQL, False),
+    (impact.donor_impact, impact.DONOR_IMPACT_SQL, False),
+    (impact.beneficiary_retention, impact.BENEFICIARY_RETENTION_SQL, False),
+    (labels.harmonise_labels, labels.HARMONISE_LABELS_SQL, False),
     (quality.node_violation_counts, quality.VIOLATION_COUNTS_SQL, False),
     (wh.dim_chapter, wh.DIM_CHAPTER_SQL, False),
     (wh.dim_beneficiary, wh.DIM_BENEFICIARY_SQL, False),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -82,11 +83,27 @@ def test_defaults_fill_omitted_columns_only(spark):
 
 def test_insert_ignore_keeps_existing_keys(spark):
     target = spark.createDataFrame([ben("hq", 1, name="old")], schemas.NODE_TABLES["beneficiaries"])
-    batch = spark.createDataFrame([ben("hq", 1, name="new"), ben("hq", 2), ben("hq", 2)],
+    batch = spark.createDataFrame([ben("hq", 1, name="new"), ben("hq", 2), ben("hq", 2),
+                                   ben("hq", 2, name="B C")],
                                   schemas.NODE_TABLES["beneficiaries"])
-    out = writers.write_insert_ignore(spark, target, batch, ["source_node", "beneficiary_id"],
-                                      tempfile.mkdtemp() + "/merged")
-    assert sorted((r.beneficiary_id, r.full_name) for r in out.collect()) == [(1, "old"), (2, "A B")]
+    path = tempfile.mkdtemp() + "/beneficiaries"
+    target.write.parquet(path)
+    for _ in range(2):  # a repeated call adds nothing
+        out = writers.insert_ignore(spark, path, batch, "beneficiaries")
+        assert sorted((r.beneficiary_id, r.full_name) for r in out.collect()) == [(1, "old"), (2, "A B")]
+
+
+def test_tolerant_scan_skips_and_names_a_damaged_node(spark):
+    registry = [(0, "hq"), (1, "west")]
+    root = _node_layout(spark, {"hq": [ben("x", 1)], "west": [ben("x", 1)]}, registry)
+    for part in glob.glob(f"{root}/west/beneficiaries.parquet/*"):
+        with open(part, "wb") as f:
+            f.write(b"damaged for the test")
+    for checksum in glob.glob(f"{root}/west/beneficiaries.parquet/.*.crc"):
+        os.remove(checksum)
+    result = NodeStore(spark, root, layout="node").scan_tolerant("beneficiaries")
+    assert result.skipped == ["west"]
+    assert [r.chapter for r in result.frame.collect()] == ["hq"]
 
 
 def test_replace_node_leaves_other_nodes(spark):
