@@ -14,12 +14,13 @@ import argparse
 import inspect
 import sys
 
-from nodestar.plans import calendar, dashboard, federation, lookups, quality, reads, summaries
+from nodestar.plans import (calendar, dashboard, federation, impact, labels, lookups, quality, reads,
+                            summaries)
 from nodestar.plans import warehouse
 from nodestar.streaming import jobs as streaming
 
 MODULES = [federation, reads, warehouse, lookups, dashboard, quality, summaries, calendar,
-           streaming]
+           impact, labels, streaming]
 
 
 def available_jobs() -> dict:

@@ -241,6 +241,15 @@ def define_star(spark: SparkSession, root, params: LoadParams = LoadParams()) ->
     return Star(tables, rejects, resolved)
 
 
+def define_fact_funds(spark: SparkSession, root, params: LoadParams = LoadParams()) -> DataFrame:
+    """``fact_funds`` alone, from the three node tables it needs."""
+    store = as_store(spark, root)
+    checkpoint_dir(spark)
+    chapters, projects, funds = (marked_source(store, t).checkpoint() for t in ("chapters", "projects", "funds"))
+    by_node = chapter_lookup(build_dim_chapter(chapters, params), store.registry())
+    return build_fact(resolve_funds(funds, build_dim_project(projects, params), by_node, params), "funds", params)
+
+
 # --- the load job ------------------------------------------------------------
 
 def default_warehouse(spark: SparkSession, root) -> str:

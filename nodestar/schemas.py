@@ -124,6 +124,10 @@ DELIVERIES = _struct(
     ("delivery_id", _L), ("source_node", _S), ("table_name", _S), ("loaded_on", _D),
     ("arrived_at", T.TimestampType()), ("row_count", _L))
 
+SERVICE_ARRIVALS = _struct(("source_node", _S), ("service_id", _L), ("arrived_at", T.TimestampType()))
+
+STREAMED_TABLES = NODE_TABLES | {"service_arrivals": SERVICE_ARRIVALS}
+
 AUDIT_LOG = _struct(
     ("run_id", _S), ("run_timestamp", T.TimestampType()), ("chapter", _S), ("table_name", _S),
     ("rows_loaded", _L), ("status", _S))

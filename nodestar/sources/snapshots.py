@@ -10,6 +10,8 @@ Layout under the warehouse folder::
     runs/<run_id>/<table>/     star tables, rejects and staging of one run
     audit/run_id=<run_id>/     audit rows of one run
     published/                 one row per completed run (run_id, published_at)
+    increments/<run_id>/       rows added to a run's facts and rejects since, by version,
+                               and a log naming the complete versions
 
 The audit log is the audit rows of published runs only, so an aborted run
 adds none, and earlier rows are never rewritten.
@@ -32,6 +34,16 @@ from nodestar.session import is_missing_path
 PUBLISHED = T.StructType([T.StructField("run_id", T.StringType()),
                           T.StructField("published_at", T.TimestampType())])
 
+# One row per batch of rows added to a published run: the stream and number of the batch,
+# the version its rows carry and the largest surrogate key after it.
+INCREMENT_LOG = T.StructType([T.StructField("source", T.StringType()),
+                              T.StructField("stream", T.StringType()),
+                              T.StructField("batch_id", T.LongType()),
+                              T.StructField("version", T.StringType()),
+                              T.StructField("max_key", T.LongType()),
+                              T.StructField("published_at", T.TimestampType())])
+GROWING = ("fact_services", "fact_funds", "rejects")
+
 
 def new_run_id(now: dt.datetime | None = None) -> str:
     """Run ids sort by start time; a random suffix keeps concurrent runs apart."""
@@ -76,7 +88,32 @@ class SnapshotStore:
         row = self.spark.createDataFrame([(run_id, when)], PUBLISHED)
         row.coalesce(1).write.mode("append").parquet(self.published_path)
 
+    def increment_path(self, run_id: str, part: str) -> str:
+        return f"{self.root.rstrip('/')}/increments/{run_id}/{part}"
+
+    def write_increment(self, df: DataFrame, run_id: str, table: str, version: str) -> None:
+        """Rows to add to a table of a published run; read once their version is logged."""
+        df.write.mode("errorifexists").parquet(self.increment_path(run_id, f"{table}/version={version}"))
+
+    def publish_increment(self, run_id: str, source: str, stream: str, batch_id: int, version: str,
+                          max_key: int) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        row = self.spark.createDataFrame([(source, stream, batch_id, version, max_key, now)], INCREMENT_LOG)
+        row.coalesce(1).write.mode("append").parquet(self.increment_path(run_id, "log"))
+
     # -- reading ---------------------------------------------------------
+    def _read_if_present(self, path: str, schema: T.StructType) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as err:
+            if not is_missing_path(err):
+                raise
+            return None
+
+    def increment_log(self, run_id: str) -> DataFrame:
+        log = self._read_if_present(self.increment_path(run_id, "log"), INCREMENT_LOG)
+        return self.spark.createDataFrame([], INCREMENT_LOG) if log is None else log
+
     def published(self) -> DataFrame:
         try:
             return self.spark.read.schema(PUBLISHED).parquet(self.published_path)
@@ -101,14 +138,25 @@ class SnapshotStore:
             return False
 
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
-        """A table of the given run, or of the newest published run, as declared."""
+        """A table of the given run, or of the newest published run, as declared.
+
+        Facts and rejects include the rows added to the run since its load.
+        """
         run_id = run_id or self.latest_run()
         schema = (schemas.WAREHOUSE_TABLES.get(table)
                   or {"rejects": schemas.REJECTS}.get(table))
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.run_path(run_id, table))
+        rows = reader.parquet(self.run_path(run_id, table))
+        if table not in GROWING:
+            return rows
+        versioned = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
+        added = self._read_if_present(self.increment_path(run_id, table), versioned)
+        if added is None:
+            return rows
+        complete = self.increment_log(run_id).select("version")
+        return rows.unionByName(added.join(complete, "version", "left_semi").drop("version"))
 
     def audit_log(self) -> DataFrame:
         """Audit rows of every published run."""

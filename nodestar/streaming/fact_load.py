@@ -13,38 +13,28 @@ warehouse snapshot:
 4. kept rows get keys after the current largest ``service_key``, numbered by
    ``(node_ord, service_id)`` within the batch, so keys stay dense 1..N.
 
-Each batch writes its facts and rejects into a new folder and then appends a
-row naming it (with the batch id and the new largest key) to a publish log.
+Each batch writes its facts and rejects as a new version and then appends a
+row naming it (with the batch id and the new largest key) to the snapshot's
+increment log. From then on every report over the snapshot counts its rows.
 A batch id already in the log is skipped, so a replayed batch after a
 failure adds nothing; a batch that failed before publishing is never read.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from nodestar import schemas
 from nodestar.operators.keys import mark_variants
 from nodestar.plans import warehouse as wh
-from nodestar.session import is_missing_path
 from nodestar.sources import as_store
 from nodestar.sources.snapshots import SnapshotStore
 from nodestar.streaming.jobs import node_table_stream
 
-LOG = T.StructType([T.StructField("batch_id", T.LongType()),
-                    T.StructField("version", T.StringType()),
-                    T.StructField("max_key", T.LongType()),
-                    T.StructField("published_at", T.TimestampType()),
-                    T.StructField("stream", T.StringType())])
-
-
 # Per source table: fact table, surrogate key column.
 FACTS = {"services": ("fact_services", "service_key"), "funds": ("fact_funds", "fund_key")}
 
@@ -61,44 +51,38 @@ class IncrementalFacts:
         self.local_id = schemas.NODE_KEYS[source]
         self.snaps = SnapshotStore(spark, warehouse)
         self.run_id = run_id or self.snaps.latest_run()
-        suffix = "" if source == "services" else f"/{source}"
-        self.root = f"{warehouse.rstrip('/')}/increments/{self.run_id}{suffix}"
-
-    def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG).parquet(f"{self.root}/log")
-        except AnalysisException as err:
-            if not is_missing_path(err):
-                raise
-            return self.spark.createDataFrame([], LOG)
-
-    def _published(self) -> list:
-        # One row per processed micro-batch: bounded by the batch count, not the data.
-        return self._log().collect()
-
-    def _versions(self, part: str, schema: T.StructType) -> DataFrame:
-        paths = [f"{self.root}/{r.version}/{part}" for r in self._published()]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
 
     def facts(self) -> DataFrame:
         """Current fact table: the snapshot's rows and every published increment."""
-        base = self.snaps.read(self.fact, self.run_id)
-        return base.unionByName(self._versions(self.fact, schemas.WAREHOUSE_TABLES[self.fact]))
+        return self.snaps.read(self.fact, self.run_id)
 
     def rejects(self) -> DataFrame:
-        base = self.snaps.read("rejects", self.run_id).where(
-            F.col("table_name") == F.lit(self.source))
-        return base.unionByName(self._versions("rejects", schemas.REJECTS))
+        return self.snaps.read("rejects", self.run_id).where(F.col("table_name") == F.lit(self.source))
+
+    def _log(self) -> DataFrame:
+        return self.snaps.increment_log(self.run_id).where(F.col("source") == F.lit(self.source))
 
     def max_key(self) -> int:
-        rows = self._published()
-        if rows:
-            return max(r.max_key for r in rows)
-        top = self.snaps.read(self.fact, self.run_id).agg(F.max(self.key_col)).first()[0]
+        top = self._log().agg(F.max("max_key")).first()[0]
+        if top is None:
+            top = self.facts().agg(F.max(self.key_col)).first()[0]
         return int(top or 0)
 
+    def _known_keys(self, batch: DataFrame) -> DataFrame:
+        """Keys loaded or rejected earlier, within the batch's range of nodes and ids.
+
+        The range reaches the scan, which skips the files and row groups outside it.
+        """
+        low_node, high_node, low_id, high_id = batch.agg(
+            F.min("source_node"), F.max("source_node"), F.min(self.local_id), F.max(self.local_id)).first()
+
+        def within(rows: DataFrame, local_id: str) -> DataFrame:
+            return rows.where(F.col("source_node").between(low_node, high_node)
+                              & F.col(local_id).between(low_id, high_id)).select(
+                "source_node", F.col(local_id).alias(self.local_id))
+
+        return within(self.facts(), self.local_id).unionByName(within(self.rejects(), "local_id"))
+
     def _resolve(self, marked: DataFrame, registry: DataFrame, params: wh.LoadParams) -> DataFrame:
         dims = {t: self.snaps.read(t, self.run_id)
                 for t in ("dim_beneficiary", "dim_project", "dim_chapter")}
@@ -114,31 +98,32 @@ class IncrementalFacts:
 
         ``stream`` names the stream: batch numbers start anew with each checkpoint.
         """
-        published = self._published()
-        if any((r.stream or "", r.batch_id) == (stream, batch_id) for r in published):
+        done = self._log().where((F.col("stream") == F.lit(stream)) & (F.col("batch_id") == F.lit(batch_id)))
+        if not done.isEmpty():
             return
+        batch = batch.persist()
+        try:
+            self._append(batch, batch_id, registry, params, stream)
+        finally:
+            batch.unpersist()
+
+    def _append(self, batch: DataFrame, batch_id: int, registry: DataFrame, params: wh.LoadParams,
+                stream: str) -> None:
         keys = ["source_node", self.local_id]
-        seen = (self.facts().select(*keys)
-                .unionByName(self.rejects().select("source_node",
-                                                   F.col("local_id").alias(self.local_id))))
-        arrived = batch.join(registry, "source_node", "inner").join(seen, keys, "left_anti")
+        arrived = batch.join(registry, "source_node", "inner").join(self._known_keys(batch), keys, "left_anti")
         resolved = self._resolve(mark_variants(arrived, keys), registry, params)
         version = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        stage = f"{self.root}/{version}/resolved"
+        stage = self.snaps.increment_path(self.run_id, f"_staging/{version}")
         resolved.write.mode("errorifexists").parquet(stage)
         resolved = self.spark.read.schema(resolved.schema).parquet(stage)
         offset = self.max_key()
         facts = (wh.build_fact(resolved, self.source, params)
                  .withColumn(self.key_col, F.col(self.key_col) + F.lit(offset)))
-        facts.write.mode("errorifexists").parquet(f"{self.root}/{version}/{self.fact}")
-        wh.rejects_of(resolved, self.source).write.mode("errorifexists").parquet(
-            f"{self.root}/{version}/rejects")
-        written = self.spark.read.schema(schemas.WAREHOUSE_TABLES[self.fact]).parquet(
-            f"{self.root}/{version}/{self.fact}")
-        top = written.agg(F.max(self.key_col)).first()[0]
-        now = dt.datetime.now(dt.timezone.utc)
-        log_row = self.spark.createDataFrame([(batch_id, version, int(top or offset), now, stream)], LOG)
-        log_row.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        self.snaps.write_increment(facts, self.run_id, self.fact, version)
+        self.snaps.write_increment(wh.rejects_of(resolved, self.source), self.run_id, "rejects", version)
+        # Keys are dense, so the kept rows tell the largest one.
+        kept = resolved.where(F.col("reason").isNull()).count()
+        self.snaps.publish_increment(self.run_id, self.source, stream, batch_id, version, offset + kept)
 
 
 def start_incremental_load(spark: SparkSession, root, source_folder: str, warehouse: str,

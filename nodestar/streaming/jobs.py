@@ -1,4 +1,4 @@
-"""Streaming jobs: monthly service counts, donor totals and de-duplicated services.
+"""Streaming jobs: monthly service counts, month closes, donor totals and de-duplicated services.
 
 Sources are folders where node exports land as Parquet files, read with the
 declared schema (``maxFilesPerTrigger`` bounds a micro-batch). Progress lives
@@ -38,7 +38,7 @@ def node_table_stream(spark: SparkSession, folder: str, table: str,
 
     ``folder`` may also be a table: one ``.parquet`` file, or a folder of that name.
     """
-    reader = spark.readStream.schema(schemas.NODE_TABLES[table])
+    reader = spark.readStream.schema(schemas.STREAMED_TABLES[table])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -68,6 +68,26 @@ def donor_totals(funds: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("transactions"))
 
 
+def first_dates(services: DataFrame) -> DataFrame:
+    """Earliest date stored for each service record; records without any date are left out."""
+    return (services.where(F.col("service_date").isNotNull()).groupBy("source_node", "service_id")
+                    .agg(F.min("service_date").alias("day")))
+
+
+def month_close_counts(arrivals: DataFrame, dates: DataFrame) -> DataFrame:
+    """Records per node and month that arrived before the month closed, and after it.
+
+    A month closes at the end of the following month, UTC. Both sides are compared
+    as microseconds since 1970, so the session's time zone doesn't matter.
+    """
+    closed = F.unix_date(F.add_months(F.trunc("day", "month"), 2)).cast("bigint") * 86_400_000_000
+    on_time = F.unix_micros("arrived_at") < closed
+    return (arrivals.join(dates, ["source_node", "service_id"])
+                    .groupBy("source_node", F.year("day").cast("int").alias("year"),
+                             F.month("day").cast("int").alias("month"))
+                    .agg(F.count_if(on_time).alias("published"), F.count_if(~on_time).alias("added_late")))
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Each distinct row once (all columns equal, nulls equal), across micro-batches."""
     return rows.dropDuplicates()
@@ -87,13 +107,17 @@ def publish_updates(result: DataFrame, keys: list[str], out: str, checkpoint: st
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         snaps = SnapshotStore(spark, out)
-        try:
-            previous = snaps.read(RESULT).join(batch.select(*keys), keys, "left_anti")
-            merged = previous.unionByName(batch)
-        except NoSnapshot:
-            merged = batch
         run_id = f"{epoch_id:012d}-{new_run_id()}"
-        snaps.write_table(merged, run_id, RESULT)
+        batch = batch.persist()    # used twice; unpersisted, the state would be updated twice
+        try:
+            try:
+                previous = snaps.read(RESULT).join(batch.select(*keys), keys, "left_anti")
+                merged = previous.unionByName(batch)
+            except NoSnapshot:
+                merged = batch
+            snaps.write_table(merged, run_id, RESULT)
+        finally:
+            batch.unpersist()
         snaps.publish(run_id)
 
     writer = (result.writeStream.outputMode("update").foreachBatch(write)
@@ -151,6 +175,28 @@ def services_stream_monthly_counts(spark: SparkSession, root: str, out: str | No
     return latest_result(spark, out, counts.schema)
 
 
+def services_stream_month_close(spark: SparkSession, root: str, out: str | None = None,
+                                checkpoint: str | None = None,
+                                max_files_per_trigger: int | None = None,
+                                folder: str | None = None) -> DataFrame:
+    """Stream arrivals of service records into the counts published at month close.
+
+    ``published`` counts the records of a node and month that were there when the
+    month closed, ``added_late`` those that restate it since. Given the same ``out``
+    and ``checkpoint``, a later call goes on with the arrivals it hasn't seen.
+    """
+    out, checkpoint = _locations(spark, "month_close", out, checkpoint)
+    # Written once: every micro-batch looks its records up there.
+    dates = first_dates(as_store(spark, root).table("services"))
+    path = work_dir(spark, "streams", "month_close", uuid.uuid4().hex[:12], "dates")
+    dates.write.parquet(path)
+    src = node_table_stream(spark, folder or table_path(spark, root, "service_arrivals"), "service_arrivals",
+                            max_files_per_trigger=max_files_per_trigger)
+    counts = month_close_counts(src, spark.read.schema(dates.schema).parquet(path))
+    publish_updates(counts, ["source_node", "year", "month"], out, checkpoint).awaitTermination()
+    return latest_result(spark, out, counts.schema)
+
+
 def funds_stream_donor_totals(spark: SparkSession, root: str, out: str | None = None,
                               checkpoint: str | None = None,
                               max_files_per_trigger: int | None = None,
@@ -181,6 +227,18 @@ SELECT source_node, CAST(YEAR(service_date) AS INTEGER) AS year,
        CAST(MONTH(service_date) AS INTEGER) AS month, CAST(COUNT(*) AS BIGINT) AS count
 FROM services WHERE service_date IS NOT NULL GROUP BY 1, 2, 3"""
 
+MONTH_CLOSE_SQL = """
+WITH dated AS (
+  SELECT source_node, service_id, MIN(service_date) AS day FROM services
+  WHERE service_date IS NOT NULL GROUP BY source_node, service_id),
+arrived AS (
+  SELECT d.source_node, d.day,
+         epoch_us(a.arrived_at) < epoch_us(CAST(date_trunc('month', d.day) + INTERVAL 2 MONTH AS TIMESTAMP)) AS on_time
+  FROM service_arrivals a JOIN dated d ON d.source_node = a.source_node AND d.service_id = a.service_id)
+SELECT source_node, CAST(YEAR(day) AS INTEGER) AS year, CAST(MONTH(day) AS INTEGER) AS month,
+       COUNT(*) FILTER (WHERE on_time) AS published, COUNT(*) FILTER (WHERE NOT on_time) AS added_late
+FROM arrived GROUP BY 1, 2, 3"""
+
 DONOR_TOTALS_SQL = """
 SELECT donor_name, CAST(COALESCE(SUM(amount_ksh), 0) AS DECIMAL(25,2)) AS total_ksh,
        CAST(COUNT(*) AS BIGINT) AS transactions

@@ -7,7 +7,7 @@ import os
 import duckdb
 
 NODE_TABLES = ["node_registry", "chapters", "beneficiaries", "projects", "services", "funds",
-               "staff", "deliveries"]
+               "staff", "deliveries", "service_arrivals"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

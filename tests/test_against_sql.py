@@ -96,6 +96,7 @@ CASES = [
     (calendar.derive_strings, calendar.DERIVE_STRINGS_SQL, False),
     (calendar.date_arithmetic, calendar.DATE_ARITHMETIC_SQL, False),
     (streaming.services_stream_monthly_counts, streaming.MONTHLY_COUNTS_SQL, False),
+    (streaming.services_stream_month_close, streaming.MONTH_CLOSE_SQL, False),
     (streaming.funds_stream_donor_totals, streaming.DONOR_TOTALS_SQL, False),
     (streaming.services_stream_dedup, streaming.DEDUP_SQL, False),
 ]

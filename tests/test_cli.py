@@ -15,6 +15,13 @@ def test_jobs_are_discovered():
         assert name in jobs
 
 
+def test_run_a_streaming_job(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = tempfile.mkdtemp(prefix="nodestar-cli-") + "/counts"
+    assert main(["services_stream_monthly_counts", root, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+
+
 def test_run_a_job_to_parquet(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     out = tempfile.mkdtemp(prefix="nodestar-cli-") + "/donors"

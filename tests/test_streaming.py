@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,9 @@ import pyarrow.parquet as pq
 
 from helpers import D, M, ben, chap, fund, make_root, proj, svc
 from nodestar import schemas
+from nodestar.plans import dashboard
 from nodestar.plans import warehouse as wh
+from nodestar.sources import as_store
 from nodestar.streaming import jobs
 from nodestar.streaming.fact_load import IncrementalFacts, start_incremental_load
 
@@ -125,6 +128,42 @@ def test_two_streams_with_own_checkpoints_both_load_fully(spark):
         _drop(spark, folder, "services", [svc("hq", i)], "a")
         start_incremental_load(spark, root, folder, warehouse, _tmp()).awaitTermination()
     assert IncrementalFacts(spark, warehouse).facts().count() == 2
+    # Reports over the warehouse count the rows added since its load.
+    assert wh.fact_services(spark, root, warehouse).count() == 2
+    assert dashboard.wh_kpi(spark, root, warehouse).first().services == 2
+
+
+def test_a_replayed_batch_adds_nothing(spark):
+    root = make_root(spark, {"chapters": [chap("hq")], "beneficiaries": [ben("hq", 1)], "projects": [proj("hq", 1)]})
+    warehouse = _tmp()
+    wh.run_load(spark, root, warehouse)
+    target = IncrementalFacts(spark, warehouse)
+    registry = as_store(spark, root).registry()
+    batch = spark.createDataFrame([svc("hq", 1), svc("hq", 2, bid=9)], schemas.NODE_TABLES["services"])
+    for _ in range(2):
+        target.load_batch(batch, 0, registry, stream="a")
+    target.load_batch(batch.limit(0), 1, registry, stream="a")
+    assert (target.facts().count(), target.rejects().count(), target.max_key()) == (1, 1, 1)
+
+
+def test_month_close_splits_late_arrivals_and_survives_restart(spark):
+    root = make_root(spark, {"services": [
+        svc("hq", 1, sdate=D(2024, 1, 31)), svc("hq", 1, sdate=D(2024, 1, 31)), svc("hq", 2, sdate=D(2024, 1, 1)),
+        svc("hq", 2, sdate=D(2024, 5, 1)), svc("hq", 3, sdate=None), svc("hq", 4, sdate=D(2024, 1, 9)),
+        svc("west", 1, sdate=D(2023, 12, 5))]})
+    folder, out, ck = _tmp() + "/in", _tmp(), _tmp()
+
+    def arrive(rows, name):
+        utc = [(node, i, when.replace(tzinfo=dt.timezone.utc)) for node, i, when in rows]
+        os.makedirs(folder, exist_ok=True)
+        pq.write_table(spark.createDataFrame(utc, schemas.SERVICE_ARRIVALS).toArrow(), f"{folder}/{name}.parquet")
+
+    close = dt.datetime(2024, 3, 1)
+    arrive([("hq", 1, close - dt.timedelta(microseconds=1)), ("hq", 3, close)], "a")
+    jobs.services_stream_month_close(spark, root, out, ck, folder=folder)
+    arrive([("hq", 2, close), ("west", 1, dt.datetime(2024, 1, 31, 23)), ("west", 7, close)], "b")
+    got = jobs.services_stream_month_close(spark, root, out, ck, folder=folder)
+    assert sorted(map(tuple, got.collect())) == [("hq", 2024, 1, 1, 1), ("west", 2023, 12, 1, 0)]
 
 
 def test_dimension_follows_its_node_table(spark):
