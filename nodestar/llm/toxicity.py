@@ -91,13 +91,13 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS) -> Mod
             seen.update(found)
             if label == 1:
                 toxic.update(found)
-        return {"feature": list(toxic), "toxic": list(toxic.values()), "seen": [seen[f] for f in toxic]}
+        return {"feature": list(seen), "toxic": [toxic[f] for f in seen], "seen": list(seen.values())}
 
     totals = chosen.agg(F.count("*").alias("n"), F.sum((F.col("toxic") == 1).cast("long")).alias("toxic")).first()
     if not totals.toxic or totals.toxic == totals.n:
         return Model(bias=20.0 if totals.toxic else -20.0)
     prior = totals.toxic / totals.n
-    # Texts that count a feature only when clean were left out above: count all of them for toxic features.
+    # A feature's clean texts count wherever they lie, so it is judged only by its sums over all slices.
     counts = map_columns(texts, count, "feature binary, toxic long, seen long").groupBy("feature").agg(
         F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")).where(F.col("toxic") >= MIN_TOXIC_TEXTS)
     excess = (F.col("toxic") - prior * F.col("seen")) / F.sqrt(F.col("seen") * prior * (1 - prior))

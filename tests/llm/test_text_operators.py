@@ -138,6 +138,15 @@ def test_toxicity_learns_words_and_beginnings(spark):
     assert toxicity.train(docs, labels.limit(0)).score(set()) < 0.01
 
 
+def test_toxic_features_do_not_depend_on_the_partitions(spark):
+    random = np.random.default_rng(8)
+    texts = [" ".join([*(f"w{n}" for n in random.integers(0, 60, 8)), *["grumblenose"] * (i % 10 == 0)]) for i in range(300)]
+    docs = docs_of(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(300)], "doc_id long, toxic int")
+    whole, scattered = (toxicity.train(d, labels).weights.keys() for d in (docs.coalesce(1), docs.repartition(150)))
+    assert scattered == whole and b"grumblenose" in whole
+
+
 def test_bins_hold_neither_source_nor_cluster_twice(spark):
     random = np.random.default_rng(4)
     rows = [(i, f"s{min(i % 9, 5)}", i % 70, int(n)) for i, n in enumerate(random.integers(1, 101, 500))]
