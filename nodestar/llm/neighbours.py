@@ -3,8 +3,8 @@
 Each ordering projects the vectors to a few random directions, shifts them and puts
 them in the order of a Hilbert curve, on which near vectors tend to lie near each
 other. An ordering is cut into key ranges of equal size; a query is compared with all
-vectors in its own range and the ranges beside it, and the best of all orderings
-are ranked again by their exact cosine.
+vectors in its own range and the ranges beside it, by their exact cosine. Vectors are
+dealt out in blocks that hold all orderings, so each is sent once and not once an ordering.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from nodestar.llm.tables import map_columns, read, staged
 from nodestar.session import ship_package
@@ -20,8 +21,8 @@ from nodestar.session import ship_package
 ORDERINGS = 20          # more orderings or fewer ranges raise recall, and cost
 RANGES = 32
 AXES, AXIS_BITS = 8, 6
-BLOCK = 4_096           # vectors of a range that are compared in one task
-BEST_OF_BLOCK, BEST_OF_ALL = 24, 48
+BLOCK = 2_048           # vectors that are compared in one task
+QUERIES = 65_536        # with so many queries
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -58,6 +59,44 @@ def curve_keys(vectors: np.ndarray, orderings: int) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
+def cosines(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosine of the rows ``a`` and ``b`` of ``x``, summed in the order of the components.
+
+    So a pair has the same score wherever it is compared, and equal scores are ties.
+    """
+    dot, lengths = np.zeros(len(a)), np.zeros(len(x))
+    for component in x.T:
+        dot += component[a] * component[b]
+        lengths += component * component
+    lengths = np.sqrt(lengths)
+    return dot / lengths[a] / lengths[b]
+
+
+def nearest_in_block(x: np.ndarray, ids: np.ndarray, ranges: np.ndarray, asking: np.ndarray, near: np.ndarray,
+                     n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``n`` rows of ``near`` with the largest cosine for each of ``asking``; ties go to the smaller id.
+
+    Rows are compared if some ordering has them in the same range or in adjacent ones.
+    """
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    margin = 8 * (x.shape[1] + 8) * np.finfo(float).eps   # more than rounding moves a product of unit vectors
+    pairs = [np.empty(0, np.int64)]
+    for place in ranges.T:
+        for here in range(RANGES):
+            a, b = asking[np.abs(place[asking] - here) <= 1], near[place[near] == here]
+            if len(a) and len(b):
+                about = unit[a] @ unit[b].T
+                last = max(0, len(b) - n)
+                i, j = np.nonzero(about >= np.partition(about, last, axis=1)[:, last:last + 1] - margin)
+                pairs.append(a[i] * len(x) + b[j])
+    a, b = np.divmod(np.unique(np.concatenate(pairs)), len(x))
+    score = cosines(x, a, b)
+    order = np.lexsort((ids[b], -score, a))
+    a, b, score = a[order], b[order], score[order]
+    best = np.arange(len(a)) - np.searchsorted(a, a) < n
+    return ids[a[best]], ids[b[best]], score[best]
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """``id`` and ``vector`` of rows that have a direction, in the table's most common dimension."""
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
@@ -86,54 +125,47 @@ def nearest(vectors: DataFrame, query_every: int, k: int = 5, orderings: int = O
         distinct.withColumnRenamed("id", "first_id"), "vector").select("id", "first_id"), "queries")
     asked = queries.select(F.col("first_id").alias("id"), F.lit(True).alias("asks")).distinct()
 
+    # Components are sent as precise as they are stored.
+    kind = np.float32 if vectors.schema["embedding"].dataType.elementType == FloatType() else np.float64
+
     def index(columns: dict[str, list]) -> dict[str, list]:
         x = np.array(columns["vector"])
+        packed = [v.tobytes() for v in x.astype(kind)]
         x /= np.abs(x).max(axis=1, keepdims=True)
-        codes = np.rint(x * 127).astype(np.int8)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        return {"code": [c.tobytes() for c in codes], "keys": list(curve_keys(x, orderings))}
+        return {"packed": packed, "keys": list(curve_keys(x, orderings))}
 
     indexed = staged(map_columns(distinct.join(asked, "id", "left"), index,
-                                 "id long, asks boolean, code binary, keys array<long>"), "indexed")
-    placed = indexed.select("id", "asks", "code", F.posexplode("keys").alias("ordering", "key"))
-    cuts = placed.groupBy("ordering").agg(F.percentile_approx(
-        "key", [i / RANGES for i in range(1, RANGES)], 10_000).alias("cuts")).orderBy("ordering").collect()
+                                 "id long, asks boolean, packed binary, keys array<long>"), "indexed")
+    cuts = [r.cuts for r in indexed.select(F.posexplode("keys").alias("ordering", "key")).groupBy("ordering").agg(
+        F.percentile_approx("key", [i / RANGES for i in range(1, RANGES)], 10_000).alias("cuts")).orderBy(
+        "ordering").collect()]
     if not cuts:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    blocks = -(-indexed.count() // (RANGES * BLOCK))
-    bounds = F.array(*(F.array(*map(F.lit, r.cuts)) for r in cuts))
-    placed = placed.withColumn("range", F.size(F.filter(F.get(bounds, F.col("ordering")), lambda c: c < F.col("key"))))
-    stored = placed.select("ordering", "range", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", "code",
-                           F.lit(False).alias("asks"))
-    asking = placed.where("asks").withColumn("range", F.explode(F.array(*(F.col("range") + i for i in (-1, 0, 1))))).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(*stored.columns)
+    size = indexed.agg(F.count("*").alias("rows"), F.count("asks").alias("asking")).first()
+    blocks, parts = -(-size.rows // BLOCK), max(1, -(-size.asking // QUERIES))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    stored = indexed.select(dealt(blocks).alias("block"), every(parts).alias("part"), "id", "packed", "keys",
+                            F.lit(False).alias("asks"))
+    asking = indexed.where("asks").select(every(blocks).alias("block"), dealt(parts).alias("part"), "id", "packed", "keys",
+                                          "asks")
 
     def compare(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy()
-        ids = table["id"].to_numpy()
-        x = np.frombuffer(b"".join(table["code"].to_pylist()), np.int8).reshape(len(ids), -1).astype(np.float32)
-        x /= np.linalg.norm(x, axis=1, keepdims=True)
-        near, near_ids, query_ids = x[~asks], ids[~asks], ids[asks]
-        n = min(BEST_OF_BLOCK, len(near_ids))
-        out: list[list] = [[], [], []]
-        for start in range(0, len(query_ids) if n else 0, 1_024):
-            scores = x[asks][start:start + 1_024] @ near.T
-            best = np.argpartition(-scores, n - 1, axis=1)[:, :n]
-            out[0].append(np.repeat(query_ids[start:start + 1_024], n))
-            out[1].append(near_ids[best].ravel())
-            out[2].append(np.take_along_axis(scores, best, axis=1).ravel().astype(float))
-        return pa.table({name: np.concatenate(c) if c else np.empty(0, kind) for name, c, kind in zip(
-            ("asking_id", "near_id", "about"), out, (np.int64, np.int64, float))})
-
-    found = stored.unionByName(asking).groupBy("ordering", "range", "block").applyInArrow(
-        compare, "asking_id long, near_id long, about double").groupBy("asking_id", "near_id").agg(
-        F.max("about").alias("about"))
-    shortlist = found.withColumn("place", F.row_number().over(Window.partitionBy("asking_id").orderBy(
-        F.desc("about"), "near_id"))).where(F.col("place") <= BEST_OF_ALL).select("asking_id", "near_id")
-    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    scored = shortlist.join(distinct.select(F.col("id").alias("asking_id"), F.col("vector").alias("a")), "asking_id").join(
-        distinct.select(F.col("id").alias("near_id"), F.col("vector").alias("b")), "near_id").select(
-        "asking_id", "near_id", (dot("a", "b") / F.sqrt(dot("a", "a")) / F.sqrt(dot("b", "b"))).alias("score"))
+        ids, asks = table["id"].to_numpy(), table["asks"].to_numpy()
+        x = np.frombuffer(b"".join(table["packed"].to_pylist()), kind).reshape(len(ids), -1).astype(float)
+        x = np.ldexp(x, -np.frexp(np.abs(x).max(axis=1, keepdims=True))[1])   # changes no cosine, and no square overflows
+        ranges = np.stack([np.searchsorted(*c) for c in zip(cuts, np.array(table["keys"].to_pylist()).T)], axis=1)
+        near, queries = np.flatnonzero(~asks), np.flatnonzero(asks)
+        found = [nearest_in_block(x, ids, ranges, queries[at:at + 1_024], near, k + 1)
+                 for at in range(0, max(1, len(queries)), 1_024)]
+        return pa.table(dict(zip(("asking_id", "near_id", "score"), map(np.concatenate, zip(*found)))))
+
+    found = stored.unionByName(asking).groupBy("block", "part").applyInArrow(
+        compare, "asking_id long, near_id long, score double")
+    # One of the best k + 1 may be the query itself.
+    scored = found.withColumn("place", F.row_number().over(Window.partitionBy("asking_id").orderBy(
+        F.desc("score"), "near_id"))).where(F.col("place") <= k + 1).drop("place")
     results = scored.join(members.select(F.col("first_id").alias("near_id"), F.col("id").alias("vec_id")), "near_id").join(
         queries.select(F.col("id").alias("query_id"), F.col("first_id").alias("asking_id")), "asking_id").where(
         "query_id != vec_id")

@@ -122,6 +122,18 @@ def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     assert len(got & want) >= 0.9 * len(want) and (0, 900) in got and max(q for q, _ in got) == 900
 
 
+def test_neighbours_in_a_large_group_of_nearly_equal_vectors(spark):
+    random = np.random.default_rng(6)
+    x = np.vstack([random.normal(size=(2_000, 32)), random.normal(size=32) + 0.003 * random.normal(size=(3_000, 32))])
+    found = neighbours.nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)],
+                                                     "vec_id long, embedding array<double>"), 50).collect()
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = {(q, int(v)) for q in range(2_000, 5_000, 50) for v in np.argsort(-(u @ u[q]), kind="stable") [:6] if v != q}
+    got = {(r.query_id, r.vec_id): r.score for r in found}
+    assert len(want & got.keys()) >= 0.9 * len(want)
+    assert all(abs(score - u[q] @ u[v]) < 1e-12 for (q, v), score in got.items())
+
+
 def test_toxicity_learns_words_and_beginnings(spark):
     random = np.random.default_rng(2)
     rows, labels = [], []
