@@ -1,7 +1,8 @@
 """Secrets in texts: candidate strings, sorted out by a random forest.
 
 Every long string with a digit in it is a candidate; most are numbers, ids or
-addresses. A forest trained on labelled findings removes those false positives
+addresses. So is whatever is assigned to a name like ``password`` or stands beside
+one, however short and whatever its characters. A forest trained on labelled findings removes those false positives
 by the candidate's length, how its characters follow each other, how much of it
 consists of dictionary words, the path it stands in and the words beside it.
 """
@@ -22,6 +23,12 @@ from nodestar.llm.tables import map_columns, read, staged
 
 CANDIDATE = re.compile(r"(?<![\w+/=.@-])[A-Za-z0-9+/=_.-]*[0-9][A-Za-z0-9+/=_.-]*")
 MIN_LENGTH = 12
+NAME = re.compile(r"(?:token|secret|passw(?:or)?d|passphrase|pwd|key|credential|bearer)\w*", re.I)
+# What follows a name: a sign of assignment, if any, and a quoted value or one up to the next space.
+VALUE = re.compile(
+    r"""["'`\])]*\s*(?P<sign>(?::=|=>|==?|:|is\b)\s*)?"""
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)+)"|'(?P<single>(?:[^'\\\n]|\\.)+)'|(?P<bare>[^\s"'`]\S*))""", re.I)
+WORD_BEFORE = re.compile(r"(?<!\S)\S+(?=\s+\Z)")
 CONTEXT = 60              # characters read on either side
 TRAIN_FINDINGS = 20_000   # labelled findings used for training, at most
 DICTIONARY_WORDS = 5_000
@@ -36,6 +43,24 @@ LETTERS = re.compile(r"[^\W\d_]+")
 FINDING = "doc_id long, text_key long, path string, start long, length long, value string, before string, after string"
 
 
+def spans_of(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate in order; candidates may overlap."""
+    spans = {m.span() for m in CANDIDATE.finditer(text) if len(m[0]) >= MIN_LENGTH}
+    for name in NAME.finditer(text):
+        value = VALUE.match(text, name.end())
+        if value:
+            start, end = value.span(value.lastgroup)
+            if value["bare"]:
+                end = start + len(value["bare"].rstrip(",;.)]}>\"'`"))
+            if end > start:
+                spans.add((start, end))
+        if not value or not value["sign"]:
+            at = max(0, name.start() - CONTEXT)
+            if before := WORD_BEFORE.search(text[at:name.start()]):
+                spans.add((at + before.start(), at + before.end()))
+    return sorted(spans)
+
+
 def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     """Candidate strings of every text with their place (from 0) and surroundings.
 
@@ -47,10 +72,10 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     names = [part.split()[0] for part in FINDING.split(", ")]
 
     def find(columns: dict[str, list]) -> dict[str, list]:
-        rows = [(doc_id, key, path, m.start(), len(m[0]), m[0], text[max(0, m.start() - CONTEXT):m.start()],
-                 text[m.end():m.end() + CONTEXT])
+        rows = [(doc_id, key, path, start, end - start, text[start:end], text[max(0, start - CONTEXT):start],
+                 text[end:end + CONTEXT])
                 for doc_id, key, path, text in zip(*(columns[c] for c in ("doc_id", "text_key", "path", "text")))
-                for m in CANDIDATE.finditer(text or "") if len(m[0]) >= MIN_LENGTH]
+                for start, end in spans_of(text or "")]
         return {name: [r[i] for r in rows] for i, name in enumerate(names)}
 
     return map_columns(chosen, find, FINDING)
@@ -60,11 +85,12 @@ def is_confirmed(findings: DataFrame) -> DataFrame:
     """``findings`` with the label ``is_secret`` where their form alone decides it.
 
     A quoted value assigned to a name like ``token`` is a secret; a plain number, an
-    address or a version is none. All others get null.
+    address, a version or a word of letters that is not assigned is none. All others get null.
     """
     assigned = F.col("before").rlike(r"""(?i)(token|secret|passw(or)?d|key|credential)\w*\s*[:=]\s*["']$""")
     plain = F.col("value").rlike(r"^[0-9.+/=_-]+$") | F.col("value").rlike(r"(?i)^[\w.-]+\.(com|org|net|html?)$")
-    return findings.withColumn("is_secret", F.when(plain, F.lit(0.0)).when(
+    word = F.col("value").rlike(r"^\p{L}+$") & ~F.col("before").rlike(r"""(?i)([:=>"'`]|\bis)\s*$""")
+    return findings.withColumn("is_secret", F.when(plain | word, F.lit(0.0)).when(
         assigned & F.col("value").rlike(r"[A-Za-z]"), F.lit(1.0)))
 
 
@@ -151,8 +177,9 @@ def mask_secrets(docs: DataFrame, path_column: str = "source") -> DataFrame:
         for text, found in zip(columns["text"], columns["__spans"]):
             parts, at = [], 0
             for span in sorted(found or (), key=lambda s: s["start"]):
-                parts += [text[at:span["start"]], MASK]
-                at = span["start"] + span["length"]
+                if not parts or span["start"] >= at:
+                    parts += [text[at:span["start"]], MASK]
+                at = max(at, span["start"] + span["length"])
             texts.append("".join([*parts, text[at:]]) if parts else text)
         return {"text": texts}
 

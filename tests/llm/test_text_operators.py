@@ -178,6 +178,16 @@ def test_secrets_are_masked_and_other_numbers_stay(spark):
     assert masked[60] is None and masked[61] == "" and len(masked) == 62
 
 
+def test_named_values_of_any_form_are_masked(spark):
+    # Passwords and keys are made up for this test.
+    passwords = ["correct-horse-battery", "hunter2", "a!b$c d%e^f&9"]
+    texts = [f'password = "{p}" and order {4000000000000000 + i} end' for i, p in enumerate(passwords * 20)]
+    texts += [f"the key point of order {5000000000000000 + i}" for i in range(60)] + ["login with password: hunter2, then go"]
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs_of(spark, texts)).collect()}
+    assert [masked[i] for i in range(3)] == [f'password = "[secret]" and order {4000000000000000 + i} end' for i in range(3)]
+    assert masked[60] == texts[60] and masked[120] == "login with password: [secret], then go"
+
+
 def test_odd_and_empty_tables(spark, odd):
     for docs in (odd, odd.limit(0)):
         n = docs.count()
