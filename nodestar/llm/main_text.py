@@ -148,7 +148,7 @@ def main_text(page: str | None) -> str:
         if start is None and size:
             start = i                                    # surge
         elif start is not None and not any(sizes[i:i + WINDOW]):
-            if marked or max(windows[start:i]) >= least:  # dive
+            if max(windows[start:i]) >= least:            # dive
                 result += [t for t in kept[start:i] if t]
             start = None
     return "\n".join(result)

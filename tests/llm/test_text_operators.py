@@ -42,6 +42,12 @@ def test_page_text_keeps_only_the_article():
     assert main_text.main_text(None) == main_text.main_text("<p") [:0] == main_text.main_text("<nav>x</nav>") == ""
 
 
+def test_text_sums_choose_among_marked_articles():
+    long = "<p>" + "A long paragraph of the article. " * 40 + "</p>"
+    page = f"<article>{long * 5}</article><p>One<p>Two<p>Three<article>Read more</article>"
+    assert main_text.main_text(page).count("\n") == 4 and "Read more" not in main_text.main_text(page)
+
+
 def test_license_phrases_and_templates():
     scanner = licenses.Scanner(licenses.PHRASES, licenses.TEMPLATES)
     assert scanner.scan(b"Released under the MIT License. under the mit license")[:6] == (9, 2, 1, 5, "mit", "mit")
