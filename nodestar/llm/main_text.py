@@ -4,8 +4,8 @@ Markup is stripped so that every block of the page becomes one line. The text
 lengths in a sliding window over the lines surge where the article begins and
 dive to nothing where it ends; the text between those points is the result.
 Elements that never hold article text (menus, page headers, footers, sidebars,
-adverts, forms, scripts, comments) become empty lines first, so they cannot
-carry a surge and they separate the article from what surrounds it.
+adverts, forms, scripts, comments) are left out first and leave no line, so a
+short paragraph beside one is measured together with the text on its other side.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """Each block as (text, characters in links, inside an article); ("", 0, _) where text was left out."""
+    """Each block as (text, characters in links, inside an article), without the elements that are left out."""
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     link_parts: list[str] = []
@@ -88,7 +88,6 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                 continue
         if not closing and name not in VOID and is_aside(name, match["attributes"], depth):
             end_line()
-            lines.append(("", 0, depth > 0))
             skipped, skip_depth = name, 1
             continue
         if name in BLOCKS:
@@ -121,24 +120,9 @@ def main_text(page: str | None) -> str:
     count as empty. Otherwise lines that are mostly links do.
     """
     lines = page_lines(page or "")
-    marked = any(text and inside for text, _, inside in lines)
-    kept: list[str] = []
-    sizes: list[int] = []
-    for text, in_links, inside in lines:
-        if marked and text and inside:
-            full = True
-        elif marked:
-            full = False
-        else:
-            full = bool(text) and in_links <= LINK_SHARE * len(text)
-        if not full and marked and inside:
-            continue  # left out inside the article: no gap in its text
-        if not full and not marked and text == "":
-            kept += [""] * WINDOW
-            sizes += [0] * WINDOW
-            continue
-        kept.append(text if full or not marked else "")
-        sizes.append(len(text) if full else 0)
+    marked = any(inside for _, _, inside in lines)
+    kept = [text if (inside if marked else in_links <= LINK_SHARE * len(text)) else "" for text, in_links, inside in lines]
+    sizes = [len(text) for text in kept]
     if not any(sizes):
         return ""
     windows = [sum(sizes[i:i + WINDOW]) for i in range(len(sizes))]

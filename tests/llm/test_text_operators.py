@@ -42,6 +42,13 @@ def test_page_text_keeps_only_the_article():
     assert main_text.main_text(None) == main_text.main_text("<p") [:0] == main_text.main_text("<nav>x</nav>") == ""
 
 
+def test_short_paragraphs_beside_left_out_elements_stay():
+    long = "<p>" + "A long paragraph of the article. " * 40 + "</p>"
+    page = f"<body><p>Opening.</p><div class=ad>Buy</div>{long * 5}<div class=share>Share</div><p>The end.</p></body>"
+    text = main_text.main_text(page).split("\n")
+    assert text[0] == "Opening." and text[-1] == "The end." and len(text) == 7
+
+
 def test_text_sums_choose_among_marked_articles():
     long = "<p>" + "A long paragraph of the article. " * 40 + "</p>"
     page = f"<article>{long * 5}</article><p>One<p>Two<p>Three<article>Read more</article>"
