@@ -29,9 +29,22 @@ TEMPLATES = [
     ("apache-2", "licensed under [the terms of] the apache license version 2 [0] [the license]"),
     ("gpl-3", "licensed under the [terms of the] gnu general public license [gpl] version 3 [or <4> later]"),
     ("gpl-2", "licensed under the [terms of the] gnu general public license [gpl] version 2 [or <4> later]"),
+    *((label, f"under the terms of {wording} as published by the free software foundation{after}")
+      for label, name, version in [
+          ("gpl-2", "general", "2"), ("gpl-3", "general", "3"), ("lgpl-2", "library general", "2"),
+          ("lgpl-2.1", "lesser general", "2 1"), ("lgpl-3", "lesser general", "3"), ("agpl-3", "affero general", "3")]
+      for wording, after in [
+          (f"the gnu {name} public license", f" [either] version {version}"),
+          (f"the gnu {name} public license version {version}", ""),
+          (f"version {version} of the gnu {name} public license", "")]),
+    ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or without fee "
+            "is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are "
             "permitted provided that the following conditions are met"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
+    *(("cc-by", f"licensed under [a] [the] creative commons attribution {version} <3> license")
+      for version in ("2 0", "2 5", "3 0", "4 0")),
+    *(("cc-by", f"licensed under [a] [the] cc by {version}") for version in ("2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nc", "[this] [<2>] [is] licensed under [a] [the] cc by nc [<1>] [0]"),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial [<1>] [0] [<1>] license"),
 ]

@@ -63,6 +63,29 @@ def test_license_phrases_and_templates():
     assert scanner.scan(b"under the mit licenses")[5] == "" and scanner.scan(None) == (0, 0, None, None, "", "", 0.0)
 
 
+GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+       "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
+       "any later version.")
+
+
+@pytest.mark.parametrize("label,notice", [
+    ("gpl-3", GNU.format("General", "3")), ("gpl-2", GNU.format("General", "2").replace(", either", "; either")),
+    ("gpl-2", "under the terms of the GNU General Public License version 2 as\n * published by the Free Software Foundation."),
+    ("gpl-2", "under the terms of version 2 of the GNU General Public License as published by the Free Software Foundation."),
+    ("lgpl-2", GNU.format("Library General", "2")), ("lgpl-2.1", GNU.format("Lesser General", "2.1")),
+    ("lgpl-3", GNU.format("Lesser General", "3")), ("agpl-3", GNU.format("Affero General", "3")),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by", "This work is licensed under the Creative Commons Attribution 3.0 United States License."),
+    ("cc-by", "This work is licensed under CC BY 4.0"),
+    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")])
+def test_public_notices_get_their_license(label, notice):
+    found = licenses.Scanner(licenses.PHRASES, licenses.TEMPLATES).scan(notice.encode())
+    assert found[1:6] == (0, None, None, "", label)
+
+
 def sql_rows(query, path):
     con = duckdb.connect()
     con.execute(f"create view documents as select * from '{path}/documents.parquet'")
