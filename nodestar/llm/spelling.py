@@ -9,6 +9,8 @@ the network, to a join with the vocabulary that drops the filters' few false fin
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,18 +22,33 @@ from nodestar.llm.line_dedup import LOWER, UPPER
 from nodestar.llm.tables import read, staged
 from nodestar.session import ship_package
 
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]{%d,}"
+WORDS_AT_ONCE = 200_000      # different ones that a task counts before it passes them on
 WORDS_A_SLOT = 3             # at most so many words share 64 bits of a filter, on average
 SLOTS = 1 << 22              # of the filters that are sent at once: 32 MB; more words take more rounds
 MASKS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(0).integers(0, 64, (5, 4_096), np.uint64))
 
 
-def document_words(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``word`` of each run of Latin letters of each text, with A-Z lower-cased."""
-    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("run"))
-    ascii_only = F.length("run") == F.octet_length("run")
-    return runs.select("doc_id", F.when(ascii_only, F.lower("run")).otherwise(
-        F.translate("run", UPPER, LOWER)).alias("word"))
+def count_words(docs: DataFrame, min_letters: int) -> DataFrame:
+    """``word`` and ``n``, its places in all texts: runs of Latin letters, with A-Z lower-cased."""
+    ship_package(docs.sparkSession)
+    runs, lower = re.compile(LETTERS % min_letters), str.maketrans(UPPER, LOWER)
+
+    def table(counts: Counter) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([w.translate(lower) for w in counts], pa.string()),
+                                pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                counts.update(runs.findall(text.as_py() or ""))
+                if len(counts) > WORDS_AT_ONCE:
+                    yield table(counts)
+                    counts = Counter()
+        yield table(counts)
+
+    return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -147,7 +164,8 @@ def near_words(words: DataFrame) -> DataFrame:
                     pairs = [*likely_neighbours(batch.column("word").slice(at, 1_024).to_pylist(), alphabet, filters.value)]
                     yield pa.record_batch([pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)], ["word", "near"])
 
-        part = words.select("word").mapInArrow(run, "word string, near string")
+        # Words of one length are hashed together.
+        part = words.select("word").sortWithinPartitions(F.length("word")).mapInArrow(run, "word string, near string")
         found = part if found is None else found.unionByName(part)
     other = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
     pairs = staged(found.join(other, "near").join(words, "word"), "near-words")
@@ -166,19 +184,18 @@ def follow_forms(forms: DataFrame, steps: int) -> DataFrame:
     return reached
 
 
-def group_spellings(occurrences: DataFrame, min_letters: int = 6, min_count: int = 5, times: int = 5) -> DataFrame:
+def group_spellings(docs: DataFrame, min_letters: int = 6, min_count: int = 5, times: int = 5) -> DataFrame:
     """The more common form of each word that is likely a variant of it.
 
-    ``occurrences`` has one row for each place where a ``word`` stands; words of fewer than
-    ``min_letters`` letters or ``min_count`` places are left out, and so are nulls. Returns
+    Words are the runs of Latin letters in the column ``text`` of ``docs``; those of fewer
+    than ``min_letters`` letters or ``min_count`` places are left out. Returns
     ``word``, ``form``, ``root``, ``n``, ``n_near`` and ``form_n``. A word's form is its most
     frequent near word (the first in code-point order of equal ones), if that is at
     least ``times`` as frequent, else null. ``root`` follows the forms to the last.
     """
     if times < 2:
         raise ValueError("a form must be at least twice as frequent, or forms could lead in a circle")
-    words = staged(occurrences.where(F.length("word") >= min_letters).groupBy("word").agg(
-        F.count("*").alias("n")).where(F.col("n") >= min_count), "vocabulary")
+    words = staged(count_words(docs, min_letters).where(F.col("n") >= min_count), "vocabulary")
     # Frequent first, then in order: a minimum that combines before the shuffle.
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
@@ -198,4 +215,4 @@ def group_spellings(occurrences: DataFrame, min_letters: int = 6, min_count: int
 
 def document_spellings(spark: SparkSession, root: str) -> DataFrame:
     """Spelling variants among the words of ``documents``."""
-    return group_spellings(document_words(read(spark, root, "documents")))
+    return group_spellings(read(spark, root, "documents"))
