@@ -358,6 +358,8 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
             rejects=lambda: snaps.write_table(rejects, run_id, "rejects"))
     finally:
         pool.shutdown(wait=True)
+    from nodestar.streaming.fact_load import take_over_arrivals   # which imports this module
+    take_over_arrivals(spark, snaps.root, run_id, registry, params)
     snaps.write_audit(audit_rows(spark, snaps, run_id, registry, run_ts), run_id)
     snaps.publish(run_id)
     return run_id

@@ -10,8 +10,9 @@ Layout under the warehouse folder::
     runs/<run_id>/<table>/     star tables, rejects and staging of one run
     audit/run_id=<run_id>/     audit rows of one run
     published/                 one row per completed run (run_id, published_at)
-    increments/<run_id>/       rows added to a run's facts and rejects since, by version,
-                               and a log naming the complete versions
+    increments/<run_id>/       rows added to a run's facts and rejects since, by version
+    increments/arrived/        the records behind them, which later loads take over
+    increments/log/            names the complete versions
 
 The audit log is the audit rows of published runs only, so an aborted run
 adds none, and earlier rows are never rewritten.
@@ -24,7 +25,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,13 +35,18 @@ from nodestar.session import is_missing_path
 PUBLISHED = T.StructType([T.StructField("run_id", T.StringType()),
                           T.StructField("published_at", T.TimestampType())])
 
-# One row per batch of rows added to a published run: the stream and number of the batch,
-# the version its rows carry and the largest surrogate key after it.
-INCREMENT_LOG = T.StructType([T.StructField("source", T.StringType()),
+# One row per batch of rows added to a run: the stream and number of the batch, the version its
+# rows carry, how many arrived and how many of them became facts, the facts of the run's own load,
+# and the versions of earlier runs whose records it took over.
+INCREMENT_LOG = T.StructType([T.StructField("run_id", T.StringType()),
+                              T.StructField("source", T.StringType()),
                               T.StructField("stream", T.StringType()),
                               T.StructField("batch_id", T.LongType()),
                               T.StructField("version", T.StringType()),
-                              T.StructField("max_key", T.LongType()),
+                              T.StructField("arrived", T.LongType()),
+                              T.StructField("facts", T.LongType()),
+                              T.StructField("loaded", T.LongType()),
+                              T.StructField("takes_over", T.ArrayType(T.StringType())),
                               T.StructField("published_at", T.TimestampType())])
 GROWING = ("fact_services", "fact_funds", "rejects")
 
@@ -88,18 +94,19 @@ class SnapshotStore:
         row = self.spark.createDataFrame([(run_id, when)], PUBLISHED)
         row.coalesce(1).write.mode("append").parquet(self.published_path)
 
-    def increment_path(self, run_id: str, part: str) -> str:
-        return f"{self.root.rstrip('/')}/increments/{run_id}/{part}"
+    def increment_path(self, *parts: str) -> str:
+        return "/".join([self.root.rstrip("/"), "increments", *parts])
 
     def write_increment(self, df: DataFrame, run_id: str, table: str, version: str) -> None:
         """Rows to add to a table of a published run; read once their version is logged."""
         df.write.mode("errorifexists").parquet(self.increment_path(run_id, f"{table}/version={version}"))
 
     def publish_increment(self, run_id: str, source: str, stream: str, batch_id: int, version: str,
-                          max_key: int) -> None:
+                          arrived: int, facts: int, loaded: int, takes_over: list[str]) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        row = self.spark.createDataFrame([(source, stream, batch_id, version, max_key, now)], INCREMENT_LOG)
-        row.coalesce(1).write.mode("append").parquet(self.increment_path(run_id, "log"))
+        row = self.spark.createDataFrame([(run_id, source, stream, batch_id, version, arrived, facts, loaded,
+                                           takes_over, now)], INCREMENT_LOG)
+        row.coalesce(1).write.mode("append").parquet(self.increment_path("log"))
 
     # -- reading ---------------------------------------------------------
     def _read_if_present(self, path: str, schema: T.StructType) -> DataFrame | None:
@@ -110,9 +117,11 @@ class SnapshotStore:
                 raise
             return None
 
-    def increment_log(self, run_id: str) -> DataFrame:
-        log = self._read_if_present(self.increment_path(run_id, "log"), INCREMENT_LOG)
-        return self.spark.createDataFrame([], INCREMENT_LOG) if log is None else log
+    def increment_log(self, run_id: str | None = None) -> DataFrame:
+        """Complete increments of one run, or of all runs."""
+        log = self._read_if_present(self.increment_path("log"), INCREMENT_LOG)
+        log = self.spark.createDataFrame([], INCREMENT_LOG) if log is None else log
+        return log if run_id is None else log.where(F.col("run_id") == F.lit(run_id))
 
     def published(self) -> DataFrame:
         try:
@@ -137,10 +146,11 @@ class SnapshotStore:
         except NoSnapshot:
             return False
 
-    def read(self, table: str, run_id: str | None = None) -> DataFrame:
+    def read(self, table: str, run_id: str | None = None, with_increments: bool = True) -> DataFrame:
         """A table of the given run, or of the newest published run, as declared.
 
-        Facts and rejects include the rows added to the run since its load.
+        Facts and rejects include the rows added to the run since its load. Their keys
+        follow the load's and one another in the order in which they were added.
         """
         run_id = run_id or self.latest_run()
         schema = (schemas.WAREHOUSE_TABLES.get(table)
@@ -149,14 +159,22 @@ class SnapshotStore:
         if schema is not None:
             reader = reader.schema(schema)
         rows = reader.parquet(self.run_path(run_id, table))
-        if table not in GROWING:
+        if table not in GROWING or not with_increments:
             return rows
         versioned = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
         added = self._read_if_present(self.increment_path(run_id, table), versioned)
         if added is None:
             return rows
-        complete = self.increment_log(run_id).select("version")
-        return rows.unionByName(added.join(complete, "version", "left_semi").drop("version"))
+        # The log has a row per batch since the load, so one task can number it.
+        earlier = Window.partitionBy("source").orderBy("published_at", "version").rowsBetween(
+            Window.unboundedPreceding, -1)
+        complete = self.increment_log(run_id).select("version", (
+            F.col("loaded") + F.coalesce(F.sum("facts").over(earlier), F.lit(0))).alias("_before"))
+        added = added.join(complete, "version")
+        key = schemas.STAR_KEYS.get(table)
+        if key:
+            added = added.withColumn(key, F.col(key) + F.col("_before"))
+        return rows.unionByName(added.select(*schema.fieldNames()))
 
     def audit_log(self) -> DataFrame:
         """Audit rows of every published run."""

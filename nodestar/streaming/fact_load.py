@@ -10,14 +10,20 @@ warehouse snapshot:
    are skipped: a re-sent record never loads twice;
 3. the remaining rows are resolved against the snapshot's dimensions exactly
    like the full load (same reasons, same calendar);
-4. kept rows get keys after the current largest ``service_key``, numbered by
-   ``(node_ord, service_id)`` within the batch, so keys stay dense 1..N.
+4. kept rows are numbered by ``(node_ord, service_id)`` within the batch; readers count on
+   from the keys before, so keys stay dense 1..N.
 
 Each batch writes its facts and rejects as a new version and then appends a
-row naming it (with the batch id and the new largest key) to the snapshot's
-increment log. From then on every report over the snapshot counts its rows.
-A batch id already in the log is skipped, so a replayed batch after a
-failure adds nothing; a batch that failed before publishing is never read.
+row naming it (with the batch id) to the warehouse's increment log. From then on
+every report over the snapshot counts its rows. A batch id already in the log is skipped,
+so a replayed batch after a failure adds nothing; a batch that failed before publishing
+is never read.
+
+A full load may run at any time. It takes over every record that arrived since the
+load before and that it didn't read from the node tables, resolved against its own
+dimensions. A batch always goes to the newest published load, after the records that
+load hasn't taken over. A record that arrives while a load is being published is
+taken over right after its batch, or else by the next batch or load.
 """
 
 from __future__ import annotations
@@ -40,7 +46,10 @@ FACTS = {"services": ("fact_services", "service_key"), "funds": ("fact_funds", "
 
 
 class IncrementalFacts:
-    """Facts of one source (services or funds): a published snapshot plus increments."""
+    """Facts of one source (services or funds): a load plus increments.
+
+    Follows the newest published run, unless ``run_id`` names one.
+    """
 
     def __init__(self, spark: SparkSession, warehouse: str, run_id: str | None = None,
                  source: str = "services"):
@@ -50,23 +59,20 @@ class IncrementalFacts:
         self.fact, self.key_col = FACTS[source]
         self.local_id = schemas.NODE_KEYS[source]
         self.snaps = SnapshotStore(spark, warehouse)
-        self.run_id = run_id or self.snaps.latest_run()
+        self.follows, self.run_id = run_id is None, run_id or self.snaps.latest_run()
 
     def facts(self) -> DataFrame:
-        """Current fact table: the snapshot's rows and every published increment."""
+        """Current fact table: the load's rows and every published increment."""
         return self.snaps.read(self.fact, self.run_id)
 
     def rejects(self) -> DataFrame:
         return self.snaps.read("rejects", self.run_id).where(F.col("table_name") == F.lit(self.source))
 
-    def _log(self) -> DataFrame:
-        return self.snaps.increment_log(self.run_id).where(F.col("source") == F.lit(self.source))
+    def _log(self, run_id: str | None = None) -> DataFrame:
+        return self.snaps.increment_log(run_id).where(F.col("source") == F.lit(self.source))
 
     def max_key(self) -> int:
-        top = self._log().agg(F.max("max_key")).first()[0]
-        if top is None:
-            top = self.facts().agg(F.max(self.key_col)).first()[0]
-        return int(top or 0)
+        return int(self.facts().agg(F.max(self.key_col)).first()[0] or 0)
 
     def _known_keys(self, batch: DataFrame) -> DataFrame:
         """Keys loaded or rejected earlier, within the batch's range of nodes and ids.
@@ -98,32 +104,65 @@ class IncrementalFacts:
 
         ``stream`` names the stream: batch numbers start anew with each checkpoint.
         """
+        self._catch_up(registry, params)
+        known_runs = self.snaps.published().select("run_id")
         done = self._log().where((F.col("stream") == F.lit(stream)) & (F.col("batch_id") == F.lit(batch_id)))
-        if not done.isEmpty():
+        if not done.join(known_runs, "run_id", "left_semi").isEmpty():
             return
+        keys = ["source_node", self.local_id]
         batch = batch.persist()
         try:
-            self._append(batch, batch_id, registry, params, stream)
+            arrived = batch.join(registry, "source_node", "inner").join(self._known_keys(batch), keys, "left_anti")
+            self._append(mark_variants(arrived, keys), registry, params, stream, batch_id)
         finally:
             batch.unpersist()
-
-    def _append(self, batch: DataFrame, batch_id: int, registry: DataFrame, params: wh.LoadParams,
-                stream: str) -> None:
-        keys = ["source_node", self.local_id]
-        arrived = batch.join(registry, "source_node", "inner").join(self._known_keys(batch), keys, "left_anti")
-        resolved = self._resolve(mark_variants(arrived, keys), registry, params)
+        if self.follows and self.snaps.latest_run() != self.run_id:   # published during this batch
+            self._catch_up(registry, params)
+
+    def _catch_up(self, registry: DataFrame, params: wh.LoadParams) -> None:
+        if self.follows:
+            self.run_id = self.snaps.latest_run()
+        self.take_over(registry, params)
+
+    def take_over(self, registry: DataFrame, params: wh.LoadParams = wh.LoadParams()) -> None:
+        """Add the records that arrived for earlier loads and are neither loaded nor rejected here."""
+        runs = self.snaps.published().select("run_id").union(
+            self.spark.createDataFrame([(self.run_id,)], "run_id string")).distinct()
+        log = self._log().join(runs, "run_id", "left_semi")
+        taken = log.select(F.explode("takes_over").alias("version"))
+        left = [r.version for r in log.where((F.col("run_id") != F.lit(self.run_id)) & (F.col("arrived") > 0)).join(
+            taken, "version", "left_anti").select("version").collect()]
+        if not left:
+            return
+        stored = self.spark.read.parquet(self.snaps.increment_path("arrived", self.source)).where(
+            F.col("version").isin(left))
+        marked = stored.withColumn("_conflict", F.col("reason").eqNullSafe(F.lit(wh.CONFLICTING_KEY))).drop(
+            "version", "reason", "date_key", *[c for c in stored.columns if c.endswith("_key")])
+        marked = marked.join(self._known_keys(marked), ["source_node", self.local_id], "left_anti")
+        self._append(marked, registry, params, "", -1, left)
+
+    def _append(self, marked: DataFrame, registry: DataFrame, params: wh.LoadParams, stream: str,
+                batch_id: int, takes_over: list[str] | None = None) -> None:
+        """Resolve new records, write them as one version and publish it."""
+        resolved = self._resolve(marked, registry, params)
         version = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        stage = self.snaps.increment_path(self.run_id, f"_staging/{version}")
+        stage = self.snaps.increment_path("arrived", self.source, f"version={version}")
         resolved.write.mode("errorifexists").parquet(stage)
         resolved = self.spark.read.schema(resolved.schema).parquet(stage)
-        offset = self.max_key()
-        facts = (wh.build_fact(resolved, self.source, params)
-                 .withColumn(self.key_col, F.col(self.key_col) + F.lit(offset)))
-        self.snaps.write_increment(facts, self.run_id, self.fact, version)
+        self.snaps.write_increment(wh.build_fact(resolved, self.source, params), self.run_id, self.fact, version)
         self.snaps.write_increment(wh.rejects_of(resolved, self.source), self.run_id, "rejects", version)
-        # Keys are dense, so the kept rows tell the largest one.
-        kept = resolved.where(F.col("reason").isNull()).count()
-        self.snaps.publish_increment(self.run_id, self.source, stream, batch_id, version, offset + kept)
+        arrived, facts = resolved.agg(F.count(F.lit(1)), F.count_if(F.col("reason").isNull())).first()
+        before = self._log(self.run_id).select("loaded").first()
+        loaded = before.loaded if before else self.snaps.read(self.fact, self.run_id, with_increments=False).count()
+        self.snaps.publish_increment(self.run_id, self.source, stream, batch_id, version, arrived, facts, loaded,
+                                     takes_over or [])
+
+
+def take_over_arrivals(spark: SparkSession, warehouse: str, run_id: str, registry: DataFrame,
+                       params: wh.LoadParams = wh.LoadParams()) -> None:
+    """Give a load, before it is published, the streamed records that it didn't read itself."""
+    for source in FACTS:
+        IncrementalFacts(spark, warehouse, run_id, source).take_over(registry, params)
 
 
 def start_incremental_load(spark: SparkSession, root, source_folder: str, warehouse: str,

@@ -146,6 +146,55 @@ def test_a_replayed_batch_adds_nothing(spark):
     assert (target.facts().count(), target.rejects().count(), target.max_key()) == (1, 1, 1)
 
 
+def test_a_full_load_in_the_middle_of_a_stream_loses_and_repeats_nothing(spark):
+    root = make_root(spark, {"chapters": [chap("hq")], "beneficiaries": [ben("hq", 1)], "projects": [proj("hq", 1)],
+                             "services": [svc("hq", 1)]})
+    warehouse, folder, ck = _tmp(), _tmp() + "/in", _tmp()
+    wh.run_load(spark, root, warehouse)
+
+    def arrive(rows, name):
+        _drop(spark, folder, "services", rows, name)
+        start_incremental_load(spark, root, folder, warehouse, ck).awaitTermination()
+
+    def loaded():
+        rows = wh.fact_services(spark, root, warehouse).collect()
+        assert sorted(r.service_key for r in rows) == list(range(1, len(rows) + 1))
+        return sorted(r.service_id for r in rows)
+
+    arrive([svc("hq", 2), svc("hq", 3), svc("hq", 4, bid=2)], "a")    # nobody has the id 2 yet
+    assert loaded() == [1, 2, 3]
+    # The node tables have one of the new services by now, and the missing person.
+    for table, row in (("services", svc("hq", 2)), ("beneficiaries", ben("hq", 2))):
+        spark.createDataFrame([row], schemas.NODE_TABLES[table]).write.mode("append").parquet(f"{root}/{table}.parquet")
+    wh.run_load(spark, root, warehouse)
+    assert loaded() == [1, 2, 3, 4] and wh.load_rejects(spark, root, warehouse).count() == 0
+    arrive([svc("hq", 3), svc("hq", 5)], "b")
+    assert loaded() == [1, 2, 3, 4, 5]
+    for _ in range(2):
+        wh.run_load(spark, root, warehouse)
+        assert loaded() == [1, 2, 3, 4, 5]
+
+
+def test_a_load_published_during_a_batch_gets_its_rows(spark, monkeypatch):
+    root = make_root(spark, {"chapters": [chap("hq")], "beneficiaries": [ben("hq", 1)], "projects": [proj("hq", 1)]})
+    warehouse = _tmp()
+    wh.run_load(spark, root, warehouse)
+    target, registry = IncrementalFacts(spark, warehouse), as_store(spark, root).registry()
+    append = IncrementalFacts._append
+
+    def load_first(self, *args):
+        monkeypatch.setattr(IncrementalFacts, "_append", append)
+        wh.run_load(spark, root, warehouse)
+        append(self, *args)
+
+    monkeypatch.setattr(IncrementalFacts, "_append", load_first)
+    batch = spark.createDataFrame([svc("hq", 1)], schemas.NODE_TABLES["services"])
+    target.load_batch(batch, 0, registry, stream="a")
+    assert wh.fact_services(spark, root, warehouse).count() == 1
+    target.load_batch(batch, 0, registry, stream="a")
+    assert wh.fact_services(spark, root, warehouse).count() == 1
+
+
 def test_month_close_splits_late_arrivals_and_survives_restart(spark):
     root = make_root(spark, {"services": [
         svc("hq", 1, sdate=D(2024, 1, 31)), svc("hq", 1, sdate=D(2024, 1, 31)), svc("hq", 2, sdate=D(2024, 1, 1)),
