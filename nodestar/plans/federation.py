@@ -105,7 +105,7 @@ def fed_beneficiary_counts(spark: SparkSession, root) -> DataFrame:
     The overall row exists (as 0) even when there are no rows at all.
     """
     store = as_store(spark, root)
-    b = store.table("beneficiaries").select(
+    b = store.scan("beneficiaries").select(
         F.col("source_node").alias("chapter"), "gender", "county")
     out = levelled_totals(b, "chapter", ["gender", "county"], {"total": F.count(F.lit(1))})
     return out.select("level", "chapter", "gender", "county",
@@ -115,7 +115,7 @@ def fed_beneficiary_counts(spark: SparkSession, root) -> DataFrame:
 def fed_project_summary(spark: SparkSession, root) -> DataFrame:
     """Project count and budget by (thematic_area, status); null keys are dropped."""
     store = as_store(spark, root)
-    p = store.table("projects").where(
+    p = store.scan("projects").where(
         F.col("thematic_area").isNotNull() & F.col("status").isNotNull())
     return (p.groupBy("thematic_area", "status")
              .agg(F.count(F.lit(1)).alias("count"), _money_sum("budget_ksh").alias("total_budget_ksh"))
@@ -125,7 +125,7 @@ def fed_project_summary(spark: SparkSession, root) -> DataFrame:
 def fed_funds_by_donor(spark: SparkSession, root) -> DataFrame:
     """Funding and transactions per (donor, fund type), largest first; null keys dropped."""
     store = as_store(spark, root)
-    f = store.table("funds").where(F.col("donor_name").isNotNull() & F.col("fund_type").isNotNull())
+    f = store.scan("funds").where(F.col("donor_name").isNotNull() & F.col("fund_type").isNotNull())
     return (f.groupBy("donor_name", "fund_type")
              .agg(_money_sum("amount_ksh").alias("total_ksh"),
                   F.count(F.lit(1)).alias("transactions"))
@@ -135,7 +135,7 @@ def fed_funds_by_donor(spark: SparkSession, root) -> DataFrame:
 def fed_service_summary(spark: SparkSession, root) -> DataFrame:
     """Service records per exact service type, largest first; null types dropped."""
     store = as_store(spark, root)
-    s = store.table("services").where(F.col("service_type").isNotNull())
+    s = store.scan("services").where(F.col("service_type").isNotNull())
     return (s.groupBy("service_type").agg(F.count(F.lit(1)).alias("count"))
              .orderBy(F.col("count").desc(), "service_type"))
 
@@ -203,10 +203,10 @@ def fed_kpi(spark: SparkSession, root) -> DataFrame:
         return df.select(*cols, money.cast(schemas.MONEY).alias("amount"))
 
     active = F.when(F.col("is_active") == F.lit(True), 1).otherwise(0)
-    rows = (part(store.table("beneficiaries"), b=active)
-            .unionByName(part(store.table("projects"), p=1))
-            .unionByName(part(store.table("services"), s=1))
-            .unionByName(part(store.table("funds"), amount=F.col("amount_ksh")))
+    rows = (part(store.scan("beneficiaries"), b=active)
+            .unionByName(part(store.scan("projects"), p=1))
+            .unionByName(part(store.scan("services"), s=1))
+            .unionByName(part(store.scan("funds"), amount=F.col("amount_ksh")))
             .unionByName(part(store.registry(), r=1)))
 
     def total(c: str) -> F.Column:

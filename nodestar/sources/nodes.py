@@ -17,19 +17,26 @@ configured nodes; its order fixes result order and surrogate keys.
 from __future__ import annotations
 
 import logging
+import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nodestar import schemas
 from nodestar.session import is_missing_path
 
 log = logging.getLogger(__name__)
 
+# Which file a row was read from, and that file's last change.
+FILE_COLUMNS = {"_file": "_metadata.file_path", "_changed": "_metadata.file_modification_time"}
+
 
 class NodeNotFound(LookupError):
     """A node name that is not in the registry."""
@@ -57,13 +64,18 @@ class TolerantScan:
 
 @dataclass
 class NodeStore:
-    """Node tables of a set of branch databases, read with declared schemas."""
+    """Node tables of a set of branch databases, read with declared schemas.
+
+    A ``tolerant`` store leaves nodes with damaged files out of reports over all nodes, at
+    the price of opening every file once more; otherwise such a report fails.
+    """
 
     spark: SparkSession
     root: str
     layout: str = "table"
     fmt: str = "parquet"
     registry_path: str | None = None
+    tolerant: bool = False
 
     # -- locations -------------------------------------------------------
     def _table_path(self, table: str) -> str:
@@ -72,8 +84,9 @@ class NodeStore:
     def _node_path(self, node: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{node}/{table}.{self.fmt}"
 
-    def _read(self, path: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).format(self.fmt).load(path)
+    def _read(self, path: str, schema, with_files: bool = False, **options) -> DataFrame:
+        df = self.spark.read.schema(schema).options(**options).format(self.fmt).load(path)
+        return df.select("*", *[F.col(c).alias(name) for name, c in FILE_COLUMNS.items()]) if with_files else df
 
     # -- registry --------------------------------------------------------
     def registry(self) -> DataFrame:
@@ -97,28 +110,54 @@ class NodeStore:
             raise NodeNotFound(node)
 
     # -- scans -----------------------------------------------------------
-    def table(self, table: str) -> DataFrame:
-        """Every stored row of ``table`` across nodes, with ``source_node``."""
+    def table(self, table: str, with_files: bool = False) -> DataFrame:
+        """Every stored row of ``table`` across nodes, with ``source_node``.
+
+        ``with_files`` adds the columns ``FILE_COLUMNS``.
+        """
         schema = schemas.NODE_TABLES[table]
         if self.layout == "table":
-            return self._read(self._table_path(table), schema)
-        frames = [self.node_frame(n, table) for n in self.registered_names()]
+            return self._read(self._table_path(table), schema, with_files)
+        if with_files:
+            schema = T.StructType([*schema.fields, T.StructField("_file", T.StringType()),
+                                   T.StructField("_changed", T.TimestampType())])
+        frames = [self.node_frame(n, table, with_files) for n in self.registered_names()]
         return union_by_name(frames, schema)
 
-    def node_frame(self, node: str, table: str) -> DataFrame:
+    def node_frame(self, node: str, table: str, with_files: bool = False) -> DataFrame:
         """One node's rows of ``table`` with ``source_node``, without a registry check."""
         schema = schemas.NODE_TABLES[table]
         if self.layout == "table":
-            return self._read(self._table_path(table), schema).where(
+            return self._read(self._table_path(table), schema, with_files).where(
                 F.col("source_node") == F.lit(node))
         bare = schemas.node_schema_without_node(table)
         try:
-            df = self._read(self._node_path(node, table), bare)
+            df = self._read(self._node_path(node, table), bare, with_files)
         except AnalysisException as err:
             if not is_missing_path(err):
                 raise
             raise NodeUnreadable(node, table, err) from err
-        return tag_source_node(df, node, "source_node").select(*schema.fieldNames())
+        return tag_source_node(df, node, "source_node").select(
+            *schema.fieldNames(), *(FILE_COLUMNS if with_files else []))
+
+    def damaged_nodes(self, table: str) -> list[str]:
+        """Nodes of which a file of ``table`` can't be opened, in a table partitioned by node.
+
+        One job opens every file and reads no column. Only if it fails, a second one skips
+        what it can't open and counts each node's files; nodes with fewer than are listed
+        are opened alone, as a file without rows isn't counted either. Every
+        registered node is named where the damaged file may hold rows of any.
+        """
+        path, schema = self._table_path(table), schemas.NODE_TABLES[table]
+        if opens(self._read(path, schema)):
+            return []
+        listed = Counter(unquote(part[0]) for file in self._read(path, schema).inputFiles()
+                         if (part := re.findall("/source_node=([^/]*)/", file)))
+        if not listed:
+            return self.registered_names()
+        opened = self._read(path, schema, with_files=True, ignoreCorruptFiles=True).groupBy("source_node").agg(
+            F.count_distinct("_file")).collect()
+        return sorted(n for n in (listed - Counter(dict(map(tuple, opened)))) if not opens(self.node_frame(n, table)))
 
     def extract(self, node: str, table: str) -> DataFrame:
         """The whole table of one registered node, as declared, without ``source_node``."""
@@ -136,29 +175,35 @@ class NodeStore:
         if chapter:
             self.require_node(chapter)
             return self.node_frame(chapter, table)
+        if self.tolerant:
+            rows = self.scan_tolerant(table, "source_node").frame
+            return rows.select(*schemas.NODE_TABLES[table].fieldNames())
         return self.table(table)
 
     def scan_tolerant(self, table: str, tag: str = "chapter") -> TolerantScan:
         """Union of the table over the registered nodes that can be read.
 
         A node whose data cannot be opened is skipped and named in ``skipped``
-        (and logged) instead of failing the report. With one folder per node,
-        every node's files are first counted, which opens each file but reads
-        no column, so a damaged file is found before the report runs.
+        (and logged) instead of failing the report. Every file is opened first, without
+        reading a column, so a damaged file is found before the report runs.
         """
         cols = schemas.node_columns(table)
         if self.layout == "table":
-            names = self.registered_names()
             try:
                 df = self.table(table)
+                skipped = self.damaged_nodes(table)
             except AnalysisException as err:
                 if not is_missing_path(err):
                     raise
-                log.warning("table %s unreadable for every node: %s", table, err)
-                return TolerantScan(empty_tagged(self.spark, table, tag), list(names))
+                skipped = self.registered_names()
+            if skipped:
+                log.warning("skipping nodes whose %s can't be read: %s", table, ", ".join(skipped))
+                if not set(self.registered_names()) - set(skipped):
+                    return TolerantScan(empty_tagged(self.spark, table, tag), skipped)
+                df = df.where(~F.col("source_node").isin(skipped))     # leaves out their folders
             reg = self.registry().select("source_node")
             df = df.join(reg, "source_node", "left_semi")
-            return TolerantScan(df.select(*cols, F.col("source_node").alias(tag)), [])
+            return TolerantScan(df.select(*cols, F.col("source_node").alias(tag)), skipped)
         frames, skipped = [], []
         for node in self.registered_names():
             try:
@@ -171,24 +216,30 @@ class NodeStore:
         df = union_by_name(frames, schemas.NODE_TABLES[table])
         return TolerantScan(df.select(*cols, F.col("source_node").alias(tag)), skipped)
 
-    def scan_strict(self, table: str) -> DataFrame:
+    def scan_strict(self, table: str, with_files: bool = False) -> DataFrame:
         """All registered nodes for loading; any unreadable node raises.
 
         Adds the node's ``node_ord`` after ``source_node``; rows of nodes that
         are not registered are not loaded.
         """
-        if self.layout == "table":
-            try:
-                df = self.table(table)
-            except AnalysisException as err:
-                if not is_missing_path(err):
-                    raise
-                raise NodeUnreadable("*", table, err) from err
-        else:
-            df = self.table(table)
-        cols = schemas.node_columns(table)
+        try:
+            df = self.table(table, with_files)
+        except AnalysisException as err:
+            if not is_missing_path(err):
+                raise
+            raise NodeUnreadable("*", table, err) from err
         return df.join(self.registry(), "source_node", "inner").select(
-            *cols, "source_node", "node_ord")
+            *schemas.node_columns(table), "source_node", "node_ord", *(FILE_COLUMNS if with_files else []))
+
+
+def opens(df: DataFrame) -> bool:
+    """Whether all files of ``df`` can be opened."""
+    try:
+        df.count()
+        return True
+    except (PySparkException, Py4JJavaError) as err:
+        log.warning("a file can't be opened: %s", err)
+        return False
 
 
 def tag_source_node(df: DataFrame, node: str, tag: str = "chapter") -> DataFrame:

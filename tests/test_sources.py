@@ -106,6 +106,41 @@ def test_tolerant_scan_skips_and_names_a_damaged_node(spark):
     assert [r.chapter for r in result.frame.collect()] == ["hq"]
 
 
+def damage(folder):
+    for part in glob.glob(f"{folder}/*.parquet"):
+        with open(part, "wb") as f:
+            f.write(b"damaged for the test")
+    for checksum in glob.glob(f"{folder}/.*.crc"):
+        os.remove(checksum)
+
+
+def test_a_damaged_partition_is_skipped_and_named(spark):
+    root = make_root(spark, {})
+    rows = [fund("hq", 1), fund("hq", 2), fund("west", 1), fund("coast", 1)]
+    spark.createDataFrame(rows, schemas.NODE_TABLES["funds"]).write.mode("overwrite").partitionBy(
+        "source_node").parquet(f"{root}/funds.parquet")
+    spark.createDataFrame([], schemas.node_schema_without_node("funds")).write.parquet(
+        f"{root}/funds.parquet/source_node=hq/without-rows")
+    store = NodeStore(spark, root)
+    assert store.scan_tolerant("funds").skipped == []
+    damage(f"{root}/funds.parquet/source_node=west")
+    result = store.scan_tolerant("funds")
+    assert result.skipped == ["west"]
+    assert sorted((r.chapter, r.fund_id) for r in result.frame.collect()) == [("coast", 1), ("hq", 1), ("hq", 2)]
+    tolerant = NodeStore(spark, root, tolerant=True)
+    assert federation.fed_funds_by_donor(spark, tolerant).first().transactions == 3
+    assert federation.fed_funds(spark, tolerant).count() == 3
+    with pytest.raises(Exception, match="west"):
+        store.scan_strict("funds").collect()
+
+
+def test_a_damaged_file_of_all_nodes_leaves_none(spark):
+    root = make_root(spark, {"funds": [fund("hq", 1)]})
+    damage(f"{root}/funds.parquet")
+    result = NodeStore(spark, root).scan_tolerant("funds")
+    assert result.skipped == ["hq", "west", "coast"] and result.frame.count() == 0
+
+
 def test_replace_node_leaves_other_nodes(spark):
     path = tempfile.mkdtemp() + "/services"
     table = writers.NodeTableVersions(spark, path, "services")
