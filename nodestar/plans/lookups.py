@@ -1,8 +1,8 @@
 """Key lookups of a load and the dense-key operator as jobs.
 
-The load stages every de-duplicated fact source with its resolved keys and
-reject reason, so the lookups read that staging table of the published run
-instead of repeating the joins.
+Without a named warehouse each lookup is made of the node tables it needs. A published
+load has staged every fact source with its resolved keys and reject reason, and the
+lookups of a named warehouse read that instead of repeating the joins.
 """
 
 from __future__ import annotations
@@ -10,51 +10,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nodestar import schemas
 from nodestar.operators.keys import dense_key as _dense_key
 from nodestar.operators.keys import loadable_rows
 from nodestar.plans import warehouse as wh
 from nodestar.session import checkpoint_dir
 from nodestar.sources import as_store
-from nodestar.sources.snapshots import SnapshotStore
 
 
-def _resolved(spark: SparkSession, load: tuple[SnapshotStore, str], table: str) -> DataFrame:
-    """Loadable rows of a fact source (conflicting keys left out) with resolution results."""
-    snaps, run_id = load
+def _resolved(spark: SparkSession, root, warehouse: str, table: str) -> DataFrame:
+    """Loadable rows of a fact source (conflicting keys left out) of the newest load, with their keys."""
+    snaps, run_id = wh.snapshot(spark, root, warehouse)
     df = spark.read.parquet(snaps.run_path(run_id, f"_staging/{table}_resolved"))
     return df.where(F.col("reason").isNull() | (F.col("reason") != F.lit(wh.CONFLICTING_KEY)))
 
 
 def lookup_beneficiary_key(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
     """Each loadable service's beneficiary key within its node (null when unresolved)."""
-    return _resolved(spark, wh.current_load(spark, root, warehouse), "services").select(
-        "source_node", "service_id", "beneficiary_id", "beneficiary_key")
+    if warehouse:
+        found = _resolved(spark, root, warehouse, "services")
+    else:
+        steps = wh.LoadSteps(spark, root)
+        found = steps.marked("services").where(~F.col("_conflict")).join(
+            wh.beneficiary_lookup(steps.table("dim_beneficiary")), ["source_node", "beneficiary_id"], "left")
+    return found.select("source_node", "service_id", "beneficiary_id", "beneficiary_key")
 
 
 def lookup_project_key(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
     """Project keys of loadable services and fund rows within their node."""
-    load = wh.current_load(spark, root, warehouse)
-    svc = _resolved(spark, load, "services").select(
-        F.lit("services").alias("table_name"), "source_node",
-        F.col("service_id").alias("local_id"), "project_id", "project_key")
-    fnd = _resolved(spark, load, "funds").select(
-        F.lit("funds").alias("table_name"), "source_node",
-        F.col("fund_id").alias("local_id"), "project_id", "project_key")
-    return svc.unionByName(fnd)
+    steps = wh.LoadSteps(spark, root)
+
+    def found(table: str) -> DataFrame:
+        rows = _resolved(spark, root, warehouse, table) if warehouse else steps.marked(table).where(
+            ~F.col("_conflict")).join(wh.project_lookup(steps.table("dim_project")), ["source_node", "project_id"], "left")
+        return rows.select(F.lit(table).alias("table_name"), "source_node",
+                           F.col(schemas.NODE_KEYS[table]).alias("local_id"), "project_id", "project_key")
+
+    return found("services").unionByName(found("funds"))
 
 
 def lookup_chapter_key(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
     """The chapter key of every registered node (the largest; null without a chapter)."""
-    store = as_store(spark, root)
-    snaps, run_id = wh.current_load(spark, store, warehouse)
-    dim = snaps.read("dim_chapter", run_id)
-    return wh.chapter_lookup(dim, store.registry())
+    return wh.chapter_lookup(wh.dim_chapter(spark, root, warehouse), as_store(spark, root).registry())
 
 
 def filter_resolved_keys(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
     """Whether each loadable service resolved every key (and so was loaded)."""
-    return _resolved(spark, wh.current_load(spark, root, warehouse), "services").select(
-        "source_node", "service_id", F.col("reason").isNull().alias("kept"))
+    rows = _resolved(spark, root, warehouse, "services") if warehouse else wh.LoadSteps(spark, root).resolved(
+        "services").where(F.col("reason").isNull() | (F.col("reason") != F.lit(wh.CONFLICTING_KEY)))
+    return rows.select("source_node", "service_id", F.col("reason").isNull().alias("kept"))
 
 
 def dense_surrogate_key(spark: SparkSession, root) -> DataFrame:

@@ -15,8 +15,10 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,9 @@ from nodestar import schemas
 from nodestar.functions.dates import (DEFAULT_AS_OF, age_group, date_key, day_of_week_name,
                                       month_name, quarter_of, week_monday_first)
 from nodestar.operators.keys import DEFAULT_BUCKET_WIDTH, dense_key, mark_variants, split_marked
-from nodestar.session import checkpoint_dir, work_dir
+from nodestar.session import work_dir
 from nodestar.sources import NodeStore, as_store
+from nodestar.sources.nodes import FILE_COLUMNS
 from nodestar.sources.snapshots import NoSnapshot, SnapshotStore, new_run_id
 
 CALENDAR_START = dt.date(2020, 1, 1)
@@ -77,10 +80,9 @@ def build_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START,
 
 # --- dimensions ------------------------------------------------------------
 
-def marked_source(store: NodeStore, table: str) -> DataFrame:
+def marked_source(rows: DataFrame, table: str) -> DataFrame:
     """Registered node rows, de-duplicated, with ``node_ord`` and ``_conflict``."""
-    key = schemas.NODE_KEYS[table]
-    return mark_variants(store.scan_strict(table), ["source_node", key])
+    return mark_variants(rows, ["source_node", schemas.NODE_KEYS[table]])
 
 
 def conflicts_of(marked: DataFrame, table: str) -> DataFrame:
@@ -196,58 +198,60 @@ def rejects_of(resolved: DataFrame, table: str) -> DataFrame:
         F.col(schemas.NODE_KEYS[table]).alias("local_id"), "reason")
 
 
-# --- lazily defined star (no writes) ----------------------------------------
-
-@dataclass
-class Star:
-    """The star tables and rejects of a load, as lazy DataFrames."""
-
-    tables: dict[str, DataFrame]
-    rejects: DataFrame
-    resolved: dict[str, DataFrame] = field(default_factory=dict)
+# --- the steps of a load, one by one -----------------------------------------
 
+class LoadSteps:
+    """The tables of a load, each made from only those it depends on.
 
-def define_star(spark: SparkSession, root, params: LoadParams = LoadParams()) -> Star:
-    """The whole load as DataFrames, for jobs that need no published snapshot.
-
-    The de-duplicated sources are checkpointed (an action); the rest is lazy.
+    A dimension needs its own node table, a fact table its node table and the
+    dimensions it refers to. Nothing is published. What a later step reads more than once
+    (de-duplicated sources, resolved facts) is written to the shared work folder first.
     """
-    store = as_store(spark, root)
-    checkpoint_dir(spark)
-    # Reliable checkpoints (in the shared checkpoint folder): each marked source is read
-    # several times below, and recomputing it would repeat its shuffle.
-    marked = {t: marked_source(store, t).checkpoint()
-              for t in ["chapters", "beneficiaries", "projects", "services", "funds"]}
-    dims = {
-        "dim_date": build_dim_date(spark, params.calendar_start, params.calendar_end),
-        "dim_chapter": build_dim_chapter(marked["chapters"], params),
-        "dim_beneficiary": build_dim_beneficiary(marked["beneficiaries"], params),
-        "dim_project": build_dim_project(marked["projects"], params),
-    }
-    chapters = chapter_lookup(dims["dim_chapter"], store.registry())
-    resolved = {
-        "services": resolve_services(marked["services"], dims["dim_beneficiary"],
-                                     dims["dim_project"], chapters, params),
-        "funds": resolve_funds(marked["funds"], dims["dim_project"], chapters, params),
-    }
-    tables = dict(dims)
-    tables["fact_services"] = build_fact(resolved["services"], "services", params)
-    tables["fact_funds"] = build_fact(resolved["funds"], "funds", params)
-    rejects = (conflicts_of(marked["chapters"], "chapters")
-               .unionByName(conflicts_of(marked["beneficiaries"], "beneficiaries"))
-               .unionByName(conflicts_of(marked["projects"], "projects"))
-               .unionByName(rejects_of(resolved["services"], "services"))
-               .unionByName(rejects_of(resolved["funds"], "funds")))
-    return Star(tables, rejects, resolved)
-
-
-def define_fact_funds(spark: SparkSession, root, params: LoadParams = LoadParams()) -> DataFrame:
-    """``fact_funds`` alone, from the three node tables it needs."""
-    store = as_store(spark, root)
-    checkpoint_dir(spark)
-    chapters, projects, funds = (marked_source(store, t).checkpoint() for t in ("chapters", "projects", "funds"))
-    by_node = chapter_lookup(build_dim_chapter(chapters, params), store.registry())
-    return build_fact(resolve_funds(funds, build_dim_project(projects, params), by_node, params), "funds", params)
+
+    def __init__(self, spark: SparkSession, root, params: LoadParams = LoadParams()):
+        self.spark, self.store, self.params = spark, as_store(spark, root), params
+        self._made: dict[tuple[str, str], DataFrame] = {}
+
+    def _once(self, step: str, table: str, make: Callable[[], DataFrame], write: bool = False) -> DataFrame:
+        if (step, table) not in self._made:
+            df = make()
+            if write:
+                path = work_dir(self.spark, "steps", f"{step}-{table}-{new_run_id()}")
+                df.write.parquet(path)
+                df = self.spark.read.schema(df.schema).parquet(path)
+            self._made[step, table] = df
+        return self._made[step, table]
+
+    def marked(self, table: str) -> DataFrame:
+        """De-duplicated rows of a node table."""
+        return self._once("marked", table, lambda: marked_source(self.store.scan_strict(table), table), write=True)
+
+    def chapters(self) -> DataFrame:
+        """The chapter key of every registered node."""
+        return chapter_lookup(self.table("dim_chapter"), self.store.registry())
+
+    def resolved(self, table: str) -> DataFrame:
+        """Services or funds with their keys and the reason for which they aren't loaded."""
+        def make() -> DataFrame:
+            if table == "services":
+                return resolve_services(self.marked(table), self.table("dim_beneficiary"),
+                                        self.table("dim_project"), self.chapters(), self.params)
+            return resolve_funds(self.marked(table), self.table("dim_project"), self.chapters(), self.params)
+        return self._once("resolved", table, make, write=True)
+
+    def table(self, name: str) -> DataFrame:
+        """A dimension or fact table."""
+        builders = {"dim_chapter": build_dim_chapter, "dim_beneficiary": build_dim_beneficiary,
+                    "dim_project": build_dim_project}
+
+        def make() -> DataFrame:
+            if name == "dim_date":
+                return build_dim_date(self.spark, self.params.calendar_start, self.params.calendar_end)
+            source = SOURCE_OF[name]
+            if name in builders:
+                return builders[name](self.marked(source), self.params)
+            return build_fact(self.resolved(source), source, self.params)
+        return self._once("table", name, make)
 
 
 # --- the load job ------------------------------------------------------------
@@ -279,6 +283,12 @@ def audit_rows(spark: SparkSession, snaps: SnapshotStore, run_id: str, registry:
                         F.lit("SUCCESS").alias("status")))
 
 
+def files_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """The files behind the rows of ``tables``, which have ``FILE_COLUMNS``; reads no other column."""
+    return reduce(DataFrame.unionByName, [df.select(F.lit(t).alias("table_name"), *FILE_COLUMNS).distinct()
+                                          for t, df in tables.items()])
+
+
 def run_load(spark: SparkSession, root, warehouse: str | None = None,
              params: LoadParams = LoadParams(), stop_after: str | None = None,
              parallel_jobs: int = 3) -> str:
@@ -302,7 +312,8 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
     run_id = new_run_id()
     registry = store.registry()
     # Opening a table lists its files: files that arrive during the load are left to the next one.
-    sources = {t: marked_source(store, t) for t in SOURCE_OF.values()}
+    opened = {t: store.scan_strict(t, with_files=True) for t in SOURCE_OF.values()}
+    sources = {t: marked_source(df.drop(*FILE_COLUMNS), t) for t, df in opened.items()}
     pool = ThreadPoolExecutor(max_workers=max(1, parallel_jobs))
 
     def together(**steps):
@@ -355,7 +366,8 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
             fact_services=write("fact_services", build_fact(resolved["services"], "services",
                                                             params)),
             fact_funds=write("fact_funds", build_fact(resolved["funds"], "funds", params)),
-            rejects=lambda: snaps.write_table(rejects, run_id, "rejects"))
+            rejects=lambda: snaps.write_table(rejects, run_id, "rejects"),
+            manifest=lambda: snaps.write_table(files_of(opened), run_id, "manifest"))
     finally:
         pool.shutdown(wait=True)
     from nodestar.streaming.fact_load import take_over_arrivals   # which imports this module
@@ -382,14 +394,6 @@ def snapshot(spark: SparkSession, root, warehouse: str | None = None) -> tuple[S
         return snaps, run_load(spark, root, snaps.root)
 
 
-def current_load(spark: SparkSession, root, warehouse: str | None = None) -> tuple[SnapshotStore, str]:
-    """A load of ``root`` as it is now, or the newest published one of a named ``warehouse``."""
-    if warehouse:
-        return snapshot(spark, root, warehouse)
-    snaps = SnapshotStore(spark, default_warehouse(spark, as_store(spark, root)))
-    return snaps, run_load(spark, root, snaps.root)
-
-
 def published_table(spark: SparkSession, root, table: str, warehouse: str | None = None) -> DataFrame:
     snaps, run_id = snapshot(spark, root, warehouse)
     return snaps.read(table, run_id)
@@ -457,10 +461,11 @@ def warehouse_refresh_rerun(spark: SparkSession, root, stop_first_after: str | N
 
 def _table_job(table: str):
     def job(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
-        snaps, run_id = current_load(spark, root, warehouse)
-        return snaps.read(table, run_id)
+        if warehouse:
+            return published_table(spark, root, table, warehouse)
+        return LoadSteps(spark, root).table(table)
     job.__name__ = table
-    job.__doc__ = f"``{table}`` loaded from the node tables now, or read from a named warehouse."
+    job.__doc__ = f"``{table}`` made of the node tables it needs, or read from a named warehouse."
     return job
 
 
@@ -492,19 +497,25 @@ def load_rejects_by_reason(spark: SparkSession, root, warehouse: str | None = No
 def load_reconciliation(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
     """Per node and source table: stored rows, distinct keys, loaded and rejected keys.
 
-    Keys are counted in the node tables, so a key that a load lost shows as a
-    difference between ``distinct_keys`` and ``loaded`` plus ``rejected``.
+    Stored rows and keys are counted in the files that the load read, so a key that it
+    lost shows as a difference between ``distinct_keys`` and ``loaded`` plus ``rejected``, and
+    one that arrived later doesn't count, neither in the node tables nor, if it was streamed,
+    in the warehouse. A file that was replaced since the load counts as a later one.
     """
     store = as_store(spark, root)
     snaps, run_id = snapshot(spark, root, warehouse)
-    rejects = snaps.read("rejects", run_id)
+    rejects = snaps.read("rejects", run_id, with_increments=False)
     registry = store.registry().select("source_node")
+    read_files = snaps.read("manifest", run_id)
     parts = []
     for wh_table, src in SOURCE_OF.items():
         key = schemas.NODE_KEYS[src]
-        stored = store.table(src).groupBy("source_node").agg(
+        rows = store.table(src, with_files=True)
+        # Few files arrive between a load and its check: their list is small, that of all files may not be.
+        later = files_of({src: rows}).join(read_files, ["table_name", *FILE_COLUMNS], "left_anti")
+        stored = rows.join(later, [*FILE_COLUMNS], "left_anti").groupBy("source_node").agg(
             F.count(F.lit(1)).alias("stored_rows"), F.count_distinct(key).alias("distinct_keys"))
-        loaded = snaps.read(wh_table, run_id).groupBy("source_node").agg(
+        loaded = snaps.read(wh_table, run_id, with_increments=False).groupBy("source_node").agg(
             F.count(F.lit(1)).alias("loaded"))
         rejected = (rejects.where(F.col("table_name") == F.lit(src)).groupBy("source_node")
                            .agg(F.count(F.lit(1)).alias("rejected")))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import D, M, ben, chap, fund, make_root, proj, svc
+from nodestar import schemas
 from nodestar.functions.dates import age_group, week_monday_first
 from nodestar.functions.money import currency_convert, format_count, format_millions, format_whole
 from nodestar.plans import dashboard, federation, summaries
@@ -250,3 +251,21 @@ def test_federated_and_warehouse_paths_agree_on_clean_data(spark):
     assert (k_fed.total_projects, k_fed.total_services, k_fed.total_funding_ksh) == (
         k_wh.projects, k_wh.services, k_wh.funding_ksh)
     assert k_wh.beneficiaries == 18 and k_fed.total_beneficiaries == 12
+
+
+def test_reconciliation_tells_lost_keys_from_later_ones(spark, monkeypatch):
+    root = make_root(spark, {"chapters": [chap("hq")], "projects": [proj("hq", i) for i in (1, 2, 3)]})
+
+    def checked(warehouse):
+        rows = wh.load_reconciliation(spark, root, warehouse).where("table_name = 'projects' and source_node = 'hq'")
+        return tuple(rows.first())[2:]
+
+    whole, damaged = wh.fresh_warehouse(spark, root, "whole"), wh.fresh_warehouse(spark, root, "damaged")
+    wh.run_load(spark, root, whole)
+    build = wh.build_dim_project
+    monkeypatch.setattr(wh, "build_dim_project", lambda *args: build(*args).where("project_id != 2"))
+    wh.run_load(spark, root, damaged)
+    later = spark.createDataFrame([proj("hq", 4), proj("hq", 4)], schemas.NODE_TABLES["projects"])
+    later.write.mode("append").parquet(f"{root}/projects.parquet")
+    assert checked(whole) == (3, 3, 3, 0)
+    assert checked(damaged) == (3, 3, 2, 0)

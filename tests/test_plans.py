@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from nodestar.operators.keys import dense_key
-from nodestar.plans import federation, summaries
+from nodestar.plans import federation, lookups, summaries, warehouse
 
 
 def _plan(df) -> str:
@@ -51,7 +51,6 @@ def test_dense_key_has_no_unpartitioned_window_over_rows(spark):
 
 def test_hot_beneficiary_is_split_by_skew_join_and_facts_stay_exact(spark):
     from helpers import ben, chap, make_root, proj, svc
-    from nodestar.plans import warehouse as wh
 
     # one beneficiary receives a third of all services
     services = [svc("hq", i, bid=1 if i % 3 == 0 else 2 + i % 40) for i in range(1, 6001)]
@@ -68,8 +67,9 @@ def test_hot_beneficiary_is_split_by_skew_join_and_facts_stay_exact(spark):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        star = wh.define_star(spark, root)
-        picked = star.resolved["services"].select("service_id", "beneficiary_key")
+        steps = warehouse.LoadSteps(spark, root)
+        picked = warehouse.resolve_services(steps.marked("services"), steps.table("dim_beneficiary"), steps.table(
+            "dim_project"), steps.chapters()).select("service_id", "beneficiary_key")
         rows = picked.collect()
         plan = picked._jdf.queryExecution().executedPlan().toString()
     finally:
@@ -82,3 +82,17 @@ def test_hot_beneficiary_is_split_by_skew_join_and_facts_stay_exact(spark):
     assert len(rows) == 6000
     assert all(r.beneficiary_key == (1 if r.service_id % 3 == 0 else 2 + r.service_id % 40)
                for r in rows)
+
+
+def test_a_dimension_reads_only_its_own_table_and_publishes_nothing(spark):
+    from helpers import chap, make_root
+
+    root = make_root(spark, {"chapters": [chap("hq"), chap("west")]})
+    for table in ("beneficiaries", "projects", "services", "funds", "staff"):
+        os.rename(f"{root}/{table}.parquet", f"{root}/{table}.away")
+    chapters = warehouse.dim_chapter(spark, root)
+    assert [(r.chapter_key, r.source_node) for r in chapters.orderBy("chapter_key").collect()] == [(1, "hq"), (2, "west")]
+    assert {r.source_node: r.chapter_key for r in lookups.lookup_chapter_key(spark, root).collect()} == {
+        "hq": 1, "west": 2, "coast": None}
+    published = warehouse.SnapshotStore(spark, warehouse.default_warehouse(spark, root)).published()
+    assert published.count() == 0
