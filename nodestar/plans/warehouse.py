@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from nodestar import schemas
 from nodestar.functions.dates import (DEFAULT_AS_OF, age_group, date_key, day_of_week_name,
                                       month_name, quarter_of, week_monday_first)
-from nodestar.operators.keys import DEFAULT_BUCKET_WIDTH, dense_key, mark_variants, split_marked
+from nodestar.operators.keys import DEFAULT_BUCKET_WIDTH, dense_key, mark_variants, row_hash, split_marked
 from nodestar.session import work_dir
 from nodestar.sources import NodeStore, as_store
 from nodestar.sources.nodes import FILE_COLUMNS
@@ -45,6 +45,7 @@ DATE_OUT_OF_RANGE = "date_out_of_range"
 
 SOURCE_OF = {"dim_chapter": "chapters", "dim_beneficiary": "beneficiaries",
              "dim_project": "projects", "fact_services": "services", "fact_funds": "funds"}
+SURROGATE_KEYS = ("chapter_key", "beneficiary_key", "project_key", "service_key", "fund_key")
 
 
 @dataclass(frozen=True)
@@ -410,6 +411,45 @@ def warehouse_refresh(spark: SparkSession, root, warehouse: str | None = None,
                  .select("chapter", "table_name", "rows_loaded", "status"))
 
 
+def compare_loads(snaps: SnapshotStore, before: str | None, after: str, registry: DataFrame) -> DataFrame:
+    """What each node's star tables gained, lost and changed from one load to another.
+
+    Rows are matched by node and local id; surrogate keys don't count as changes, as every
+    load gives them anew. Rows become a hash of their columns, and each key's hashes of both
+    loads meet in one shuffle, without a join. Without an earlier load all rows are added.
+    """
+    parts = []
+    for table in schemas.AUDITED_TABLES:
+        keys = ["source_node", schemas.NODE_KEYS[SOURCE_OF[table]]]
+        content = [c for c in _cols(table) if c not in (*keys, *SURROGATE_KEYS)]
+        sides = [snaps.read(table, run).select(*keys, row_hash(content).alias("hash"), F.lit(side).alias("side"))
+                 for side, run in enumerate([before, after]) if run is not None]
+        per_key = reduce(DataFrame.unionByName, sides).groupBy(*keys).agg(
+            F.min("side").alias("first"), F.max("side").alias("last"), (F.min("hash") != F.max("hash")).alias("differs"))
+        in_both = F.col("first") != F.col("last")
+        parts.append(per_key.groupBy("source_node").agg(
+            F.count_if(F.col("first") == 1).alias("added"), F.count_if(F.col("last") == 0).alias("removed"),
+            F.count_if(in_both & F.col("differs")).alias("changed"),
+            F.count_if(in_both & ~F.col("differs")).alias("unchanged")).withColumn("table_name", F.lit(table)))
+    grid = registry.select("source_node", F.explode(F.array(*map(F.lit, schemas.AUDITED_TABLES))).alias("table_name"))
+    counts = grid.join(reduce(DataFrame.unionByName, parts), ["source_node", "table_name"], "left")
+    return counts.select(F.col("source_node").alias("chapter"), "table_name",
+                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                           for c in ("added", "removed", "changed", "unchanged")])
+
+
+def warehouse_update(spark: SparkSession, root, warehouse: str | None = None,
+                     params: LoadParams = LoadParams()) -> DataFrame:
+    """Load the node tables as they are now and report the changes since the last load.
+
+    The earlier load stays readable until the new one is complete.
+    """
+    store = as_store(spark, root)
+    snaps = SnapshotStore(spark, warehouse or default_warehouse(spark, store))
+    before = snaps.latest_run() if snaps.has_snapshot() else None
+    return compare_loads(snaps, before, run_load(spark, store, snaps.root, params), store.registry())
+
+
 def fresh_warehouse(spark: SparkSession, root, purpose: str) -> str:
     """A new, empty warehouse folder next to the default one."""
     return f"{default_warehouse(spark, as_store(spark, root))}-{purpose}-{new_run_id()}"

@@ -269,3 +269,23 @@ def test_reconciliation_tells_lost_keys_from_later_ones(spark, monkeypatch):
     later.write.mode("append").parquet(f"{root}/projects.parquet")
     assert checked(whole) == (3, 3, 3, 0)
     assert checked(damaged) == (3, 3, 2, 0)
+
+
+def test_update_reports_what_changed_since_the_last_load(spark):
+    people = [ben("hq", 1), ben("hq", 2, county=None), ben("west", 1)]
+    first = make_root(spark, {"chapters": [chap("hq")], "beneficiaries": people, "projects": [proj("hq", 1)],
+                              "services": [svc("hq", 1), svc("hq", 2, bid=3)]})
+    then = make_root(spark, {"chapters": [chap("hq")], "beneficiaries": [ben("hq", 0), *people[:2], ben("hq", 3)],
+                             "projects": [proj("hq", 1, status=None)], "services": [svc("hq", 1), svc("hq", 2, bid=3)]})
+    warehouse = wh.fresh_warehouse(spark, first, "update")
+
+    def update(root):
+        return {(r.chapter, r.table_name): tuple(r)[2:] for r in wh.warehouse_update(spark, root, warehouse).collect()}
+
+    assert update(first)["hq", "dim_beneficiary"] == (2, 0, 0, 0)
+    changes = update(then)
+    assert changes["hq", "dim_beneficiary"] == (2, 0, 0, 2) and changes["west", "dim_beneficiary"] == (0, 1, 0, 0)
+    assert changes["hq", "dim_project"] == (0, 0, 1, 0) and changes["hq", "dim_chapter"] == (0, 0, 0, 1)
+    # A service rejected before is loaded once its beneficiary is there.
+    assert changes["hq", "fact_services"] == (1, 0, 0, 1) and changes["coast", "fact_funds"] == (0, 0, 0, 0)
+    assert len(changes) == 15
