@@ -29,7 +29,7 @@ TOKEN = re.compile(
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements whose content is code or controls, read up to their own end tag.
-RAW = frozenset("script style noscript template textarea select svg iframe title object math".split())
+RAW = frozenset("script style noscript template textarea select svg iframe title object annotation annotation-xml".split())
 # Elements that hold no article text.
 ASIDE = frozenset("nav footer aside form button dialog menu head".split())
 # Words in class, id or role that mark such an element.
@@ -38,11 +38,20 @@ ASIDE_WORDS = frozenset(
     "cookies consent disqus footer login menu modal nav navbar navigation newsletter notice notices "
     "pagination popup promo promotion related reply replies search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split())
+# Words that may stand beside those in a compound name like "share-box", but mark nothing alone. A
+# compound with any other word, like "has-sidebar" or "comments-open", tells of the page's state.
+PART_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container content form group header inner item items "
+    "left link links list main media policy post posts right section site top wrap wrapper".split())
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 "
     "h3 h4 h5 h6 header hgroup hr html li main ol p pre section summary table tbody tfoot thead tr "
     "ul caption".split())
 SPACES = frozenset("br td th img".split())
+# Elements whose end tag may be left out, and what then ends them, beside the end of their parent.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"},
+            "th": {"td", "th", "tr"}, "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"}, "tfoot": set(),
+            "p": BLOCKS - {"caption", "li", "dd", "dt", "tbody", "thead", "tfoot", "tr"}}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -52,7 +61,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     parts: list[str] = []
     link_parts: list[str] = []
     in_link, depth, at = False, 0, 0
-    skipped, skip_depth = "", 0
+    skipped: list[str] = []       # the element that is left out and those open inside it
 
     def end_line() -> None:
         nonlocal parts, link_parts
@@ -80,15 +89,13 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             at = end.end() if end else len(page)
             continue
         if skipped:
-            if name == skipped:
-                skip_depth += -1 if closing else 1
-            if skip_depth == 0 or name in ("article", "main") and not closing and skipped != name:
-                skipped, skip_depth = "", 0
-            if skipped or closing:
+            still_open(skipped, name, closing)
+            if skipped or closing and name == left_out:
                 continue
         if not closing and name not in VOID and is_aside(name, match["attributes"], depth):
-            end_line()
-            skipped, skip_depth = name, 1
+            if name in BLOCKS or name in ASIDE and name != "button":
+                end_line()
+            skipped, left_out = [name], name
             continue
         if name in BLOCKS:
             end_line()
@@ -103,25 +110,43 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     return lines
 
 
+def still_open(skipped: list[str], name: str, closing: bool) -> None:
+    """Note a tag inside an element that is left out; nothing stays in ``skipped`` where that ends."""
+    if closing:
+        if name in skipped:
+            del skipped[len(skipped) - 1 - skipped[::-1].index(name):]
+        elif skipped[0] in ENDED_BY and name in BLOCKS:       # the end of its parent
+            skipped.clear()
+    elif name in ("article", "main") and name != skipped[0] or len(skipped) == 1 and name in ENDED_BY.get(skipped[0], ()):
+        skipped.clear()
+    elif name not in VOID:
+        skipped.append(name)
+
+
 def is_aside(name: str, attributes: str, depth: int) -> bool:
     if name in ASIDE or name == "header" and not depth:
         return True
     if name in ("html", "body", "main") or "=" not in attributes:
         return False
-    words = {w for m in MARKS.finditer(attributes)
-             for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return bool(words & ASIDE_WORDS)
+    for marks in MARKS.finditer(attributes):
+        for whole in (marks[1] or marks[2] or marks[3] or "").lower().split():
+            words = {w for w in re.split(r"[^a-z]+", whole) if w}
+            if words & ASIDE_WORDS and words <= ASIDE_WORDS | PART_WORDS:
+                return True
+    return False
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, one block a line; empty for null, empty or text-free pages.
 
     Where the page marks its article (``article`` or ``main``), lines outside it
-    count as empty. Otherwise lines that are mostly links do.
+    count as empty. Otherwise several lines in a row that are mostly links do, as in a menu.
     """
     lines = page_lines(page or "")
     marked = any(inside for _, _, inside in lines)
-    kept = [text if (inside if marked else in_links <= LINK_SHARE * len(text)) else "" for text, in_links, inside in lines]
+    linked = [in_links > LINK_SHARE * len(text) for text, in_links, _ in lines]
+    menu = [link and (before or after) for before, link, after in zip([False, *linked], linked, [*linked[1:], False])]
+    kept = [text if (inside if marked else not in_menu) else "" for (text, _, inside), in_menu in zip(lines, menu)]
     sizes = [len(text) for text in kept]
     if not any(sizes):
         return ""

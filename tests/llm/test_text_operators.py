@@ -49,6 +49,21 @@ def test_short_paragraphs_beside_left_out_elements_stay():
     assert text[0] == "Opening." and text[-1] == "The end." and len(text) == 7
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<article class="post comments-open"><p>One</p></article>', "One"),
+    ('<article><div class="has-sidebar"><p>One</p><div class="share-box">Share</div></div></article>', "One"),
+    ("<article><p>One</p><ul><li class=share>Share<li>Two</ul><p>Three</article>", "One\nTwo\nThree"),
+    ("<article><p>One</p><ul><li>Two<li class=share>Share <b>now</b></ul><p>Three</article>", "One\nTwo\nThree"),
+    ("<article><p class=ad>Buy<p>One</article>", "One"),
+    ("<article><div class=ad>Buy<p>now</div>One</article>", "One"),
+    ("<p>A first paragraph.</p><p><a href=/x>The whole second one.</a></p><p>A third paragraph.</p>",
+     "A first paragraph.\nThe whole second one.\nA third paragraph."),
+    ('<article>One <span class="ad">x</span> two</article>', "One two"),
+    ("<article>As <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds</article>", "As a=2 holds")])
+def test_article_text_is_not_lost(page, text):
+    assert main_text.main_text(f"<body>{page}</body>") == text
+
+
 def test_text_sums_choose_among_marked_articles():
     long = "<p>" + "A long paragraph of the article. " * 40 + "</p>"
     page = f"<article>{long * 5}</article><p>One<p>Two<p>Three<article>Read more</article>"
