@@ -13,7 +13,9 @@ at most ``width`` consecutive ids per node:
    ids, so no window partition can grow with the data or with a hot node;
 2. count rows per ``(node_ord, bucket)``; the counts table has one row per
    non-empty bucket, far fewer than the rows;
-3. a running sum over the ordered counts gives each bucket's offset;
+3. a running sum over the ordered counts gives each bucket's offset, in two levels, so that
+   ids far apart, with a bucket almost each, don't meet in one task either: within spans
+   of ``BUCKETS_A_SPAN`` buckets, and over the spans;
 4. key = offset + ``row_number()`` within the bucket.
 
 The result does not depend on how the input is split or ordered.
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
+BUCKETS_A_SPAN = 1 << 20
 
 
 @dataclass
@@ -88,10 +91,13 @@ def dense_key(df: DataFrame, key_name: str, order_cols: tuple[str, str] = ("node
     # Exact integer floor division (a double division would lose precision above 2^53).
     bucketed = df.withColumn("_bucket", F.expr(f"({id_col} - pmod({id_col}, {int(width)})) div {int(width)}"))
     counts = bucketed.groupBy(ord_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(ord_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        ord_col, "_bucket",
-        F.coalesce(F.sum("_n").over(running), F.lit(0)).cast("bigint").alias("_offset"))
+    counts = counts.withColumn("_span", F.expr(f"(_bucket - pmod(_bucket, {BUCKETS_A_SPAN})) div {BUCKETS_A_SPAN}"))
+    before = lambda window: F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    spans = counts.groupBy(ord_col, "_span").agg(F.sum("_n").alias("_n")).select(
+        ord_col, "_span", before(Window.orderBy(ord_col, "_span")).alias("_before"))
+    inside = counts.withColumn("_inside", before(Window.partitionBy(ord_col, "_span").orderBy("_bucket")))
+    offsets = inside.join(spans, [ord_col, "_span"]).select(
+        ord_col, "_bucket", (F.col("_before") + F.col("_inside")).cast("bigint").alias("_offset"))
     within = Window.partitionBy(ord_col, "_bucket").orderBy(id_col)
     return (bucketed.join(offsets, [ord_col, "_bucket"], "inner")
                     .withColumn(key_name, (F.col("_offset") + F.row_number().over(within))

@@ -285,14 +285,38 @@ def audit_rows(spark: SparkSession, snaps: SnapshotStore, run_id: str, registry:
 
 
 def files_of(tables: dict[str, DataFrame]) -> DataFrame:
-    """The files behind the rows of ``tables``, which have ``FILE_COLUMNS``; reads no other column."""
-    return reduce(DataFrame.unionByName, [df.select(F.lit(t).alias("table_name"), *FILE_COLUMNS).distinct()
+    """The nodes and files behind the rows of ``tables``, which have ``FILE_COLUMNS``."""
+    return reduce(DataFrame.unionByName, [df.select(F.lit(t).alias("table_name"), "source_node", *FILE_COLUMNS).distinct()
                                           for t, df in tables.items()])
 
 
+def unchanged_nodes(files: DataFrame, before: DataFrame) -> dict[str, list[str]]:
+    """Per table the nodes whose files are exactly the same in two lists of ``files_of``."""
+    in_both = files.unionByName(before).groupBy(*files.columns).agg(F.count(F.lit(1)).alias("lists"))
+    same = in_both.groupBy("table_name", "source_node").agg(F.min("lists").alias("lists")).where("lists = 2")
+    return {r.table_name: r.nodes for r in same.groupBy("table_name").agg(
+        F.collect_list("source_node").alias("nodes")).collect()}
+
+
+def marked_since(snaps: SnapshotStore, run_id: str, table: str, rows: DataFrame, same: list[str],
+                 registry: DataFrame) -> DataFrame:
+    """De-duplicated ``rows``, those of the nodes ``same`` taken from an earlier load.
+
+    A key never spans nodes, so its copies are either all new or all de-duplicated there.
+    """
+    marked = marked_source(rows.where(~F.col("source_node").isin(same)), table)
+    facts = table in ("services", "funds")
+    earlier = snaps.spark.read.parquet(snaps.run_path(run_id, f"_staging/{table}_{'resolved' if facts else 'marked'}"))
+    if facts:
+        earlier = earlier.withColumn("_conflict", F.col("reason").eqNullSafe(F.lit(CONFLICTING_KEY)))
+    earlier = earlier.where(F.col("source_node").isin(same)).drop("node_ord").join(registry, "source_node")
+    columns = [c for c in marked.columns if c in earlier.columns]
+    return marked.select(columns).unionByName(earlier.select(columns))
+
+
 def run_load(spark: SparkSession, root, warehouse: str | None = None,
              params: LoadParams = LoadParams(), stop_after: str | None = None,
-             parallel_jobs: int = 3) -> str:
+             parallel_jobs: int = 3, since: str | None = None) -> str:
     """Run a full load into a new run folder and publish it; returns the run id.
 
     Dimensions are written first and read back for the fact lookups, so no
@@ -306,6 +330,11 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
     ``parallel_jobs``), so small tables do not leave the cluster idle while
     large ones run. ``stop_after`` names a table after whose step the run
     stops unpublished (used to exercise interrupted loads).
+
+    ``since`` names an earlier load of the same warehouse. Nodes whose files haven't changed
+    since aren't read again: their de-duplicated rows come from that load. The result is
+    that of a full load, as keys are numbered and resolved anew. It pays where a node's rows
+    lie in files of their own.
     """
     store = as_store(spark, root)
     snaps = SnapshotStore(spark, warehouse or default_warehouse(spark, store))
@@ -315,6 +344,15 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
     # Opening a table lists its files: files that arrive during the load are left to the next one.
     opened = {t: store.scan_strict(t, with_files=True) for t in SOURCE_OF.values()}
     sources = {t: marked_source(df.drop(*FILE_COLUMNS), t) for t, df in opened.items()}
+
+    def write_manifest() -> None:
+        snaps.write_table(files_of(opened), run_id, "manifest")
+
+    if since:
+        write_manifest()
+        same = unchanged_nodes(snaps.read("manifest", run_id), snaps.read("manifest", since))
+        for table in same.keys() - {"chapters"}:     # a row or two per node: nothing to save
+            sources[table] = marked_since(snaps, since, table, opened[table].drop(*FILE_COLUMNS), same[table], registry)
     pool = ThreadPoolExecutor(max_workers=max(1, parallel_jobs))
 
     def together(**steps):
@@ -368,7 +406,7 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
                                                             params)),
             fact_funds=write("fact_funds", build_fact(resolved["funds"], "funds", params)),
             rejects=lambda: snaps.write_table(rejects, run_id, "rejects"),
-            manifest=lambda: snaps.write_table(files_of(opened), run_id, "manifest"))
+            **({} if since else {"manifest": write_manifest}))
     finally:
         pool.shutdown(wait=True)
     from nodestar.streaming.fact_load import take_over_arrivals   # which imports this module
@@ -442,12 +480,13 @@ def warehouse_update(spark: SparkSession, root, warehouse: str | None = None,
                      params: LoadParams = LoadParams()) -> DataFrame:
     """Load the node tables as they are now and report the changes since the last load.
 
-    The earlier load stays readable until the new one is complete.
+    Only nodes with new or changed files are read. The earlier load stays readable until
+    the new one is complete.
     """
     store = as_store(spark, root)
     snaps = SnapshotStore(spark, warehouse or default_warehouse(spark, store))
     before = snaps.latest_run() if snaps.has_snapshot() else None
-    return compare_loads(snaps, before, run_load(spark, store, snaps.root, params), store.registry())
+    return compare_loads(snaps, before, run_load(spark, store, snaps.root, params, since=before), store.registry())
 
 
 def fresh_warehouse(spark: SparkSession, root, purpose: str) -> str:
@@ -552,7 +591,8 @@ def load_reconciliation(spark: SparkSession, root, warehouse: str | None = None)
         key = schemas.NODE_KEYS[src]
         rows = store.table(src, with_files=True)
         # Few files arrive between a load and its check: their list is small, that of all files may not be.
-        later = files_of({src: rows}).join(read_files, ["table_name", *FILE_COLUMNS], "left_anti")
+        later = files_of({src: rows}).drop("source_node").distinct().join(
+            read_files, ["table_name", *FILE_COLUMNS], "left_anti")
         stored = rows.join(later, [*FILE_COLUMNS], "left_anti").groupBy("source_node").agg(
             F.count(F.lit(1)).alias("stored_rows"), F.count_distinct(key).alias("distinct_keys"))
         loaded = snaps.read(wh_table, run_id, with_increments=False).groupBy("source_node").agg(

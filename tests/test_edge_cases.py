@@ -289,3 +289,28 @@ def test_update_reports_what_changed_since_the_last_load(spark):
     # A service rejected before is loaded once its beneficiary is there.
     assert changes["hq", "fact_services"] == (1, 0, 0, 1) and changes["coast", "fact_funds"] == (0, 0, 0, 0)
     assert len(changes) == 15
+
+
+def test_an_update_reads_only_changed_nodes_and_equals_a_full_load(spark):
+    rows = {"chapters": [chap("hq"), chap("west")], "beneficiaries": [ben("hq", 1), ben("west", 1), ben("west", 1)],
+            "projects": [proj("hq", 1), proj("west", 1), proj("west", 2), proj("west", 2, status="x")],
+            "services": [svc("hq", 1), svc("west", 1), svc("west", 2, bid=2), svc("west", 3), svc("west", 3, stype="x")],
+            "funds": [fund("hq", 1), fund("west", 1)]}
+    root = make_root(spark, {}, [(0, "hq"), (1, "west")])
+    for table, of_table in rows.items():
+        spark.createDataFrame(of_table, schemas.NODE_TABLES[table]).write.mode("overwrite").partitionBy(
+            "source_node").parquet(f"{root}/{table}.parquet")
+    warehouse = wh.fresh_warehouse(spark, root, "since")
+    first = wh.run_load(spark, root, warehouse)
+    for table, row in (("services", svc("hq", 0)), ("beneficiaries", ben("hq", 0)), ("funds", fund("hq", 1))):
+        spark.createDataFrame([row], schemas.NODE_TABLES[table]).write.mode("append").partitionBy(
+            "source_node").parquet(f"{root}/{table}.parquet")
+    snaps = wh.SnapshotStore(spark, warehouse)
+    update, full = wh.run_load(spark, root, warehouse, since=first), wh.run_load(spark, root, warehouse)
+    same = wh.unchanged_nodes(snaps.read("manifest", update), snaps.read("manifest", first))
+    assert {t: sorted(nodes) for t, nodes in same.items()} == {
+        "chapters": ["hq", "west"], "projects": ["hq", "west"], "beneficiaries": ["west"], "services": ["west"],
+        "funds": ["west"]}
+    for table in (*schemas.STAR_TABLES, "rejects"):
+        a, b = snaps.read(table, update), snaps.read(table, full)
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0, table

@@ -74,3 +74,11 @@ def test_people_reached_estimates_within_five_percent(spark):
                  .agg(F.count_distinct("beneficiary_id").alias("exact")))
         rows = est.join(exact, ["source_node", "year"], "full").collect()
         assert rows and all(abs(r.people_reached_est - r.exact) <= 0.05 * r.exact for r in rows)
+
+
+def test_dense_keys_of_ids_far_apart(spark):
+    ids = [-(1 << 62), -5, 0, 7, 1 << 41, (1 << 41) + 1, 1 << 62]
+    rows = spark.createDataFrame([(n, i) for n in (0, 1) for i in ids], "node_ord int, id long").repartition(5)
+    got = [(r.node_ord, r.id) for r in dense_key(rows, "k", width=4).orderBy("k").collect()]
+    assert got == [(n, i) for n in (0, 1) for i in ids]
+    assert {r.k for r in dense_key(rows, "k").collect()} == set(range(1, 15))
