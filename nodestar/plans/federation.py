@@ -97,6 +97,17 @@ def list_total(listing: DataFrame) -> DataFrame:
     return listing.agg(F.count(F.lit(1)).alias("total"))
 
 
+def fed_list_totals(spark: SparkSession, root, chapter: str | None = None, gender: str | None = None,
+                    county: str | None = None, thematic_area: str | None = None, status: str | None = None,
+                    service_type: str | None = None, limit: int = DEFAULT_LIST_LIMIT) -> DataFrame:
+    """The total that goes with each list of beneficiaries, projects and services: its number of rows."""
+    lists = {"fed_beneficiaries": fed_beneficiaries(spark, root, chapter, gender, county, limit),
+             "fed_projects": fed_projects(spark, root, chapter, thematic_area, status),
+             "fed_services": fed_services(spark, root, chapter, service_type, limit)}
+    totals = [list_total(rows).select(F.lit(name).alias("report"), "total") for name, rows in lists.items()]
+    return totals[0].unionByName(totals[1]).unionByName(totals[2])
+
+
 # --- aggregates ----------------------------------------------------------
 
 def fed_beneficiary_counts(spark: SparkSession, root) -> DataFrame:
@@ -335,3 +346,12 @@ SELECT fund_id, project_id, donor_name, amount_ksh, currency, received_on, fund_
        source_node AS chapter
 FROM funds
 """
+
+LIST_TOTALS_SQL = """
+WITH kept AS (
+  SELECT 'fed_beneficiaries' AS report, source_node, beneficiary_id AS id FROM beneficiaries WHERE is_active
+  UNION ALL SELECT 'fed_services', source_node, service_id FROM services),
+per_node AS (SELECT report, LEAST(COUNT(*), 100) AS n FROM kept GROUP BY report, source_node)
+SELECT r.report, CAST(COALESCE(SUM(n), 0) AS BIGINT) AS total
+FROM (VALUES ('fed_beneficiaries'), ('fed_services')) r(report) LEFT JOIN per_node p ON p.report = r.report GROUP BY 1
+UNION ALL SELECT 'fed_projects', CAST(COUNT(*) AS BIGINT) FROM projects"""

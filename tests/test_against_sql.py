@@ -29,6 +29,7 @@ CASES = [
     (federation.fed_funds_totals, federation.FUNDS_TOTALS_SQL, False),
     (federation.fed_summary_totals, federation.SUMMARY_TOTALS_SQL, False),
     (federation.fed_health_history, federation.HEALTH_HISTORY_SQL, False),
+    (federation.fed_list_totals, federation.LIST_TOTALS_SQL, False),
     (impact.project_progress, impact.PROJECT_PROGRESS_SQL, False),
     (impact.donor_impact, impact.DONOR_IMPACT_SQL, False),
     (impact.beneficiary_retention, impact.BENEFICIARY_RETENTION_SQL, False),
