@@ -47,7 +47,10 @@ def build_session(master: str | None = "local[*]", app: str = "nodestar",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a local one only when unset."""
+    """The shared checkpoint folder of the session; where none is set, a local one on a single machine.
+
+    On a cluster a missing setting is an error: other machines don't see a local folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -55,6 +58,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="nodestar-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

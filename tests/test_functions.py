@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pytest
+
 from helpers import D, make_root, proj, svc
 from nodestar.functions.dates import date_key, period_label
 from nodestar.functions.text import contains_pattern, email_local
 from nodestar.plans import calendar
+from nodestar.session import checkpoint_dir
 
 
 def test_mailbox_names_keep_every_space_as_a_dot(spark):
@@ -40,3 +45,12 @@ def test_date_parts_skip_null_dates(spark):
                                           svc("hq", 2, sdate=None)]})
     rows = [tuple(r) for r in calendar.date_parts(spark, root).collect()]
     assert rows == [(D(2021, 12, 31), 2021, 4, 12)]
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, getConf=dict)
+        return SimpleNamespace(sparkContext=context, conf={})
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_dir(session("spark://somewhere:7077"))
