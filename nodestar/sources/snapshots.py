@@ -117,6 +117,10 @@ class SnapshotStore:
                 raise
             return None
 
+    def has_increments(self) -> bool:
+        """Whether any row was ever added to a load."""
+        return self._read_if_present(self.increment_path("log"), INCREMENT_LOG) is not None
+
     def increment_log(self, run_id: str | None = None) -> DataFrame:
         """Complete increments of one run, or of all runs."""
         log = self._read_if_present(self.increment_path("log"), INCREMENT_LOG)

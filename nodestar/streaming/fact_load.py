@@ -126,6 +126,8 @@ class IncrementalFacts:
 
     def take_over(self, registry: DataFrame, params: wh.LoadParams = wh.LoadParams()) -> None:
         """Add the records that arrived for earlier loads and are neither loaded nor rejected here."""
+        if not self.snaps.has_increments():
+            return
         runs = self.snaps.published().select("run_id").union(
             self.spark.createDataFrame([(self.run_id,)], "run_id string")).distinct()
         log = self._log().join(runs, "run_id", "left_semi")
