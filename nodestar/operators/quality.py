@@ -16,20 +16,32 @@ from nodestar import schemas
 from nodestar.operators.keys import row_hash
 
 
-def primary_key_violations(df: DataFrame, table: str) -> DataFrame:
-    """Keys that are null or held by several stored rows, with row and variant counts.
+def repeated_keys(df: DataFrame, table: str) -> DataFrame:
+    """Keys that are null or held by several stored rows, screened in one shuffle.
 
-    The table is read once: rows become their key and a hash, which are
-    counted map-side, so no other column crosses a shuffle.
+    Rows become their key and a hash, of which only the count, the smallest and the
+    largest per key cross the shuffle. These tell whether one or two rows differ;
+    ``distinct_rows`` is null where more than two rows aren't all equal, for
+    ``count_variants`` to find out.
     """
     key = schemas.NODE_KEYS[table]
     rest = [c for c in df.columns if c not in ("source_node", key)]
     counts = df.select("source_node", key, row_hash(rest).alias("_hash")).groupBy("source_node", key).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_distinct("_hash").cast("bigint").alias("distinct_rows"))
+        F.count(F.lit(1)).cast("bigint").alias("rows"), (F.min("_hash") == F.max("_hash")).alias("_equal"))
     return (counts.where((F.col("rows") > 1) | F.col("source_node").isNull() | F.col(key).isNull())
-                  .select(F.lit(table).alias("table_name"), "source_node",
-                          F.col(key).alias("local_id"), "rows", "distinct_rows"))
+                  .select(F.lit(table).alias("table_name"), "source_node", F.col(key).alias("local_id"), "rows",
+                          F.when(F.col("_equal"), 1).when(F.col("rows") == 2, 2).cast("bigint").alias("distinct_rows")))
+
+
+def count_variants(df: DataFrame, table: str, suspects: DataFrame) -> DataFrame:
+    """``suspects(source_node, local_id, ...)`` of a table with the number of their ``distinct_rows``."""
+    key = schemas.NODE_KEYS[table]
+    rest = [c for c in df.columns if c not in ("source_node", key)]
+    suspects = suspects.drop("distinct_rows").withColumnsRenamed({"source_node": "_node", "local_id": "_id"})
+    same = F.col("source_node").eqNullSafe(F.col("_node")) & F.col(key).eqNullSafe(F.col("_id"))
+    counts = df.join(suspects, same, "left_semi").groupBy("source_node", key).agg(
+        F.count_distinct(row_hash(rest)).cast("bigint").alias("distinct_rows"))
+    return suspects.join(counts, same).select("table_name", "source_node", F.col(key).alias("local_id"), "rows", "distinct_rows")
 
 
 def not_null_violations(df: DataFrame, table: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodestar import schemas
+from nodestar.operators.common_keys import join_lookup
 from nodestar.operators.keys import dense_key as _dense_key
 from nodestar.operators.keys import loadable_rows
 from nodestar.plans import warehouse as wh
@@ -31,8 +32,9 @@ def lookup_beneficiary_key(spark: SparkSession, root, warehouse: str | None = No
         found = _resolved(spark, root, warehouse, "services")
     else:
         steps = wh.LoadSteps(spark, root)
-        found = steps.marked("services").where(~F.col("_conflict")).join(
-            wh.beneficiary_lookup(steps.table("dim_beneficiary")), ["source_node", "beneficiary_id"], "left")
+        rows = steps.marked("services").where(~F.col("_conflict"))
+        found = join_lookup(rows, wh.beneficiary_lookup(steps.table("dim_beneficiary")), ["source_node", "beneficiary_id"],
+                            wh.common_references(rows, "services")["beneficiary_id"], "service_id")
     return found.select("source_node", "service_id", "beneficiary_id", "beneficiary_key")
 
 
@@ -41,8 +43,12 @@ def lookup_project_key(spark: SparkSession, root, warehouse: str | None = None)
     steps = wh.LoadSteps(spark, root)
 
     def found(table: str) -> DataFrame:
-        rows = _resolved(spark, root, warehouse, table) if warehouse else steps.marked(table).where(
-            ~F.col("_conflict")).join(wh.project_lookup(steps.table("dim_project")), ["source_node", "project_id"], "left")
+        if warehouse:
+            rows = _resolved(spark, root, warehouse, table)
+        else:
+            rows = steps.marked(table).where(~F.col("_conflict"))
+            rows = join_lookup(rows, wh.project_lookup(steps.table("dim_project")), ["source_node", "project_id"],
+                               wh.common_references(rows, table)["project_id"], schemas.NODE_KEYS[table])
         return rows.select(F.lit(table).alias("table_name"), "source_node",
                            F.col(schemas.NODE_KEYS[table]).alias("local_id"), "project_id", "project_key")
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodestar import schemas
-from nodestar.operators.quality import (foreign_key_violations, not_null_violations,
-                                        primary_key_violations, star_violations)
+from nodestar.operators.quality import (count_variants, foreign_key_violations, not_null_violations,
+                                        repeated_keys, star_violations)
 from nodestar.session import work_dir
 from nodestar.sources import as_store
 from nodestar.sources.snapshots import new_run_id
@@ -21,9 +21,20 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, root) -> DataFrame:
-    """Null keys and keys stored more than once, for all six node tables."""
+    """Null keys and keys stored more than once, for all six node tables.
+
+    Screening reads every table once and writes the keys it finds. Only the tables
+    that hold more than two unequal rows of one key are read again, for those keys.
+    """
     store = as_store(spark, root)
-    return _union([primary_key_violations(store.table(t), t) for t in schemas.NODE_TABLES])
+    screened = _union([repeated_keys(store.table(t), t) for t in schemas.NODE_TABLES])
+    path = work_dir(spark, "validation", f"keys-{new_run_id()}")
+    screened.write.parquet(path)
+    found = spark.read.schema(screened.schema).parquet(path)
+    open_tables = [r.table_name for r in found.where("distinct_rows is null").select("table_name").distinct().collect()]
+    return _union([found.where("distinct_rows is not null"), *(
+        count_variants(store.table(t), t, found.where((F.col("table_name") == t) & F.col("distinct_rows").isNull()))
+        for t in sorted(open_tables))])
 
 
 def check_not_null(spark: SparkSession, root) -> DataFrame:

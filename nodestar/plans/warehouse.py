@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from nodestar import schemas
 from nodestar.functions.dates import (DEFAULT_AS_OF, age_group, date_key, day_of_week_name,
                                       month_name, quarter_of, week_monday_first)
+from nodestar.operators.common_keys import ROWS_PER_TASK, CommonKeys, common_keys, join_lookup
 from nodestar.operators.keys import DEFAULT_BUCKET_WIDTH, dense_key, mark_variants, row_hash, split_marked
 from nodestar.session import work_dir
 from nodestar.sources import NodeStore, as_store
@@ -56,6 +57,7 @@ class LoadParams:
     calendar_start: dt.date = CALENDAR_START
     calendar_end: dt.date = CALENDAR_END
     bucket_width: int = DEFAULT_BUCKET_WIDTH
+    rows_per_task: int = ROWS_PER_TASK    # rows of one reference from which its lookup is split
 
 
 def _cols(table: str) -> list[str]:
@@ -140,24 +142,37 @@ def _date_checks(date_col: str, params: LoadParams):
 
 # --- facts -----------------------------------------------------------------
 
+REFERENCES = {"services": ("beneficiary_id", "project_id"), "funds": ("project_id",)}
+
+
+def common_references(rows: DataFrame, table: str, params: LoadParams = LoadParams()) -> dict[str, CommonKeys]:
+    """The references of a fact source that too many of its rows share, by column."""
+    columns = REFERENCES[table]
+    return dict(zip(columns, common_keys(rows, *(["source_node", c] for c in columns), rows_per_task=params.rows_per_task)))
+
+
 def resolve_services(services: DataFrame, dim_beneficiary: DataFrame, dim_project: DataFrame,
-                     chapters: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
+                     chapters: DataFrame, params: LoadParams = LoadParams(),
+                     common: Mapping[str, CommonKeys] | None = None) -> DataFrame:
     """Marked services with their resolved keys and the first failing reason (or null).
 
     ``services`` holds de-duplicated rows with ``node_ord`` and ``_conflict``;
     columns the fact table does not keep (free-text notes, staff names) are
-    dropped before the lookups, so they never cross a shuffle. Lookups are equi-joins on ``(source_node, local id)``; dimension keys are
-    unique, so a service gets at most one key. Services are skewed towards a
-    few beneficiaries; adaptive skew-join handling splits those partitions on
-    the services side, where the dimension side holds one row per key.
+    dropped before the lookups, so they never cross a shuffle. Lookups are equi-joins on
+    ``(source_node, local id)``; dimension keys are unique, so a service gets at most one
+    key. Services without a beneficiary and those of very common ones, named in ``common``
+    (see ``common_references``), are spread over several tasks; adaptive skew-join
+    handling splits what is left.
     """
     in_range, dkey = _date_checks("service_date", params)
     services = services.select("source_node", "node_ord", "service_id", "beneficiary_id",
                                "project_id", "service_type", "service_date", "location",
                                "_conflict")
-    j = (services.join(beneficiary_lookup(dim_beneficiary), ["source_node", "beneficiary_id"], "left")
-                 .join(project_lookup(dim_project), ["source_node", "project_id"], "left")
-                 .join(chapters, "source_node", "left"))
+    common = common or {}
+    j = join_lookup(services, beneficiary_lookup(dim_beneficiary), ["source_node", "beneficiary_id"],
+                    common.get("beneficiary_id"), "service_id")
+    j = join_lookup(j, project_lookup(dim_project), ["source_node", "project_id"],
+                    common.get("project_id"), "service_id").join(chapters, "source_node", "left")
     reason = (F.when(F.col("_conflict"), F.lit(CONFLICTING_KEY))
                .when(F.col("beneficiary_key").isNull(), F.lit(UNMATCHED_BENEFICIARY))
                .when(F.col("project_key").isNull(), F.lit(UNMATCHED_PROJECT))
@@ -168,13 +183,13 @@ def resolve_services(services: DataFrame, dim_beneficiary: DataFrame, dim_projec
 
 
 def resolve_funds(funds: DataFrame, dim_project: DataFrame, chapters: DataFrame,
-                  params: LoadParams = LoadParams()) -> DataFrame:
+                  params: LoadParams = LoadParams(), common: Mapping[str, CommonKeys] | None = None) -> DataFrame:
     """Marked fund rows with resolved keys and the first failing reason (or null)."""
     in_range, dkey = _date_checks("received_on", params)
     funds = funds.select("source_node", "node_ord", "fund_id", "project_id", "donor_name",
                          "amount_ksh", "received_on", "fund_type", "_conflict")
-    j = (funds.join(project_lookup(dim_project), ["source_node", "project_id"], "left")
-              .join(chapters, "source_node", "left"))
+    j = join_lookup(funds, project_lookup(dim_project), ["source_node", "project_id"],
+                    (common or {}).get("project_id"), "fund_id").join(chapters, "source_node", "left")
     reason = (F.when(F.col("_conflict"), F.lit(CONFLICTING_KEY))
                .when(F.col("project_key").isNull(), F.lit(UNMATCHED_PROJECT))
                .when(F.col("chapter_key").isNull(), F.lit(NO_CHAPTER))
@@ -234,10 +249,11 @@ class LoadSteps:
     def resolved(self, table: str) -> DataFrame:
         """Services or funds with their keys and the reason for which they aren't loaded."""
         def make() -> DataFrame:
+            rows, common = self.marked(table), common_references(self.marked(table), table, self.params)
             if table == "services":
-                return resolve_services(self.marked(table), self.table("dim_beneficiary"),
-                                        self.table("dim_project"), self.chapters(), self.params)
-            return resolve_funds(self.marked(table), self.table("dim_project"), self.chapters(), self.params)
+                return resolve_services(rows, self.table("dim_beneficiary"), self.table("dim_project"),
+                                        self.chapters(), self.params, common)
+            return resolve_funds(rows, self.table("dim_project"), self.chapters(), self.params, common)
         return self._once("resolved", table, make, write=True)
 
     def table(self, name: str) -> DataFrame:
@@ -379,8 +395,10 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
         # Any unreadable node raises in a read or write below, before anything is published.
         # Chapters hold a row or two per node, so recomputing them costs nothing.
         marked = together(
+            common=lambda: {t: common_references(opened[t], t, params) for t in REFERENCES},
             beneficiaries=stage(sources["beneficiaries"], "beneficiaries_marked"),
             projects=stage(sources["projects"], "projects_marked"))
+        common = marked.pop("common")
         marked["chapters"] = sources["chapters"]
         dims = together(
             dim_date=write("dim_date", build_dim_date(spark, params.calendar_start,
@@ -393,9 +411,9 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
         resolved = together(
             services=stage(resolve_services(sources["services"],
                                             dims["dim_beneficiary"], dims["dim_project"],
-                                            chapters, params), "services_resolved"),
+                                            chapters, params, common["services"]), "services_resolved"),
             funds=stage(resolve_funds(sources["funds"], dims["dim_project"],
-                                      chapters, params), "funds_resolved"))
+                                      chapters, params, common["funds"]), "funds_resolved"))
         rejects = (conflicts_of(marked["chapters"], "chapters")
                    .unionByName(conflicts_of(marked["beneficiaries"], "beneficiaries"))
                    .unionByName(conflicts_of(marked["projects"], "projects"))
