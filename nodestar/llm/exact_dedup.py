@@ -61,10 +61,11 @@ def remember(arrivals: DataFrame, state_dir: str) -> DataFrame:
     schema = spark.createDataFrame([], "text_sha256 string, copies long, "
                                        "stays struct<doc_id: long, location: string>, batch long").schema
     if query.lastProgress is None:  # nothing arrived
-        return spark.createDataFrame([], schema).select("text_sha256", "copies", "stays.*")
+        return spark.createDataFrame([], schema).select("text_sha256", "copies", F.col("stays.doc_id").alias("last_id"),
+                                                        "stays.location")
     newest = spark.read.schema(schema).parquet(out).groupBy("text_sha256").agg(
         F.max_by(F.struct("copies", "stays"), "batch").alias("last"))
-    return newest.select("text_sha256", "last.copies", "last.stays.*")
+    return newest.select("text_sha256", "last.copies", F.col("last.stays.doc_id").alias("last_id"), "last.stays.location")
 
 
 def find_exact_copies(docs: DataFrame) -> DataFrame:
@@ -83,27 +84,33 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     if source:
         stream = spark.readStream.schema(prints.schema).parquet(source[0].rpartition("/")[0])
         digests = remember(stream, work_dir(spark, "llm", f"digests-{uuid.uuid4().hex}"))
-        hits = digests.where("copies > 1").select("text_sha256")
+        hits = digests.where("copies > 1").select("text_sha256", "copies", "last_id")
     else:
-        hits = prints.select("text_sha256").limit(0)
-    # Full bytes of the hits: grouping by the content itself tells equal digests of unequal texts apart.
-    hit_rows = prints.join(hits, "text_sha256", "left_semi").select(
-        F.col("doc_id").alias("hit_id")).distinct()
+        hits = prints.select("text_sha256", F.lit(0).alias("copies"), F.col("doc_id").alias("last_id")).limit(0)
+    # Written first, so that joins on very common texts are split.
+    hits = staged(hits, "hits")
+    hit_rows = prints.join(hits, "text_sha256", "left_semi").select(F.col("doc_id").alias("hit_id")).distinct()
     contents = with_digest(docs).join(hit_rows, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_semi")
-    groups = contents.groupBy("text_sha256", "content").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).select(
-        "text_sha256", F.xxhash64("content").alias("check"), "keep_id", "group_size")
-    return prints.join(groups, ["text_sha256", "check"], "left").select(
-        "doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"), "text_sha256").withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))).select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    # The full bytes of a hit's copies are all equal if the smallest and the largest are.
+    unequal = staged(contents.groupBy("text_sha256").agg(F.min("content").alias("low"), F.max("content").alias("high")).where(
+        "low != high").select("text_sha256"), "unequal")
+    found = prints.join(hits, "text_sha256", "left").select(
+        "doc_id", F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("last_id")).alias("keep_id"),
+        F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"), "text_sha256")
+    if not unequal.isEmpty():   # unequal texts share a digest: those are told apart by their content
+        groups = contents.join(unequal, "text_sha256", "left_semi").groupBy("text_sha256", "content").agg(
+            F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).select(
+            "text_sha256", F.xxhash64("content").alias("check"), "keep_id", "group_size")
+        apart = prints.join(staged(groups, "groups"), ["text_sha256", "check"]).select(found.columns)
+        found = found.join(unequal, "text_sha256", "left_anti").select(apart.columns).unionByName(apart)
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+                        "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, all columns unchanged."""
-    kept = find_exact_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = find_exact_copies(docs).where("kept").select(F.col("doc_id").alias("__kept_id")).distinct()
+    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept_id")), "left_semi")
     return rows.dropDuplicates(["doc_id", "text"])
 
 

@@ -2,7 +2,8 @@
 
 A template is the wording of a notice in which ``[...]`` marks words that may be
 missing and ``<n>`` marks up to n replaceable words (a name, a year, a version).
-All other words are mandatory and must match exactly. Templates are compiled to
+All other words are mandatory and must match exactly, up to where licenses with added
+conditions differ. Templates are compiled to
 automata over words; a text carries a license when an automaton accepts
 somewhere in it.
 """
@@ -21,11 +22,26 @@ from nodestar.llm.words import words_of
 # Phrases that name a license wherever their words stand consecutively.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-# Usual notices, after the public texts of these licenses.
+# Mandatory wording that notices share, after the public texts of these licenses.
+BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met [<1>] redistributions of source code must retain the above copyright notice this list "
+    "of conditions and the following disclaimer [<1>] redistributions in binary form must reproduce the above copyright "
+    "notice this list of conditions and the following disclaimer in the documentation and or other materials provided "
+    "with the distribution")
+BSD_NO_ENDORSEMENT = (
+    "[<1>] neither the name of <12> nor the names of its contributors may be used to endorse or promote products derived "
+    "from this software without specific prior written permission")
+
+# Usual notices, after the same texts.
 TEMPLATES = [
     ("mit", "[this] [software] [is] released under [the terms of] the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
-            "software and associated documentation files [the <3>]"),
+            "software and associated documentation files [the software] to deal in the software without restriction "
+            "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+            "copies of the software and to permit persons to whom the software is furnished to do so subject to the "
+            "following conditions the above copyright notice and this permission notice [including the next paragraph] "
+            "shall be included in all copies or substantial portions of the software the software is provided as is"),
     ("apache-2", "licensed under [the terms of] the apache license version 2 [0] [the license]"),
     ("gpl-3", "licensed under the [terms of the] gnu general public license [gpl] version 3 [or <4> later]"),
     ("gpl-2", "licensed under the [terms of the] gnu general public license [gpl] version 2 [or <4> later]"),
@@ -39,8 +55,7 @@ TEMPLATES = [
           (f"version {version} of the gnu {name} public license", "")]),
     ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or without fee "
             "is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are "
-            "permitted provided that the following conditions are met"),
+    *(("bsd", f"{BSD_CONDITIONS} {more}this software is provided by <12> as is") for more in ("", f"{BSD_NO_ENDORSEMENT} ")),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
     *(("cc-by", f"licensed under [a] [the] creative commons attribution {version} <3> license")
       for version in ("2 0", "2 5", "3 0", "4 0")),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodestar.llm.tables import map_columns, read, staged
-from nodestar.llm.words import words_of
+from nodestar.llm.words import WORD_BYTES, words_of
 from nodestar.session import ship_package
 
 CAPACITY = 2048          # words in a bin
@@ -86,36 +86,54 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     return dealt.groupBy("__group").applyInArrow(pack_group, schema)
 
 
-def cut(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Every text as pieces of at most ``capacity`` words: ``piece``, ``first_word``, ``size``.
+def split_text(text: bytes, capacity: int) -> list[bytes]:
+    """``text`` cut before every ``capacity``-th word but the first; the parts together are the text."""
+    letters = np.frombuffer(text.translate(WORD_BYTES), np.uint8) != 0x20
+    starts = np.flatnonzero(letters & ~np.concatenate([[False], letters[:-1]]))[capacity::capacity]
+    return [text[a:b] for a, b in zip([0, *starts], [*starts, len(text)])]
+
+
+def cut(docs: DataFrame, capacity: int = CAPACITY, with_text: bool = False) -> DataFrame:
+    """Every text as pieces of at most ``capacity`` words: ``piece``, ``first_word``, ``size`` and maybe ``text``.
 
     ``cluster`` is equal for texts with the same words. A text without words has
     no piece to pack and gets one row of size 0.
     """
+    schema = "doc_id long, source string, cluster long, piece int, first_word long, size long" + ", text binary" * with_text
+    names = [column.split()[0] for column in schema.split(", ")]
+
     def pieces(columns: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {n: [] for n in ("doc_id", "source", "cluster", "piece", "first_word", "size")}
+        out: dict[str, list] = {n: [] for n in names}
         for doc_id, source, text in zip(columns["doc_id"], columns["source"], columns["text"]):
             words = words_of(text)
             cluster = int(np.array(xxhash.xxh3_64_intdigest(b" ".join(words)), np.uint64).astype(np.int64))
+            parts = split_text(text or b"", capacity) if with_text else None
             for piece, first in enumerate(range(0, max(1, len(words)), capacity)):
-                for name, value in zip(out, (doc_id, source, cluster, piece, first, min(capacity, len(words) - first))):
+                row = doc_id, source, cluster, piece, first, min(capacity, len(words) - first)
+                for name, value in zip(names, (*row, parts[piece]) if with_text else row):
                     out[name].append(value)
         return out
 
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
                          F.col("text").cast("binary").alias("text"))
-    return map_columns(chosen, pieces, "doc_id long, source string, cluster long, piece int, first_word long, size long")
+    return map_columns(chosen, pieces, schema)
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, with_text: bool = False) -> DataFrame:
     """The bin of every piece of every text; ``bin_id`` is null where a text has no words.
 
     No bin holds two pieces of one source or of texts with the same words.
-    Repeated rows are packed as often as they occur.
+    Repeated rows are packed as often as they occur. ``with_text`` adds each piece's ``text``; the
+    pieces of a document together are its whole text.
     """
-    pieces = staged(cut(docs, capacity), "pieces")
-    packed = pack(pieces.where("size > 0"), capacity)
-    return packed.unionByName(pieces.where("size = 0").withColumn("bin_id", F.lit(None).cast("string")))
+    # Numbers tell repeated rows apart, so that these don't all go to one group.
+    pieces = staged(cut(docs, capacity, with_text).withColumn("number", F.monotonically_increasing_id()), "pieces")
+    sizes = pieces.drop("text")   # texts are joined afterwards, so that a group stays small
+    packed = pack(sizes.where("size > 0"), capacity).unionByName(
+        sizes.where("size = 0").withColumn("bin_id", F.lit(None).cast("string")))
+    if with_text:
+        packed = packed.join(pieces.select("number", F.col("text").cast("string").alias("text")), "number")
+    return packed.drop("number")
 
 
 def document_packing(spark: SparkSession, root: str) -> DataFrame:

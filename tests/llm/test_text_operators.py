@@ -8,12 +8,13 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nodestar.llm import (bpe, exact_dedup, licenses, line_dedup, main_text, near_dedup, neighbours, packing,
                           secret_scan, toxicity)
 from nodestar.llm.graph import connect
-from nodestar.llm.words import shingles_of, weighted_jaccard
+from nodestar.llm.words import shingles_of, weighted_jaccard, words_of
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double, label int"
 LONG = "word " * 30_000
@@ -101,6 +102,35 @@ def test_public_notices_get_their_license(label, notice):
     assert found[1:6] == (0, None, None, "", label)
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+{}
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND"""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES"""
+NO_ENDORSEMENT = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                  "promote products derived from this software without specific prior written permission.")
+
+
+@pytest.mark.parametrize("label,notice", [
+    ("mit", MIT.format("")), ("", MIT.format("The Software shall be used for Good, not Evil.")), ("", MIT[:200]),
+    ("bsd", BSD.format("")), ("bsd", BSD.format(NO_ENDORSEMENT)), ("bsd", BSD.format("").replace("1. ", "* ").replace("2. ", "* ")),
+    ("", BSD.format("3. The end-user documentation included with the redistribution, if any, must include the following "
+                    "acknowledgment: This product includes software developed by the Foundation."))])
+def test_added_conditions_make_another_license(label, notice):
+    assert licenses.Scanner(licenses.PHRASES, licenses.TEMPLATES).scan(notice.encode())[5] == label
+
+
 def sql_rows(query, path):
     con = duckdb.connect()
     con.execute(f"create view documents as select * from '{path}/documents.parquet'")
@@ -210,6 +240,43 @@ def test_toxic_features_do_not_depend_on_the_partitions(spark):
     assert scattered == whole and b"grumblenose" in whole
 
 
+def test_toxicity_learns_from_confirmed_and_unlabelled_texts_alone(spark):
+    random = np.random.default_rng(12)
+    texts = [" ".join([*(f"w{n}" for n in random.integers(0, 300, 40)), *["grumblenose"] * (i % 6 == 0)]) for i in range(900)]
+    docs = docs_of(spark, texts)
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 600, 12)], "doc_id long, toxic int")   # half of the toxic ones
+    for prior in (None, 1 / 6):
+        model = toxicity.train(docs, labels, prior)
+        score = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model, ("doc_id",)).collect()}
+        assert np.mean([(score[i] >= 0.5) == (i % 6 == 0) for i in range(600, 900)]) > 0.97
+
+
+def test_equal_digests_of_unequal_texts_are_told_apart(spark, monkeypatch):
+    def by_length(docs):
+        text = F.coalesce("text", F.lit("")).cast("binary")
+        return docs.select("doc_id", text.alias("content"), F.octet_length(text).cast("string").alias("text_sha256"))
+
+    monkeypatch.setattr(exact_dedup, "with_digest", by_length)
+    found = exact_dedup.find_exact_copies(docs_of(spark, ["ab", "cd", "ab", "x", "cd", "cd", "long", "long"])).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == [
+        (0, 2, 2, False), (1, 5, 3, False), (2, 2, 2, True), (3, 3, 1, True), (4, 5, 3, False), (5, 5, 3, True),
+        (6, 7, 2, False), (7, 7, 2, True)]
+
+
+def test_exact_dedup_keeps_columns_with_names_of_its_own(spark):
+    docs = docs_of(spark, ["a", "a", "b"]).selectExpr("*", "1 as kept_id", "2 as copies", "3 as text_sha256")
+    kept = exact_dedup.drop_exact_copies(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_packed_pieces_make_up_the_whole_text(spark):
+    texts = ["", None, " Ünï, cödé! " * 7, "one two  three\n", "no-break\u00a0space, x" * 5]
+    rows = packing.pack_documents(docs_of(spark, texts), capacity=4, with_text=True).collect()
+    assert [b"".join(p.text.encode() for p in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)).decode()
+            for i in range(len(texts))] == [t or "" for t in texts]
+    assert all(len(words_of(r.text.encode())) == r.size <= 4 and (r.bin_id is None) == (r.size == 0) for r in rows)
+
+
 def test_bins_hold_neither_source_nor_cluster_twice(spark):
     random = np.random.default_rng(4)
     rows = [(i, f"s{min(i % 9, 5)}", i % 70, int(n)) for i, n in enumerate(random.integers(1, 101, 500))]
