@@ -15,8 +15,7 @@ from nodestar.llm.tables import read, staged
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the folder's labels, doesn't reject."""
-    labels = read(spark, sf_dir, "labels")
-    return toxicity.drop_toxic(docs, toxicity.train(docs, labels.where(~toxicity.held_out("doc_id"))))
+    return toxicity.drop_toxic(docs, toxicity.train_on_given(docs, read(spark, sf_dir, "labels")))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +34,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training sequence that each piece of each document goes to."""
-    return packing.pack_documents(docs)
+    """The text of each piece of each document and the training sequence that it goes to."""
+    return packing.pack_documents(docs, with_text=True)
 
 
 STAGES = [
