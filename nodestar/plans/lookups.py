@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodestar import schemas
-from nodestar.operators.common_keys import join_lookup
 from nodestar.operators.keys import dense_key as _dense_key
 from nodestar.operators.keys import loadable_rows
 from nodestar.plans import warehouse as wh
@@ -33,8 +32,8 @@ def lookup_beneficiary_key(spark: SparkSession, root, warehouse: str | None = No
     else:
         steps = wh.LoadSteps(spark, root)
         rows = steps.marked("services").where(~F.col("_conflict"))
-        found = join_lookup(rows, wh.beneficiary_lookup(steps.table("dim_beneficiary")), ["source_node", "beneficiary_id"],
-                            wh.common_references(rows, "services")["beneficiary_id"], "service_id")
+        found = wh.with_reference(rows, steps.table("dim_beneficiary"), "beneficiary_id", "service_id",
+                                  wh.CommonReferences(rows, "services"))
     return found.select("source_node", "service_id", "beneficiary_id", "beneficiary_key")
 
 
@@ -47,8 +46,8 @@ def lookup_project_key(spark: SparkSession, root, warehouse: str | None = None)
             rows = _resolved(spark, root, warehouse, table)
         else:
             rows = steps.marked(table).where(~F.col("_conflict"))
-            rows = join_lookup(rows, wh.project_lookup(steps.table("dim_project")), ["source_node", "project_id"],
-                               wh.common_references(rows, table)["project_id"], schemas.NODE_KEYS[table])
+            rows = wh.with_reference(rows, steps.table("dim_project"), "project_id", schemas.NODE_KEYS[table],
+                                     wh.CommonReferences(rows, table))
         return rows.select(F.lit(table).alias("table_name"), "source_node",
                            F.col(schemas.NODE_KEYS[table]).alias("local_id"), "project_id", "project_key")
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from nodestar import schemas
 from nodestar.functions.dates import (DEFAULT_AS_OF, age_group, date_key, day_of_week_name,
                                       month_name, quarter_of, week_monday_first)
-from nodestar.operators.common_keys import ROWS_PER_TASK, CommonKeys, common_keys, join_lookup
+from nodestar.operators.common_keys import ROWS_PER_TASK, CommonKeys, common_keys
+from nodestar.operators.dense_lookup import join_dense_keys
 from nodestar.operators.keys import DEFAULT_BUCKET_WIDTH, dense_key, mark_variants, row_hash, split_marked
 from nodestar.session import work_dir
 from nodestar.sources import NodeStore, as_store
@@ -126,14 +127,6 @@ def chapter_lookup(dim_chapter: DataFrame, registry: DataFrame) -> DataFrame:
     return registry.select("source_node").join(best, "source_node", "left")
 
 
-def beneficiary_lookup(dim_beneficiary: DataFrame) -> DataFrame:
-    return dim_beneficiary.select("source_node", "beneficiary_id", "beneficiary_key")
-
-
-def project_lookup(dim_project: DataFrame) -> DataFrame:
-    return dim_project.select("source_node", "project_id", "project_key")
-
-
 def _date_checks(date_col: str, params: LoadParams):
     d = F.col(date_col)
     in_range = (d >= F.lit(params.calendar_start)) & (d <= F.lit(params.calendar_end))
@@ -145,34 +138,47 @@ def _date_checks(date_col: str, params: LoadParams):
 REFERENCES = {"services": ("beneficiary_id", "project_id"), "funds": ("project_id",)}
 
 
-def common_references(rows: DataFrame, table: str, params: LoadParams = LoadParams()) -> dict[str, CommonKeys]:
-    """The references of a fact source that too many of its rows share, by column."""
-    columns = REFERENCES[table]
-    return dict(zip(columns, common_keys(rows, *(["source_node", c] for c in columns), rows_per_task=params.rows_per_task)))
+class CommonReferences:
+    """The references of a fact source that too many of its rows share, looked for when first asked."""
+
+    def __init__(self, rows: DataFrame, table: str, params: LoadParams = LoadParams()):
+        self.rows, self.columns, self.params = rows, REFERENCES[table], params
+        self._found: dict[str, CommonKeys] | None = None
+
+    def of(self, column: str) -> CommonKeys:
+        if self._found is None:
+            self._found = dict(zip(self.columns, common_keys(
+                self.rows, *(["source_node", c] for c in self.columns), rows_per_task=self.params.rows_per_task)))
+        return self._found[column]
+
+
+def with_reference(rows: DataFrame, dimension: DataFrame, column: str, row_id: str,
+                   common: CommonReferences | None = None) -> DataFrame:
+    """``rows`` with the surrogate key of the person or project that ``column`` names."""
+    key = column.replace("_id", "_key")
+    return join_dense_keys(rows, dimension.select("source_node", column, key), "source_node", column, key,
+                           lambda: common.of(column) if common else None, row_id)
 
 
 def resolve_services(services: DataFrame, dim_beneficiary: DataFrame, dim_project: DataFrame,
                      chapters: DataFrame, params: LoadParams = LoadParams(),
-                     common: Mapping[str, CommonKeys] | None = None) -> DataFrame:
+                     common: CommonReferences | None = None) -> DataFrame:
     """Marked services with their resolved keys and the first failing reason (or null).
 
     ``services`` holds de-duplicated rows with ``node_ord`` and ``_conflict``;
     columns the fact table does not keep (free-text notes, staff names) are
-    dropped before the lookups, so they never cross a shuffle. Lookups are equi-joins on
+    dropped before the lookups, so they never cross a shuffle. Lookups go by
     ``(source_node, local id)``; dimension keys are unique, so a service gets at most one
-    key. Services without a beneficiary and those of very common ones, named in ``common``
-    (see ``common_references``), are spread over several tasks; adaptive skew-join
-    handling splits what is left.
+    key. The services stay in their tasks unless ids lie far apart. Then services without a
+    beneficiary and those of very common ones, found by ``common``, are spread over several
+    tasks; adaptive skew-join handling splits what is left.
     """
     in_range, dkey = _date_checks("service_date", params)
     services = services.select("source_node", "node_ord", "service_id", "beneficiary_id",
                                "project_id", "service_type", "service_date", "location",
                                "_conflict")
-    common = common or {}
-    j = join_lookup(services, beneficiary_lookup(dim_beneficiary), ["source_node", "beneficiary_id"],
-                    common.get("beneficiary_id"), "service_id")
-    j = join_lookup(j, project_lookup(dim_project), ["source_node", "project_id"],
-                    common.get("project_id"), "service_id").join(chapters, "source_node", "left")
+    j = with_reference(services, dim_beneficiary, "beneficiary_id", "service_id", common)
+    j = with_reference(j, dim_project, "project_id", "service_id", common).join(chapters, "source_node", "left")
     reason = (F.when(F.col("_conflict"), F.lit(CONFLICTING_KEY))
                .when(F.col("beneficiary_key").isNull(), F.lit(UNMATCHED_BENEFICIARY))
                .when(F.col("project_key").isNull(), F.lit(UNMATCHED_PROJECT))
@@ -183,13 +189,12 @@ def resolve_services(services: DataFrame, dim_beneficiary: DataFrame, dim_projec
 
 
 def resolve_funds(funds: DataFrame, dim_project: DataFrame, chapters: DataFrame,
-                  params: LoadParams = LoadParams(), common: Mapping[str, CommonKeys] | None = None) -> DataFrame:
+                  params: LoadParams = LoadParams(), common: CommonReferences | None = None) -> DataFrame:
     """Marked fund rows with resolved keys and the first failing reason (or null)."""
     in_range, dkey = _date_checks("received_on", params)
     funds = funds.select("source_node", "node_ord", "fund_id", "project_id", "donor_name",
                          "amount_ksh", "received_on", "fund_type", "_conflict")
-    j = join_lookup(funds, project_lookup(dim_project), ["source_node", "project_id"],
-                    (common or {}).get("project_id"), "fund_id").join(chapters, "source_node", "left")
+    j = with_reference(funds, dim_project, "project_id", "fund_id", common).join(chapters, "source_node", "left")
     reason = (F.when(F.col("_conflict"), F.lit(CONFLICTING_KEY))
                .when(F.col("project_key").isNull(), F.lit(UNMATCHED_PROJECT))
                .when(F.col("chapter_key").isNull(), F.lit(NO_CHAPTER))
@@ -249,7 +254,7 @@ class LoadSteps:
     def resolved(self, table: str) -> DataFrame:
         """Services or funds with their keys and the reason for which they aren't loaded."""
         def make() -> DataFrame:
-            rows, common = self.marked(table), common_references(self.marked(table), table, self.params)
+            rows, common = self.marked(table), CommonReferences(self.marked(table), table, self.params)
             if table == "services":
                 return resolve_services(rows, self.table("dim_beneficiary"), self.table("dim_project"),
                                         self.chapters(), self.params, common)
@@ -395,10 +400,9 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
         # Any unreadable node raises in a read or write below, before anything is published.
         # Chapters hold a row or two per node, so recomputing them costs nothing.
         marked = together(
-            common=lambda: {t: common_references(opened[t], t, params) for t in REFERENCES},
             beneficiaries=stage(sources["beneficiaries"], "beneficiaries_marked"),
             projects=stage(sources["projects"], "projects_marked"))
-        common = marked.pop("common")
+        common = {t: CommonReferences(opened[t], t, params) for t in REFERENCES}
         marked["chapters"] = sources["chapters"]
         dims = together(
             dim_date=write("dim_date", build_dim_date(spark, params.calendar_start,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import ben, chap, make_root, proj, svc
 from nodestar.operators.common_keys import common_keys, join_lookup
+from nodestar.operators.dense_lookup import join_dense_keys
 from nodestar.plans import quality, warehouse
 
 KEYS = ["node", "ref"]
@@ -68,3 +69,18 @@ def test_key_check_counts_variants_of_suspects(spark):
     found = quality.check_primary_key(spark, make_root(spark, {"projects": rows})).collect()
     assert Counter((r.source_node, r.local_id, r.rows, r.distinct_rows) for r in found) == Counter([
         ("hq", 2, 2, 1), ("hq", 3, 2, 2), ("hq", 4, 5, 3), ("hq", 5, 4, 1), ("hq", None, 1, 1), (None, 6, 3, 3)])
+
+
+@pytest.mark.parametrize("step", [1, 3, 1 << 40])
+def test_dense_keys_are_looked_up_without_moving_the_rows(spark, step):
+    ids = [i * step for i in range(-70, 200) if i % 5]
+    lookup = spark.createDataFrame([("hq", i, n) for n, i in enumerate(ids, 1)], "node string, ref long, key long")
+    rows = spark.createDataFrame([("hq", i * step, i) for i in range(-80, 210)] + [("hq", None, 500), ("west", step, 501)],
+                                 "node string, ref long, row long")
+    found = join_dense_keys(rows, lookup, "node", "ref", "key", lambda: None, "row")
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    keys = dict(zip(ids, range(1, 300)))
+    expected = {(r.row, keys.get(r.ref) if r.node == "hq" else None) for r in rows.collect()}
+    assert {(r.row, r.key) for r in found.collect()} == expected and found.count() == 292
+    shuffled = join_dense_keys(rows, lookup, "node", "ref", "key", lambda: None, "row", most_blocks=1)
+    assert {(r.row, r.key) for r in shuffled.collect()} == expected
