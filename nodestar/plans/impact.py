@@ -34,17 +34,20 @@ def progress_of(star: Star) -> DataFrame:
 def donor_impact_of(star: Star) -> DataFrame:
     """Per donor: money given, projects and chapters funded, services and people of those projects.
 
-    Services are first reduced to one row per project and person. A project
-    with several donors counts in full for each of them.
+    A project with several donors counts in full for each of them. People of a project are
+    kept as bits, 64 neighbouring keys a row, so that a large project with many donors
+    doesn't repeat each of its people for each donor.
     """
     funds = star["fact_funds"]
     given = funds.groupBy("donor_name").agg(
         F.sum("amount_ksh").cast(schemas.MONEY_SUM).alias("total_ksh"),
         F.count_distinct("project_key").alias("projects"), F.count_distinct("source_node").alias("chapters"))
-    served = star["fact_services"].groupBy("project_key", "beneficiary_key").agg(F.count(F.lit(1)).alias("n"))
+    served = star["fact_services"].groupBy("project_key", F.shiftright("beneficiary_key", 6).alias("block")).agg(
+        F.count(F.lit(1)).alias("n"), F.bit_or(F.expr("shiftleft(1L, cast(beneficiary_key % 64 as int))")).alias("people"))
     reached = (funds.select(F.col("donor_name").alias("donor"), "project_key").distinct()
-               .join(served, "project_key").groupBy("donor")
-               .agg(F.sum("n").alias("services"), F.count_distinct("beneficiary_key").alias("people_reached")))
+               .join(served, "project_key").groupBy("donor", "block")
+               .agg(F.sum("n").alias("n"), F.bit_or("people").alias("people"))
+               .groupBy("donor").agg(F.sum("n").alias("services"), F.sum(F.bit_count("people")).alias("people_reached")))
     return given.join(reached, F.col("donor_name").eqNullSafe(F.col("donor")), "left").select(
         "donor_name", "total_ksh", "projects", "chapters",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("services", "people_reached")])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from nodestar.operators.keys import dense_key
 from nodestar.plans import federation, lookups, summaries, warehouse
@@ -96,3 +97,16 @@ def test_a_dimension_reads_only_its_own_table_and_publishes_nothing(spark):
         "hq": 1, "west": 2, "coast": None}
     published = warehouse.SnapshotStore(spark, warehouse.default_warehouse(spark, root)).published()
     assert published.count() == 0
+
+
+def test_donors_of_a_large_project_do_not_repeat_its_people(spark):
+    from nodestar.plans import impact
+
+    funds = spark.createDataFrame([("A", 5, 1, "hq"), ("A", 5, 2, "hq"), ("B", 7, 2, "hq"), (None, 1, 1, "hq"), ("C", 2, 3, "hq")],
+                                  "donor_name string, amount_ksh int, project_key long, source_node string")
+    services = spark.createDataFrame([(1, i) for i in range(1, 201)] + [(2, i) for i in range(101, 301)] * 2,
+                                     "project_key long, beneficiary_key long")
+    report = impact.donor_impact_of({"fact_funds": funds, "fact_services": services})
+    assert {(r.donor_name, r.services, r.people_reached) for r in report.collect()} == {
+        ("A", 600, 300), ("B", 400, 200), (None, 200, 200), ("C", 0, 0)}
+    assert not re.search(r"keys=\[donor#\d+, beneficiary_key", _plan(report))
