@@ -28,7 +28,7 @@ from nodestar.functions.dates import (DEFAULT_AS_OF, age_group, date_key, day_of
                                       month_name, quarter_of, week_monday_first)
 from nodestar.operators.common_keys import ROWS_PER_TASK, CommonKeys, common_keys
 from nodestar.operators.dense_lookup import join_dense_keys
-from nodestar.operators.keys import DEFAULT_BUCKET_WIDTH, dense_key, mark_variants, row_hash, split_marked
+from nodestar.operators.keys import DEFAULT_BUCKET_WIDTH, dense_key, mark_repeats, mark_variants, row_hash, split_marked
 from nodestar.session import work_dir
 from nodestar.sources import NodeStore, as_store
 from nodestar.sources.nodes import FILE_COLUMNS
@@ -86,7 +86,10 @@ def build_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START,
 
 def marked_source(rows: DataFrame, table: str) -> DataFrame:
     """Registered node rows, de-duplicated, with ``node_ord`` and ``_conflict``."""
-    return mark_variants(rows, ["source_node", schemas.NODE_KEYS[table]])
+    key = schemas.NODE_KEYS[table]
+    if table == "chapters":     # a row or two per node: nothing to save
+        return mark_variants(rows, ["source_node", key])
+    return mark_repeats(rows, "source_node", key)
 
 
 def conflicts_of(marked: DataFrame, table: str) -> DataFrame:
@@ -226,7 +229,7 @@ class LoadSteps:
 
     A dimension needs its own node table, a fact table its node table and the
     dimensions it refers to. Nothing is published. What a later step reads more than once
-    (de-duplicated sources, resolved facts) is written to the shared work folder first.
+    (de-duplicated people and projects, resolved facts) is written to the shared work folder first.
     """
 
     def __init__(self, spark: SparkSession, root, params: LoadParams = LoadParams()):
@@ -244,8 +247,13 @@ class LoadSteps:
         return self._made[step, table]
 
     def marked(self, table: str) -> DataFrame:
-        """De-duplicated rows of a node table."""
-        return self._once("marked", table, lambda: marked_source(self.store.scan_strict(table), table), write=True)
+        """De-duplicated rows of a node table; those of facts are read by one step only."""
+        return self._once("marked", table, lambda: marked_source(self.store.scan_strict(table), table),
+                          write=table not in REFERENCES)
+
+    def common(self, table: str) -> CommonReferences:
+        """The very common references of services or funds."""
+        return CommonReferences(self.store.scan_strict(table), table, self.params)
 
     def chapters(self) -> DataFrame:
         """The chapter key of every registered node."""
@@ -254,7 +262,7 @@ class LoadSteps:
     def resolved(self, table: str) -> DataFrame:
         """Services or funds with their keys and the reason for which they aren't loaded."""
         def make() -> DataFrame:
-            rows, common = self.marked(table), CommonReferences(self.marked(table), table, self.params)
+            rows, common = self.marked(table), self.common(table)
             if table == "services":
                 return resolve_services(rows, self.table("dim_beneficiary"), self.table("dim_project"),
                                         self.chapters(), self.params, common)
@@ -364,7 +372,7 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
     registry = store.registry()
     # Opening a table lists its files: files that arrive during the load are left to the next one.
     opened = {t: store.scan_strict(t, with_files=True) for t in SOURCE_OF.values()}
-    sources = {t: marked_source(df.drop(*FILE_COLUMNS), t) for t, df in opened.items()}
+    same: dict[str, list[str]] = {}
 
     def write_manifest() -> None:
         snaps.write_table(files_of(opened), run_id, "manifest")
@@ -372,8 +380,7 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
     if since:
         write_manifest()
         same = unchanged_nodes(snaps.read("manifest", run_id), snaps.read("manifest", since))
-        for table in same.keys() - {"chapters"}:     # a row or two per node: nothing to save
-            sources[table] = marked_since(snaps, since, table, opened[table].drop(*FILE_COLUMNS), same[table], registry)
+        same.pop("chapters", None)     # a row or two per node: nothing to save
     pool = ThreadPoolExecutor(max_workers=max(1, parallel_jobs))
 
     def together(**steps):
@@ -384,15 +391,20 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
             raise LoadStopped(run_id, stop_after)
         return results
 
-    def stage(df: DataFrame, name: str):
+    def source(table: str) -> DataFrame:
+        rows = opened[table].drop(*FILE_COLUMNS)
+        return marked_since(snaps, since, table, rows, same[table], registry) if table in same else marked_source(rows, table)
+
+    def stage(make: Callable[[], DataFrame], name: str):
         def run() -> DataFrame:
+            df = make()
             snaps.write_table(df, run_id, f"_staging/{name}")
             return spark.read.schema(df.schema).parquet(snaps.run_path(run_id, f"_staging/{name}"))
         return run
 
-    def write(table: str, df: DataFrame):
+    def write(table: str, make: Callable[[], DataFrame]):
         def run() -> DataFrame:
-            snaps.write_table(df.select(*_cols(table)), run_id, table)
+            snaps.write_table(make().select(*_cols(table)), run_id, table)
             return snaps.read(table, run_id)
         return run
 
@@ -400,33 +412,29 @@ def run_load(spark: SparkSession, root, warehouse: str | None = None,
         # Any unreadable node raises in a read or write below, before anything is published.
         # Chapters hold a row or two per node, so recomputing them costs nothing.
         marked = together(
-            beneficiaries=stage(sources["beneficiaries"], "beneficiaries_marked"),
-            projects=stage(sources["projects"], "projects_marked"))
+            beneficiaries=stage(lambda: source("beneficiaries"), "beneficiaries_marked"),
+            projects=stage(lambda: source("projects"), "projects_marked"))
         common = {t: CommonReferences(opened[t], t, params) for t in REFERENCES}
-        marked["chapters"] = sources["chapters"]
+        marked["chapters"] = source("chapters")
         dims = together(
-            dim_date=write("dim_date", build_dim_date(spark, params.calendar_start,
-                                                      params.calendar_end)),
-            dim_chapter=write("dim_chapter", build_dim_chapter(marked["chapters"], params)),
-            dim_beneficiary=write("dim_beneficiary",
-                                  build_dim_beneficiary(marked["beneficiaries"], params)),
-            dim_project=write("dim_project", build_dim_project(marked["projects"], params)))
+            dim_date=write("dim_date", lambda: build_dim_date(spark, params.calendar_start, params.calendar_end)),
+            dim_chapter=write("dim_chapter", lambda: build_dim_chapter(marked["chapters"], params)),
+            dim_beneficiary=write("dim_beneficiary", lambda: build_dim_beneficiary(marked["beneficiaries"], params)),
+            dim_project=write("dim_project", lambda: build_dim_project(marked["projects"], params)))
         chapters = chapter_lookup(dims["dim_chapter"], registry)
         resolved = together(
-            services=stage(resolve_services(sources["services"],
-                                            dims["dim_beneficiary"], dims["dim_project"],
-                                            chapters, params, common["services"]), "services_resolved"),
-            funds=stage(resolve_funds(sources["funds"], dims["dim_project"],
-                                      chapters, params, common["funds"]), "funds_resolved"))
+            services=stage(lambda: resolve_services(source("services"), dims["dim_beneficiary"], dims["dim_project"],
+                                                    chapters, params, common["services"]), "services_resolved"),
+            funds=stage(lambda: resolve_funds(source("funds"), dims["dim_project"], chapters, params,
+                                              common["funds"]), "funds_resolved"))
         rejects = (conflicts_of(marked["chapters"], "chapters")
                    .unionByName(conflicts_of(marked["beneficiaries"], "beneficiaries"))
                    .unionByName(conflicts_of(marked["projects"], "projects"))
                    .unionByName(rejects_of(resolved["services"], "services"))
                    .unionByName(rejects_of(resolved["funds"], "funds")))
         together(
-            fact_services=write("fact_services", build_fact(resolved["services"], "services",
-                                                            params)),
-            fact_funds=write("fact_funds", build_fact(resolved["funds"], "funds", params)),
+            fact_services=write("fact_services", lambda: build_fact(resolved["services"], "services", params)),
+            fact_funds=write("fact_funds", lambda: build_fact(resolved["funds"], "funds", params)),
             rejects=lambda: snaps.write_table(rejects, run_id, "rejects"),
             **({} if since else {"manifest": write_manifest}))
     finally:

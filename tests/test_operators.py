@@ -82,3 +82,29 @@ def test_dense_keys_of_ids_far_apart(spark):
     got = [(r.node_ord, r.id) for r in dense_key(rows, "k", width=4).orderBy("k").collect()]
     assert got == [(n, i) for n in (0, 1) for i in ids]
     assert {r.k for r in dense_key(rows, "k").collect()} == set(range(1, 15))
+
+
+def test_only_rows_beside_repeated_ids_are_shuffled_to_find_repeats(spark):
+    from nodestar.operators.keys import mark_repeats, mark_variants
+
+    rows = [("a", i, "x") for i in range(-40, 2000)] + [("b", i * 10 ** 12, None) for i in range(-5, 50)]
+    rows += [("a", 7, "x")] * 30 + [("a", 900, "y"), ("b", 0, None), ("b", 10 ** 12, "z"), ("a", None, "n"), ("a", None, "n")]
+    df = spark.createDataFrame(rows, "node string, id long, v string").repartition(5)
+    expected = sorted(map(str, mark_variants(df, ["node", "id"]).where("not _conflict").collect()))
+    conflicts = {("a", 900), ("b", 10 ** 12)}
+    for most_blocks in (1, 1000):
+        marked = mark_repeats(df, "node", "id", most_blocks)
+        assert sorted(map(str, marked.where("not _conflict").collect())) == expected
+        assert {(r.node, r.id) for r in marked.where("_conflict").collect()} == conflicts
+    kept = marked.where("not _conflict")
+    assert "Union" in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dense_keys_are_given_without_moving_the_rows(spark):
+    rows = spark.range(-700, 3000).selectExpr("id % 3 + 2 as node_ord", "id * 7 as id").unionByName(
+        spark.createDataFrame([(9, 2 ** 62), (9, -2 ** 62)], "node_ord long, id long"))
+    expected = {tuple(r): k for k, r in enumerate(sorted(rows.collect()), 1)}
+    for most_blocks in (1, 10_000):
+        keyed = dense_key(rows, "k", most_blocks=most_blocks)
+        assert {(r.node_ord, r.id): r.k for r in keyed.collect()} == expected
+    assert "row_number" not in keyed._jdf.queryExecution().executedPlan().toString()
