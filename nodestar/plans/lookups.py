@@ -33,7 +33,7 @@ def lookup_beneficiary_key(spark: SparkSession, root, warehouse: str | None = No
         steps = wh.LoadSteps(spark, root)
         rows = steps.marked("services").where(~F.col("_conflict"))
         found = wh.with_reference(rows, steps.table("dim_beneficiary"), "beneficiary_id", "service_id",
-                                  wh.CommonReferences(rows, "services"))
+                                  steps.common("services"))
     return found.select("source_node", "service_id", "beneficiary_id", "beneficiary_key")
 
 
@@ -47,7 +47,7 @@ def lookup_project_key(spark: SparkSession, root, warehouse: str | None = None)
         else:
             rows = steps.marked(table).where(~F.col("_conflict"))
             rows = wh.with_reference(rows, steps.table("dim_project"), "project_id", schemas.NODE_KEYS[table],
-                                     wh.CommonReferences(rows, table))
+                                     steps.common(table))
         return rows.select(F.lit(table).alias("table_name"), "source_node",
                            F.col(schemas.NODE_KEYS[table]).alias("local_id"), "project_id", "project_key")
 
