@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nodestar import schemas
-from nodestar.operators.keys import mark_variants
 from nodestar.plans import warehouse as wh
 from nodestar.sources import as_store
 from nodestar.sources.snapshots import SnapshotStore
@@ -113,7 +112,7 @@ class IncrementalFacts:
         batch = batch.persist()
         try:
             arrived = batch.join(registry, "source_node", "inner").join(self._known_keys(batch), keys, "left_anti")
-            self._append(mark_variants(arrived, keys), registry, params, stream, batch_id)
+            self._append(wh.marked_source(arrived, self.source), registry, params, stream, batch_id)
         finally:
             batch.unpersist()
         if self.follows and self.snaps.latest_run() != self.run_id:   # published during this batch
