@@ -82,7 +82,7 @@ class SnapshotStore:
     # -- writing ---------------------------------------------------------
     def write_table(self, df: DataFrame, run_id: str, table: str) -> None:
         """Write one table of a run; a run folder is written once, never updated."""
-        df.write.mode("errorifexists").parquet(self.run_path(run_id, table))
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(self.run_path(run_id, table))
 
     def write_audit(self, df: DataFrame, run_id: str) -> None:
         """Audit rows of a run; ``run_id`` lives in the partition folder name."""
