@@ -108,3 +108,11 @@ def test_dense_keys_are_given_without_moving_the_rows(spark):
         keyed = dense_key(rows, "k", most_blocks=most_blocks)
         assert {(r.node_ord, r.id): r.k for r in keyed.collect()} == expected
     assert "row_number" not in keyed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_limit_per_node_leaves_far_rows_out_before_it_sorts(spark):
+    rows = spark.range(0, 20_000).selectExpr("if(id % 2 = 0, 'a', null) as node", "if(id < 4, null, id) as id", "id as v")
+    limited = limit_per_node(rows, 3, "node", "id")
+    assert sorted(((r.node or "", r.v) for r in limited.collect())) == [("", 1), ("", 3), ("", 5), ("a", 0), ("a", 2), ("a", 4)]
+    assert limit_per_node(rows, 0, "node", "id").count() == 0
+    assert "LeftSemi" in limited._jdf.queryExecution().executedPlan().toString()
