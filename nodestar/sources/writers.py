@@ -65,7 +65,8 @@ class NodeTableVersions:
     Every write lands in a new version folder; a small log records which
     version holds each node's current rows. Readers combine, per node, its
     newest version, so replacing one node never touches (or rewrites) the
-    others, and a failed write is never visible.
+    others, and a failed write is never visible. Rows are stored as they come: a folder
+    for each node would need them sorted by node first.
     """
 
     LOG = T.StructType([T.StructField("source_node", T.StringType()),
@@ -82,8 +83,7 @@ class NodeTableVersions:
     def write(self, rows: DataFrame, nodes: list[str]) -> str:
         """Make ``rows`` the current content of ``nodes``; returns the new version."""
         version = new_run_id()
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").partitionBy(
-            "source_node").parquet(self._version_path(version))
+        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self._version_path(version))
         now = dt.datetime.now(dt.timezone.utc)
         log = self.spark.createDataFrame([(n, version, now) for n in nodes], self.LOG)
         log.coalesce(1).write.mode("append").parquet(f"{self.path}/log")

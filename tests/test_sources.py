@@ -228,3 +228,13 @@ def test_reports_agree_across_layouts(spark):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     rows = federation.fed_beneficiaries(spark, node_store, limit=5)
     assert rows.count() == federation.fed_beneficiaries(spark, table_store, limit=5).count()
+
+
+def test_a_node_table_version_is_written_without_sorting_its_rows_by_node(spark):
+    path = tempfile.mkdtemp(prefix="nodestar-versions-")
+    rows = spark.createDataFrame([svc(n, i) for i in range(1, 5) for n in ("hq", "west")], schemas.NODE_TABLES["services"])
+    versions = writers.NodeTableVersions(spark, path, "services")
+    versions.write_all(rows.coalesce(1))
+    assert len(versions.read().inputFiles()) == 1
+    replaced = writers.replace_node(spark, path, "hq", rows.where("service_id = 1"), "services")
+    assert sorted((r.source_node, r.service_id) for r in replaced.collect()) == [("hq", 1)] + [("west", i) for i in range(1, 5)]
