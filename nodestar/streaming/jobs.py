@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nodestar import schemas
-from nodestar.session import work_dir
+from nodestar.operators.keys import row_hash
+from nodestar.session import RECOMMENDED_CONF, work_dir
 from nodestar.sources import as_store
 from nodestar.sources.snapshots import NoSnapshot, SnapshotStore, new_run_id
 
@@ -88,9 +89,26 @@ def month_close_counts(arrivals: DataFrame, dates: DataFrame) -> DataFrame:
                     .agg(F.count_if(on_time).alias("published"), F.count_if(~on_time).alias("added_late")))
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each distinct row once (all columns equal, nulls equal), across micro-batches."""
-    return rows.dropDuplicates()
+def distinct_rows(rows: DataFrame, id_col: str = "service_id") -> DataFrame:
+    """Each distinct row once (all columns equal, nulls equal), across micro-batches.
+
+    The state keeps the local id and a hash of all columns for each row, not the row itself.
+    Only rows with the same local id could be mistaken for one another.
+    """
+    return rows.withColumn("_hash", row_hash(rows.columns)).dropDuplicates([id_col, "_hash"]).drop("_hash")
+
+
+def state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` for a stream whose state grows with its input: kept on disk, in bounded memory."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if not key.startswith("spark.") or own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    store = "spark.sql.streaming.stateStore"
+    own.conf.set(f"{store}.providerClass", RECOMMENDED_CONF[f"{store}.providerClass"])
+    own.conf.set(f"{store}.rocksdb.boundedMemoryUsage", "true")
+    own.conf.set(f"{store}.rocksdb.trackTotalNumberOfRows", "false")    # it costs a lookup per row
+    return own
 
 
 # --- sinks --------------------------------------------------------------------------
@@ -216,7 +234,7 @@ def services_stream_dedup(spark: SparkSession, root: str, out: str | None = None
                           folder: str | None = None) -> DataFrame:
     """Stream services, pass each distinct row on once; return everything emitted."""
     out, checkpoint = _locations(spark, "dedup", out, checkpoint)
-    src = node_table_stream(spark, folder or table_path(spark, root, "services"), "services",
+    src = node_table_stream(state_on_disk(spark), folder or table_path(spark, root, "services"), "services",
                             max_files_per_trigger=max_files_per_trigger)
     append_files(distinct_rows(src), out, checkpoint).awaitTermination()
     return spark.read.schema(schemas.NODE_TABLES["services"]).parquet(out)

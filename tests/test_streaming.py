@@ -222,3 +222,19 @@ def test_dimension_follows_its_node_table(spark):
     spark.createDataFrame([ben("hq", 2), ben("hq", 3)], schemas.NODE_TABLES["beneficiaries"]).write.mode(
         "append").parquet(f"{root}/beneficiaries.parquet")
     assert wh.dim_beneficiary(spark, root).count() == 3
+
+
+def test_deduplication_keeps_ids_and_hashes_on_disk_not_rows(spark):
+    store = "spark.sql.streaming.stateStore"
+    before = spark.conf.get(f"{store}.rocksdb.trackTotalNumberOfRows", None)
+    own = jobs.state_on_disk(spark)
+    assert own.conf.get(f"{store}.providerClass").endswith("RocksDBStateStoreProvider")
+    assert own.conf.get(f"{store}.rocksdb.boundedMemoryUsage") == "true"
+    assert own.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert spark.conf.get(f"{store}.rocksdb.trackTotalNumberOfRows", None) == before
+    rows = spark.createDataFrame([(1, "a", None), (1, "a", None), (1, None, "a"), (2, "a", None)],
+                                 "service_id long, v string, w string")
+    distinct = jobs.distinct_rows(rows)
+    assert distinct.count() == 3
+    analyzed = distinct._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in analyzed and "_hash" in analyzed.split("Deduplicate")[1].splitlines()[0]
