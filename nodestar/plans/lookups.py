@@ -60,8 +60,11 @@ def lookup_chapter_key(spark: SparkSession, root, warehouse: str | None = None)
 
 
 def filter_resolved_keys(spark: SparkSession, root, warehouse: str | None = None) -> DataFrame:
-    """Whether each loadable service resolved every key (and so was loaded)."""
-    rows = _resolved(spark, root, warehouse, "services") if warehouse else wh.LoadSteps(spark, root).resolved(
+    """Whether each loadable service resolved every key (and so was loaded).
+
+    Nothing reads the resolved services again, so they aren't written in between.
+    """
+    rows = _resolved(spark, root, warehouse, "services") if warehouse else wh.LoadSteps(spark, root).resolve(
         "services").where(F.col("reason").isNull() | (F.col("reason") != F.lit(wh.CONFLICTING_KEY)))
     return rows.select("source_node", "service_id", F.col("reason").isNull().alias("kept"))
 

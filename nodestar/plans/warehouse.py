@@ -259,15 +259,17 @@ class LoadSteps:
         """The chapter key of every registered node."""
         return chapter_lookup(self.table("dim_chapter"), self.store.registry())
 
+    def resolve(self, table: str) -> DataFrame:
+        """Services or funds with their keys and the reason for which they aren't loaded, to be read once."""
+        rows, common = self.marked(table), self.common(table)
+        if table == "services":
+            return resolve_services(rows, self.table("dim_beneficiary"), self.table("dim_project"),
+                                    self.chapters(), self.params, common)
+        return resolve_funds(rows, self.table("dim_project"), self.chapters(), self.params, common)
+
     def resolved(self, table: str) -> DataFrame:
-        """Services or funds with their keys and the reason for which they aren't loaded."""
-        def make() -> DataFrame:
-            rows, common = self.marked(table), self.common(table)
-            if table == "services":
-                return resolve_services(rows, self.table("dim_beneficiary"), self.table("dim_project"),
-                                        self.chapters(), self.params, common)
-            return resolve_funds(rows, self.table("dim_project"), self.chapters(), self.params, common)
-        return self._once("resolved", table, make, write=True)
+        """``resolve``, written first, as numbering reads it twice."""
+        return self._once("resolved", table, lambda: self.resolve(table), write=True)
 
     def table(self, name: str) -> DataFrame:
         """A dimension or fact table."""

@@ -110,3 +110,15 @@ def test_donors_of_a_large_project_do_not_repeat_its_people(spark):
     assert {(r.donor_name, r.services, r.people_reached) for r in report.collect()} == {
         ("A", 600, 300), ("B", 400, 200), (None, 200, 200), ("C", 0, 0)}
     assert not re.search(r"keys=\[donor#\d+, beneficiary_key", _plan(report))
+
+
+def test_resolved_flags_come_straight_from_the_services(spark):
+    from helpers import ben, chap, make_root, proj, svc
+
+    root = make_root(spark, {
+        "chapters": [chap("hq")], "beneficiaries": [ben("hq", 1)], "projects": [proj("hq", 1)],
+        "services": [svc("hq", 1), svc("hq", 1), svc("hq", 2, bid=9), svc("hq", 3), svc("hq", 3, loc="Hill")]})
+    flags = lookups.filter_resolved_keys(spark, root)
+    assert sorted(map(tuple, flags.collect())) == [("hq", 1, True), ("hq", 2, False)]
+    assert any(f"{root}/services.parquet/" in file for file in flags.inputFiles())
+    assert not any("/resolved-services" in file for file in flags.inputFiles())
