@@ -241,7 +241,7 @@ class LoadSteps:
             df = make()
             if write:
                 path = work_dir(self.spark, "steps", f"{step}-{table}-{new_run_id()}")
-                df.write.parquet(path)
+                df.write.option("compression", "zstd").parquet(path)
                 df = self.spark.read.schema(df.schema).parquet(path)
             self._made[step, table] = df
         return self._made[step, table]

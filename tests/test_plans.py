@@ -122,3 +122,12 @@ def test_resolved_flags_come_straight_from_the_services(spark):
     assert sorted(map(tuple, flags.collect())) == [("hq", 1, True), ("hq", 2, False)]
     assert any(f"{root}/services.parquet/" in file for file in flags.inputFiles())
     assert not any("/resolved-services" in file for file in flags.inputFiles())
+
+
+def test_tables_between_the_steps_are_written_with_zstd(spark):
+    from helpers import ben, chap, make_root, proj, svc
+
+    root = make_root(spark, {"chapters": [chap("hq")], "beneficiaries": [ben("hq", 1)], "projects": [proj("hq", 1)],
+                             "services": [svc("hq", 1)]})
+    files = warehouse.LoadSteps(spark, root).resolved("services").inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
