@@ -21,8 +21,8 @@ at most ``width`` consecutive ids per node:
 Buckets of 256 ids also keep the ids in use as bits. An id's place is then the number of
 bits up to its own, so the rows stay where they are and only the buckets are sent to every
 executor. Where ids lie so far apart that this takes too many buckets, wide ones are used and
-their rows meet in a window. Repeated keys are found by bits as well: only rows
-beside a repeated id cross a shuffle.
+their rows meet in a window. Repeated keys are found by bits as well: only their rows
+cross a shuffle.
 
 The result does not depend on how the input is split or ordered.
 """
@@ -38,7 +38,7 @@ from nodestar.session import checkpoint_dir
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
 BUCKETS_A_SPAN = 1 << 20
-MOST_BLOCKS = 2_000_000    # up to about 250 MB on every executor
+MOST_BLOCKS = 2_000_000    # up to about 350 MB on every executor
 WORDS = 4                  # of 64 ids each in a block of ``dense_key``
 
 
@@ -79,25 +79,33 @@ def _computed(blocks: DataFrame, most_blocks: int) -> DataFrame | None:
 
 
 def mark_repeats(df: DataFrame, node_col: str, id_col: str, most_blocks: int = MOST_BLOCKS) -> DataFrame:
-    """``mark_variants`` by node and id, where only rows beside a repeated id cross a shuffle.
+    """``mark_variants`` by node and id, where only rows of repeated ids cross a shuffle.
 
-    Eight neighbouring ids hold a repeated one if they have more rows than ids. Exports list their rows
-    about in the order of ids, so these counts are mostly complete before their shuffle. The
+    For eight neighbouring ids, one set of bits holds the ids in use and one those with an odd
+    number of rows. An id in the first alone is repeated; if that doesn't explain the number of rows,
+    some id has three or more, and all eight count as repeated. Exports list their rows
+    about in the order of ids, so these bits are mostly complete before their shuffle. The
     input is read three times, once only its keys: pass tables, not joins by shuffle.
     """
+    bit = f"shiftleft(1L, cast({id_col} & 63 as int))"
     spans = df.groupBy(node_col, F.shiftright(F.col(id_col).cast("bigint"), 3).alias("_span")).agg(
-        F.count(F.lit(1)).alias("_rows"), F.bit_or(F.expr(f"shiftleft(1L, cast({id_col} & 7 as int))")).alias("_ids"))
-    bit = F.expr("shiftleft(1L, cast(_span & 63 as int))")
-    blocks = _computed(spans.where("_rows > bit_count(_ids)").groupBy(
-        node_col, F.shiftright("_span", 6).alias("_block")).agg(F.bit_or(bit).alias("_repeated")), most_blocks)
+        F.count(F.lit(1)).alias("_rows"), F.expr(f"bit_or({bit})").alias("_ids"), F.expr(f"bit_xor({bit})").alias("_odd"))
+    twice = "_ids & ~_odd"
+    repeated = F.expr(f"if(_rows = bit_count(_odd) + 2 * bit_count({twice}), {twice}, _ids)")
+    names = [f"_repeated{i}" for i in range(8)]
+    blocks = _computed(spans.where("_rows > bit_count(_ids)").withColumn("_repeated", repeated).groupBy(
+        node_col, F.shiftright("_span", 6).alias("_block")).agg(*(
+            F.expr(f"coalesce(bit_or(case when shiftright(_span, 3) & 7 = {i} then _repeated end), 0L)").alias(name)
+            for i, name in enumerate(names))), most_blocks)
     if blocks is None:
         return mark_variants(df, [node_col, id_col])
     found = df.withColumn("_block", F.shiftright(F.col(id_col).cast("bigint"), 9)).join(
         F.broadcast(blocks), [node_col, "_block"], "left")
-    beside = F.expr(f"{id_col} is null or {node_col} is null or "
-                    f"coalesce(_repeated & shiftleft(1L, cast(shiftright({id_col}, 3) & 63 as int)), 0L) != 0")
-    alone = found.where(~beside).select(*df.columns, F.lit(False).alias("_conflict"))
-    return alone.unionByName(mark_variants(found.where(beside).select(*df.columns), [node_col, id_col]))
+    word = f"case cast(shiftright({id_col}, 6) & 7 as int) " + " ".join(
+        f"when {i} then {name}" for i, name in enumerate(names)) + " end"
+    again = F.expr(f"{id_col} is null or {node_col} is null or coalesce(({word}) & {bit}, 0L) != 0")
+    once = found.where(~again).select(*df.columns, F.lit(False).alias("_conflict"))
+    return once.unionByName(mark_variants(found.where(again).select(*df.columns), [node_col, id_col]))
 
 
 def row_hash(columns: list[str]) -> F.Column:

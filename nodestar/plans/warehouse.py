@@ -32,7 +32,7 @@ from nodestar.operators.keys import DEFAULT_BUCKET_WIDTH, dense_key, mark_repeat
 from nodestar.session import work_dir
 from nodestar.sources import NodeStore, as_store
 from nodestar.sources.nodes import FILE_COLUMNS
-from nodestar.sources.snapshots import NoSnapshot, SnapshotStore, new_run_id
+from nodestar.sources.snapshots import COMPRESSED, NoSnapshot, SnapshotStore, new_run_id
 
 CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END = dt.date(2025, 12, 31)
@@ -241,7 +241,7 @@ class LoadSteps:
             df = make()
             if write:
                 path = work_dir(self.spark, "steps", f"{step}-{table}-{new_run_id()}")
-                df.write.option("compression", "zstd").parquet(path)
+                df.write.options(**COMPRESSED).parquet(path)
                 df = self.spark.read.schema(df.schema).parquet(path)
             self._made[step, table] = df
         return self._made[step, table]

@@ -50,6 +50,9 @@ INCREMENT_LOG = T.StructType([T.StructField("run_id", T.StringType()),
                               T.StructField("published_at", T.TimestampType())])
 GROWING = ("fact_services", "fact_funds", "rejects")
 
+# The lowest level takes less time than the usual one, and these tables don't get larger by it.
+COMPRESSED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def new_run_id(now: dt.datetime | None = None) -> str:
     """Run ids sort by start time; a random suffix keeps concurrent runs apart."""
@@ -82,7 +85,7 @@ class SnapshotStore:
     # -- writing ---------------------------------------------------------
     def write_table(self, df: DataFrame, run_id: str, table: str) -> None:
         """Write one table of a run; a run folder is written once, never updated."""
-        df.write.mode("errorifexists").option("compression", "zstd").parquet(self.run_path(run_id, table))
+        df.write.mode("errorifexists").options(**COMPRESSED).parquet(self.run_path(run_id, table))
 
     def write_audit(self, df: DataFrame, run_id: str) -> None:
         """Audit rows of a run; ``run_id`` lives in the partition folder name."""

@@ -100,6 +100,20 @@ def test_only_rows_beside_repeated_ids_are_shuffled_to_find_repeats(spark):
     assert "Union" in kept._jdf.queryExecution().executedPlan().toString()
 
 
+def test_neighbours_of_repeated_ids_are_not_shuffled(spark, capsys):
+    import re
+
+    from nodestar.operators.keys import mark_repeats
+
+    twice = list(range(-500, 9000, 100))
+    df = spark.createDataFrame([("a", i) for i in [*range(-1000, 10_000), *twice]], "node string, id long").repartition(3)
+    marked = mark_repeats(df.localCheckpoint(), "node", "id")
+    assert sorted(r.id for r in marked.collect()) == list(range(-1000, 10_000))
+    marked.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", capsys.readouterr().out.split("Initial Plan")[0])
+    assert shuffled and sum(map(int, shuffled)) <= 2 * len(twice)
+
+
 def test_dense_keys_are_given_without_moving_the_rows(spark):
     rows = spark.range(-700, 3000).selectExpr("id % 3 + 2 as node_ord", "id * 7 as id").unionByName(
         spark.createDataFrame([(9, 2 ** 62), (9, -2 ** 62)], "node_ord long, id long"))
